@@ -42,22 +42,29 @@ def decode_messages(archive: DataFrame) -> DataFrame:
     )
 
 
+HEADER_COLUMNS = {
+    "from_raw": "From", "to_raw": "To", "cc_raw": "Cc", "bcc_raw": "Bcc", "date_raw": "Date",
+}
+
+
+def parse_headers_with(messages: DataFrame, fields: dict[str, str], text: str = "text") -> DataFrame:
+    """Adds one column per ``fields`` entry (column name to header name) and drops ``text``.
+
+    Each column holds the value of the first header of that name in the
+    message's header block, ignoring case, or null when it is absent.
+    """
+    keep = [c for c in messages.columns if c != text]
+    blocks = _once(messages, keep, _block=C.header_block(text))
+    return blocks.select(*keep, *[C.header_field("_block", h).alias(c) for c, h in fields.items()])
+
+
 def parse_headers(messages: DataFrame, text: str = "text") -> DataFrame:
     """From, To, Cc, Bcc and Date values of each message's header block.
 
     Adds ``from_raw, to_raw, cc_raw, bcc_raw, date_raw`` and drops ``text``.
     A field is null when its header is absent; the first occurrence wins.
     """
-    keep = [c for c in messages.columns if c != text]
-    blocks = _once(messages, keep, _block=C.header_block(text))
-    return blocks.select(
-        *keep,
-        C.header_field("_block", "From").alias("from_raw"),
-        C.header_field("_block", "To").alias("to_raw"),
-        C.header_field("_block", "Cc").alias("cc_raw"),
-        C.header_field("_block", "Bcc").alias("bcc_raw"),
-        C.header_field("_block", "Date").alias("date_raw"),
-    )
+    return parse_headers_with(messages, HEADER_COLUMNS, text)
 
 
 def with_sent_at(df: DataFrame, date_raw: str = "date_raw", out: str = "sent_at") -> DataFrame:
