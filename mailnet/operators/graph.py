@@ -28,6 +28,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder.
+
+    One write job per round: cheaper than an RDD checkpoint, and like it the
+    result survives executor loss and starts a new lineage.
+    """
+    spark = df.sparkSession
+    return storage.write_table(df, storage.fresh_dir(spark, f"graph-{name}"))
+
+
 def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= BROADCAST_NODES_LIMIT else df
 
@@ -184,8 +194,8 @@ def _l1_change(a: DataFrame, b: DataFrame, column: str) -> float:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000,
-    check_every: int = 5,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500,
+    check_every: int = 10,
 ) -> DataFrame:
     """``node, rank``: stationary weighted PageRank, summing to 1.
 
@@ -209,35 +219,31 @@ def weighted_pagerank(
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
     base = (1.0 - damping) / n
-    x = checkpoint(nodes.select("node", F.lit(base).alias("x")))
+    x = materialise(nodes.select("node", F.lit(base).alias("x")), "pagerank")
+    nodes_b = _maybe_broadcast(nodes, n)
     for i in range(1, max_iter + 1):
         xs = _maybe_broadcast(x.withColumnRenamed("node", "src"), n)
         contrib = moves.join(xs, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("x")).alias("c")
         )
-        nxt = nodes.join(contrib, "node", "left").select(
+        nxt = materialise(nodes_b.join(contrib, "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-        )
-        if i % check_every == 0 or i == max_iter:
-            nxt = checkpoint(nxt)
-            moved = _l1_change(x, nxt, "x")
-            x = nxt
-            if moved < tol:
-                break
-        else:
+        ), "pagerank")
+        if i % check_every == 0 and _l1_change(x, nxt, "x") < tol:
             x = nxt
+            break
+        x = nxt
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def hits_scores(edges: DataFrame, tol: float = 1e-13, max_iter: int = 2000, check_every: int = 5) -> DataFrame:
+def hits_scores(edges: DataFrame, tol: float = 1e-11, max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """``node, hub, authority``: weighted HITS scores, each summing to 1.
 
     Starts from hub 1 everywhere; authority is the weighted sum of the hubs
-    pointing in and hub the weighted sum of the authorities pointed to.
-    Scaling does not change where the iteration goes, so both vectors are
-    scaled to sum 1 only at each check, until they move less than ``tol``
-    in L1 norm.
+    pointing in and hub the weighted sum of the authorities pointed to,
+    each scaled to sum 1 and stored every round, until both move less than
+    ``tol`` in L1 norm between rounds.
     """
     spark = edges.sparkSession
     nodes = checkpoint(nodes_of(edges))
@@ -245,30 +251,28 @@ def hits_scores(edges: DataFrame, tol: float = 1e-13, max_iter: int = 2000, chec
     if n == 0:
         return spark.createDataFrame([], "node string, hub double, authority double")
     arcs = checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
-    hub = checkpoint(nodes.select("node", F.lit(1.0).alias("hub")))
+    hub = materialise(nodes.select("node", F.lit(1.0).alias("hub")), "hits")
     auth = None
 
     def scaled(df: DataFrame, column: str) -> DataFrame:
         total = df.agg(F.sum(column)).scalar()
-        return checkpoint(df.select("node", (F.col(column) / total).alias(column)))
+        return materialise(df.select("node", (F.col(column) / total).alias(column)), "hits")
 
     for i in range(1, max_iter + 1):
         h = _maybe_broadcast(hub.withColumnRenamed("node", "src"), n)
         a_new = arcs.join(h, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("w") * F.col("hub")).alias("authority"))
+        a_new = scaled(a_new, "authority")
         a_b = _maybe_broadcast(a_new.withColumnRenamed("node", "dst"), n)
         h_new = arcs.join(a_b, "dst").groupBy(F.col("src").alias("node")).agg(
             F.sum(F.col("w") * F.col("authority")).alias("hub"))
-        if i % check_every == 0 or i == max_iter:
-            a_new, h_new = scaled(a_new, "authority"), scaled(h_new, "hub")
-            done = auth is not None and (
-                _l1_change(auth, a_new, "authority") + _l1_change(hub, h_new, "hub") < tol
-            )
-            hub, auth = h_new, a_new
-            if done:
-                break
-        else:
-            hub = h_new
+        h_new = scaled(h_new, "hub")
+        done = auth is not None and i % check_every == 0 and (
+            _l1_change(auth, a_new, "authority") + _l1_change(hub, h_new, "hub") < tol
+        )
+        hub, auth = h_new, a_new
+        if done:
+            break
     return nodes.join(hub, "node", "left").join(auth, "node", "left").select(
         "node", F.coalesce("hub", F.lit(0.0)).alias("hub"),
         F.coalesce("authority", F.lit(0.0)).alias("authority"),
