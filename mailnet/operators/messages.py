@@ -165,7 +165,15 @@ def fail_on_malformed(envelopes: DataFrame) -> DataFrame:
     bad = F.col("reason").isin(*MALFORMED_REASONS)
     message = F.concat(F.lit("malformed message "), F.coalesce(F.col("record_key"), F.lit("?")),
                        F.lit(": "), F.col("reason"))
-    return envelopes.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    # Every column passes through the check, behind a generator that later
+    # filters cannot be pushed below, so no optimisation can skip it.
+    row = F.struct(*[F.col(c) for c in envelopes.columns])
+    checked = F.when(bad, F.raise_error(message).cast(row_type(envelopes))).otherwise(row)
+    return envelopes.select(F.inline(F.array(checked)))
+
+
+def row_type(df: DataFrame) -> str:
+    return df.select(F.struct(*df.columns)).schema[0].dataType.simpleString()
 
 
 def well_formed(envelopes: DataFrame, on_malformed: str = "drop") -> DataFrame:

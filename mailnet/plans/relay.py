@@ -93,8 +93,8 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB SQL over the delivery_log table that states what the relay jobs
 # above return, used to test them. ADDRESS_SQL_PATTERN is the valid-address
-# rule for example.com in RE2 syntax.
-ADDRESS_SQL_PATTERN = r"^[\p{L}\p{N}!#$%&'*+,\-./=?^_`{|}~]+@([\p{L}\p{N}_]*\.)?example\.com$"
+# rule for example.com in RE2 syntax, quoted for a SQL string literal.
+ADDRESS_SQL_PATTERN = r"^[\p{L}\p{N}!#$%&''*+,\-./=?^_`{|}~]+@([\p{L}\p{N}_]*\.)?example\.com$"
 
 DELIVERIES_IN_DOMAIN_SQL = f"""
 SELECT delivery_id, src, dst, sent_at, logged_at
