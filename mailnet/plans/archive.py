@@ -24,7 +24,7 @@ from mailnet import schemas, storage
 from mailnet.operators import degrees as D
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
-from mailnet.sources import read_mail_archive
+from mailnet.sources import read_mail_archive, spread_small_input
 
 DOMAIN = "example.com"
 # The review period used by the standard report: both bounds inclusive.
@@ -41,7 +41,7 @@ class MalformedMessageError(ValueError):
 
 def stage_envelopes(archive: DataFrame, path: str, extra_headers: dict[str, str] | None = None) -> DataFrame:
     """Write the envelopes of ``archive`` at ``path``, partitioned by status."""
-    env = M.message_envelopes(archive, extra_headers).withColumn(
+    env = M.message_envelopes(spread_small_input(archive, "record_key", "ingested_at"), extra_headers).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(QUARANTINED))
     )
     return storage.write_table(env, path, partition_by=["status"])

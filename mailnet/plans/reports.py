@@ -22,11 +22,11 @@ from mailnet.operators import network as N
 from mailnet.operators import periods as P
 from mailnet.operators import reports as R
 from mailnet.plans.archive import DOMAIN, build_archive_network
-from mailnet.sources import read_mail_archive, read_time_ranges
+from mailnet.sources import read_mail_archive, read_time_ranges, spread_small_input
 
 
 def archive_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.message_envelopes(read_mail_archive(spark, tables_dir))
+    return M.message_envelopes(spread_small_input(read_mail_archive(spark, tables_dir), "record_key", "ingested_at"))
 
 
 def archive_transmissions(spark: SparkSession, tables_dir: str, domain: str = DOMAIN) -> DataFrame:

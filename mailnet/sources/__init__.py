@@ -6,6 +6,7 @@ from mailnet.sources.tables import (
     read_header_export,
     read_mail_archive,
     read_time_ranges,
+    spread_small_input,
     table_path,
 )
 
@@ -15,6 +16,7 @@ __all__ = [
     "read_header_export",
     "read_mail_archive",
     "read_time_ranges",
+    "spread_small_input",
     "table_path",
     "write_archive",
 ]
