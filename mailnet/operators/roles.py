@@ -27,7 +27,7 @@ def address_features(transmissions: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per node with the features in :data:`FEATURES` and raw counts."""
     degrees = D.node_degrees(edges)
     corr = R.distinct_correspondents(edges)
-    hour = F.hour(F.timestamp_seconds(F.unix_seconds("sent_at") % 86_400))
+    hour = F.floor(F.pmod(F.unix_seconds("sent_at"), F.lit(86_400)) / 3_600)
     weekday = F.dayofweek(C.utc_date("sent_at"))
     sent = transmissions.groupBy(F.col("src").alias("node")).agg(
         F.count(F.lit(1)).alias("_sent"),
