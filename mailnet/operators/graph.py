@@ -220,18 +220,24 @@ def weighted_pagerank(
     )
     base = (1.0 - damping) / n
     x = materialise(nodes.select("node", F.lit(base).alias("x")), "pagerank")
+    previous = x
     nodes_b = _maybe_broadcast(nodes, n)
     for i in range(1, max_iter + 1):
         xs = _maybe_broadcast(x.withColumnRenamed("node", "src"), n)
         contrib = moves.join(xs, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("x")).alias("c")
         )
-        nxt = materialise(nodes_b.join(contrib, "node", "left").select(
+        nxt = nodes_b.join(contrib, "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-        ), "pagerank")
-        if i % check_every == 0 and _l1_change(x, nxt, "x") < tol:
-            x = nxt
-            break
+        )
+        # Two rounds share one write: the odd round is only broadcast into
+        # the even one, which computes it once, so the plan never grows.
+        if i % 2 == 0 or i == max_iter:
+            nxt = materialise(nxt, "pagerank")
+            if i % check_every == 0 and _l1_change(previous, nxt, "x") < tol:
+                x = nxt
+                break
+        previous = x
         x = nxt
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
