@@ -28,14 +28,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialise(df: DataFrame, name: str = "round") -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared checkpoint folder.
+class _Rounds:
+    """Rounds of one loop, each written once to the shared checkpoint folder.
 
-    One write job per round: cheaper than an RDD checkpoint, and like it the
-    result survives executor loss and starts a new lineage.
+    One write job per round is cheaper than an RDD checkpoint, and like it
+    the result survives executor loss and starts a new lineage. Only the
+    last three rounds are kept; older folders, made by this loop, are
+    removed.
     """
-    spark = df.sparkSession
-    return storage.write_table(df, storage.fresh_dir(spark, f"graph-{name}"))
+
+    def __init__(self, spark, name: str):
+        self.spark, self.name, self.paths = spark, name, []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = storage.fresh_dir(self.spark, f"graph-{self.name}")
+        stored = storage.write_table(df, path)
+        self.paths.append(path)
+        while len(self.paths) > 3:
+            storage.remove_own(self.spark, self.paths.pop(0))
+        return stored
 
 
 def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
@@ -219,7 +230,8 @@ def weighted_pagerank(
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
     base = (1.0 - damping) / n
-    x = materialise(nodes.select("node", F.lit(base).alias("x")), "pagerank")
+    rounds = _Rounds(spark, "pagerank")
+    x = rounds.keep(nodes.select("node", F.lit(base).alias("x")))
     previous = x
     nodes_b = _maybe_broadcast(nodes, n)
     for i in range(1, max_iter + 1):
@@ -233,7 +245,7 @@ def weighted_pagerank(
         # Two rounds share one write: the odd round is only broadcast into
         # the even one, which computes it once, so the plan never grows.
         if i % 2 == 0 or i == max_iter:
-            nxt = materialise(nxt, "pagerank")
+            nxt = rounds.keep(nxt)
             if i % check_every == 0 and _l1_change(previous, nxt, "x") < tol:
                 x = nxt
                 break
@@ -257,22 +269,23 @@ def hits_scores(edges: DataFrame, tol: float = 1e-11, max_iter: int = 500, check
     if n == 0:
         return spark.createDataFrame([], "node string, hub double, authority double")
     arcs = checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
-    hub = materialise(nodes.select("node", F.lit(1.0).alias("hub")), "hits")
+    hubs, auths = _Rounds(spark, "hits-hub"), _Rounds(spark, "hits-authority")
+    hub = hubs.keep(nodes.select("node", F.lit(1.0).alias("hub")))
     auth = None
 
-    def scaled(df: DataFrame, column: str) -> DataFrame:
+    def scaled(df: DataFrame, column: str, rounds: _Rounds) -> DataFrame:
         total = df.agg(F.sum(column)).scalar()
-        return materialise(df.select("node", (F.col(column) / total).alias(column)), "hits")
+        return rounds.keep(df.select("node", (F.col(column) / total).alias(column)))
 
     for i in range(1, max_iter + 1):
         h = _maybe_broadcast(hub.withColumnRenamed("node", "src"), n)
         a_new = arcs.join(h, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("w") * F.col("hub")).alias("authority"))
-        a_new = scaled(a_new, "authority")
+        a_new = scaled(a_new, "authority", auths)
         a_b = _maybe_broadcast(a_new.withColumnRenamed("node", "dst"), n)
         h_new = arcs.join(a_b, "dst").groupBy(F.col("src").alias("node")).agg(
             F.sum(F.col("w") * F.col("authority")).alias("hub"))
-        h_new = scaled(h_new, "hub")
+        h_new = scaled(h_new, "hub", hubs)
         done = auth is not None and i % check_every == 0 and (
             _l1_change(auth, a_new, "authority") + _l1_change(hub, h_new, "hub") < tol
         )

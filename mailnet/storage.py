@@ -72,3 +72,15 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 def join_path(base: str, *parts: str) -> str:
     """``base`` and ``parts`` joined with slashes; ``base`` may be a URI."""
     return "/".join([base.rstrip("/"), *parts])
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself, such as a superseded round.
+
+    Only for paths made by :func:`fresh_dir` in the same run; never for a
+    path that came from a caller, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
