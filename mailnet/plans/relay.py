@@ -92,27 +92,30 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB SQL over the delivery_log table that states what the relay jobs
-# above return, used to test them. ADDRESS_SQL_PATTERN is the valid-address
+# above return, used to test them. Instants are returned as UTC timestamps
+# without a zone, as Spark returns them in a UTC session. ADDRESS_SQL_PATTERN is the valid-address
 # rule for example.com in RE2 syntax, quoted for a SQL string literal.
 ADDRESS_SQL_PATTERN = r"^[\p{L}\p{N}!#$%&''*+,\-./=?^_`{|}~]+@([\p{L}\p{N}_]*\.)?example\.com$"
 
 DELIVERIES_IN_DOMAIN_SQL = f"""
-SELECT delivery_id, src, dst, sent_at, logged_at
+SELECT delivery_id, src, dst, timezone('UTC', sent_at) AS sent_at, timezone('UTC', logged_at) AS logged_at
 FROM delivery_log
 WHERE regexp_full_match(src, '{ADDRESS_SQL_PATTERN}')
   AND regexp_full_match(dst, '{ADDRESS_SQL_PATTERN}')
 """
 
 DELIVERIES_WITHOUT_SELF_LOOPS_SQL = """
-SELECT delivery_id, src, dst, sent_at, logged_at FROM delivery_log WHERE src <> dst
+SELECT delivery_id, src, dst, timezone('UTC', sent_at) AS sent_at, timezone('UTC', logged_at) AS logged_at
+FROM delivery_log WHERE src <> dst
 """
 
 DISTINCT_RELAY_TRANSMISSIONS_SQL = """
-SELECT DISTINCT src, dst, sent_at FROM delivery_log
+SELECT DISTINCT src, dst, timezone('UTC', sent_at) AS sent_at FROM delivery_log
 """
 
 DELIVERIES_IN_REVIEW_PERIOD_SQL = """
-SELECT delivery_id, src, dst, sent_at, logged_at FROM delivery_log
+SELECT delivery_id, src, dst, timezone('UTC', sent_at) AS sent_at, timezone('UTC', logged_at) AS logged_at
+FROM delivery_log
 WHERE sent_at BETWEEN TIMESTAMPTZ '2000-10-01 00:00:00+00' AND TIMESTAMPTZ '2001-09-01 00:00:00+00'
 """
 
@@ -146,7 +149,7 @@ FROM ends GROUP BY node ORDER BY out_degree DESC, node DESC
 """
 
 LATE_DELIVERIES_SQL = """
-SELECT DISTINCT delivery_id, sent_at, logged_at, lag_us,
+SELECT DISTINCT delivery_id, timezone('UTC', sent_at) AS sent_at, timezone('UTC', logged_at) AS logged_at, lag_us,
        CASE WHEN lag_us > 86400000000 THEN 'late' ELSE 'early' END AS kind
 FROM (
   SELECT delivery_id, sent_at, logged_at, epoch_us(logged_at) - epoch_us(sent_at) AS lag_us

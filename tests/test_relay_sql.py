@@ -24,12 +24,7 @@ CASES = [
 
 
 def _norm(row):
-    out = []
-    for v in row:
-        if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-            v = v.replace(tzinfo=None)
-        out.append(v)
-    return tuple(out)
+    return tuple(row)
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
