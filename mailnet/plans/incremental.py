@@ -11,6 +11,10 @@ The store lives in one folder:
 ``commits/``
     one small row per committed batch: its sequence number and id.
 
+:meth:`NetworkStore.compact` folds the committed batches into one base
+folder, committed like a batch, so readers need not list every batch ever
+merged.
+
 A merge finds the batch's transmissions that the committed ones lack (an
 anti-join; with month as a join key, dynamic partition pruning reads only the
 months the batch touches), writes them, adds their counts to the latest edge
@@ -39,6 +43,8 @@ from mailnet.sources import read_mail_archive
 DEFAULT_CUTOFF = datetime(2002, 6, 1, tzinfo=timezone.utc)
 
 COMMITS_SCHEMA = "seq long, batch_id string"
+# Batch ids of compaction bases; merged batches may not use this prefix.
+BASE_PREFIX = "base-"
 DEGREES_SCHEMA = T.StructType([
     T.StructField("node", T.StringType()),
     T.StructField("out_degree", T.LongType()),
@@ -72,8 +78,17 @@ class NetworkStore:
         """All committed transmissions ``src, dst, sent_at``."""
         return self._committed_transmissions().select("src", "dst", "sent_at")
 
-    def _committed_transmissions(self) -> DataFrame:
+    def _live_batches(self) -> list[str]:
+        """Batch folders that hold the committed transmissions.
+
+        After a compaction its base folder replaces every batch before it.
+        """
         ids = [b for _, b in self.commits()]
+        bases = [i for i, b in enumerate(ids) if b.startswith(BASE_PREFIX)]
+        return ids[bases[-1]:] if bases else ids
+
+    def _committed_transmissions(self) -> DataFrame:
+        ids = self._live_batches()
         if not ids:
             return self.spark.createDataFrame([], TX_WITH_MONTH)
         paths = [self._path("transmissions", f"batch={b}") for b in ids]
@@ -96,8 +111,8 @@ class NetworkStore:
 
     def merge(self, batch_transmissions: DataFrame, batch_id: str) -> bool:
         """Merge distinct transmissions of one batch; False if already committed."""
-        if not batch_id.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"batch id must be alphanumeric, got {batch_id!r}")
+        if not batch_id.replace("-", "").replace("_", "").isalnum() or batch_id.startswith(BASE_PREFIX):
+            raise ValueError(f"batch id must be alphanumeric and not start with {BASE_PREFIX!r}: {batch_id!r}")
         commits = self.commits()
         if any(b == batch_id for _, b in commits):
             return False
@@ -125,9 +140,30 @@ class NetworkStore:
                 (F.coalesce("_i", zero) + F.coalesce("in_degree", zero)).alias("in_degree"),
             )
             storage.write_table(degrees, self._path("degrees", f"version={seq}"))
+        self._commit(seq, batch_id)
+        return True
+
+    def _commit(self, seq: int, batch_id: str) -> None:
         marker = self.spark.createDataFrame([(seq, batch_id)], COMMITS_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self._path("commits"))
-        return True
+
+    def compact(self) -> None:
+        """Fold every committed batch into one base folder.
+
+        Readers then list one folder per batch merged since, instead of one
+        per batch ever merged. The base is written in full before its commit,
+        so a compaction that fails leaves the store as it was.
+        """
+        commits = self.commits()
+        if not commits:
+            return
+        seq = commits[-1][0] + 1
+        base = f"{BASE_PREFIX}{seq}"
+        storage.write_table(self._committed_transmissions(), self._path("transmissions", f"batch={base}"), ["month"])
+        storage.write_table(self.edges(), self._path("edges", f"version={seq}"))
+        if self.keep_degrees:
+            storage.write_table(self.degrees(), self._path("degrees", f"version={seq}"))
+        self._commit(seq, base)
 
 
 def _split(spark: SparkSession, tables_dir: str, cutoff) -> tuple[DataFrame, DataFrame]:

@@ -50,6 +50,15 @@ def _source(spark: SparkSession, source_dir: str, schema, max_files: int | None)
     return reader.parquet(source_dir)
 
 
+# Streams fold their committed batches into one base this often.
+COMPACT_EVERY = 50
+
+
+def _compact_now_and_then(store: NetworkStore, batch_id: int) -> None:
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        store.compact()
+
+
 def _run(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> None:
     query = (
         stream.writeStream.queryName(name)
@@ -80,6 +89,7 @@ class ArchiveStream:
         env = stage_envelopes(records, self._envelope_dir(batch_id))
         if self.with_network:
             self.store.merge(N.email_network(env.where(F.col("status") == OK), self.domain), f"b{batch_id}")
+            _compact_now_and_then(self.store, batch_id)
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = 1) -> "ArchiveStream":
         """Process every record file now in ``source_dir``, then return."""
@@ -107,6 +117,7 @@ class DeliveryStream:
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         self.store.merge(internal_relay_transmissions(rows, self.domain), f"b{batch_id}")
+        _compact_now_and_then(self.store, batch_id)
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = 1) -> "DeliveryStream":
         stream = _source(self.spark, source_dir, schemas.DELIVERY_LOG, max_files_per_trigger)

@@ -37,6 +37,13 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, sf01, full, out_dir)
     assert store.merge(again, "replayed") is True
     assert len(store.commits()) == before + 1
     assert _set(store.edges()) == _set(edges)
+    store.compact()
+    assert store._live_batches() == [store.commits()[-1][1]]
+    assert _set(store.transmissions()) == _set(tx)
+    assert _set(store.edges()) == _set(edges)
+    assert store.merge(again, "after-compaction") is True
+    assert _set(store.transmissions()) == _set(tx)
+    assert _set(store.edges()) == _set(edges)
 
 
 def test_report_laws(spark, sf01, full):
