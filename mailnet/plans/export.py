@@ -76,3 +76,82 @@ def export_edges_in_range(
     transmissions = export_transmissions(spark, tables_dir, out, domain)
     edges = N.weighted_network(transmissions, start, end)
     return storage.write_table(edges, storage.join_path(out, "edges_in_range"))
+
+
+# DuckDB SQL over the header_export table that states what the export jobs
+# above return, used to test them. EXPORT_WS is white space as Unicode
+# defines it plus U+001C to U+001F, in RE2 syntax; EXPORT_DATE is the shape of
+# a Date value once its six-character zone label is cut.
+EXPORT_WS = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+EXPORT_DATE = (
+    r"^(?i:mon|tue|wed|thu|fri|sat|sun)," + EXPORT_WS + r"+(3[01]|[12][0-9]|0[1-9]|[1-9])"
+    + EXPORT_WS + r"+((?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))" + EXPORT_WS
+    + r"+([0-9]{4})" + EXPORT_WS + r"+(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])"
+    + EXPORT_WS + r"+(?:([+-])([0-9]{2}):?([0-5][0-9])|(Z))$"
+)
+EXPORT_ADDRESS = r"^[\p{L}\p{N}!#$%&''*+,\-./=?^_`{|}~]+@([\p{L}\p{N}_]*\.)?example\.com$"
+
+_EXPORT_DATED = f"""
+WITH stripped AS (
+  SELECT *, regexp_replace(date_raw, '^{EXPORT_WS}+', '') AS v FROM header_export
+), cut AS (
+  SELECT *, CASE WHEN length(v) > 6 THEN left(v, length(v) - 6) ELSE '' END AS c FROM stripped
+), parts AS (
+  SELECT *, regexp_full_match(c, '{EXPORT_DATE}') AS ok,
+         regexp_extract(c, '{EXPORT_DATE}', ['d', 'mon', 'y', 'h', 'mi', 's', 'sign', 'oh', 'om', 'z']) AS p
+  FROM cut
+), nums AS (
+  SELECT *,
+    try_cast(p.d AS INTEGER) AS dd,
+    (instr('jan feb mar apr may jun jul aug sep oct nov dec', lower(p.mon)) + 3) // 4 AS mm,
+    try_cast(p.y AS INTEGER) AS yy,
+    CASE WHEN p.z = 'Z' THEN 0
+         ELSE (CASE WHEN p.sign = '-' THEN -1 ELSE 1 END)
+              * (try_cast(p.oh AS INTEGER) * 60 + try_cast(p.om AS INTEGER)) END AS off_min
+  FROM parts
+), dated AS (
+  SELECT *,
+    CASE WHEN ok AND yy >= 1 AND abs(off_min) <= 1080
+              AND dd <= day(last_day(make_date(yy, mm, 1)))
+         THEN make_timestamp(yy, mm, dd, try_cast(p.h AS INTEGER), try_cast(p.mi AS INTEGER),
+                             try_cast(p.s AS DOUBLE)) - to_minutes(off_min)
+    END AS sent_at
+  FROM nums
+)
+"""
+
+EXPORT_SENT_AT_SQL = _EXPORT_DATED + """
+SELECT message_id, mailbox, sent_at, sent_at IS NULL AS malformed FROM dated
+"""
+
+_EXPORT_TOKENS = f"""
+, tokens AS (
+  SELECT *, list_filter(
+      list_transform(string_split(concat_ws(',', to_raw, cc_raw, bcc_raw), ','),
+                     lambda t: regexp_replace(t, '^{EXPORT_WS}+|{EXPORT_WS}+$', '', 'g')),
+      lambda t: t <> '') AS recipients,
+    regexp_replace(from_raw, '^{EXPORT_WS}+', '') AS src
+  FROM dated
+)
+"""
+
+EXPORT_RECIPIENT_LISTS_SQL = _EXPORT_DATED + _EXPORT_TOKENS + """
+SELECT message_id, mailbox, recipients FROM tokens
+"""
+
+EXPORT_RECIPIENT_ROWS_SQL = _EXPORT_DATED + _EXPORT_TOKENS + """
+SELECT src, unnest(recipients) AS dst, sent_at FROM tokens
+WHERE sent_at IS NOT NULL AND src IS NOT NULL
+"""
+
+EXPORT_TRANSMISSIONS_SQL = f"""
+SELECT DISTINCT src, dst, sent_at FROM ({EXPORT_RECIPIENT_ROWS_SQL})
+WHERE src <> dst AND regexp_full_match(src, '{EXPORT_ADDRESS}')
+  AND regexp_full_match(dst, '{EXPORT_ADDRESS}')
+"""
+
+EXPORT_EDGES_IN_REVIEW_PERIOD_SQL = f"""
+SELECT src, dst, count(*) AS weight FROM ({EXPORT_TRANSMISSIONS_SQL})
+WHERE sent_at BETWEEN TIMESTAMP '2000-10-01 00:00:00' AND TIMESTAMP '2001-09-01 00:00:00'
+GROUP BY src, dst
+"""
