@@ -227,3 +227,101 @@ def network_report(
         net.ranking(column)
         net.distribution(column)
     return net.node_degrees()
+
+
+# DuckDB SQL over the mail_archive table that states what the archive jobs
+# above return, used to test them. It reads mail with RE2 patterns of its own
+# and the Date rule shared with the header-export SQL; instants are returned
+# as UTC timestamps without a zone.
+def _archive_sql_base() -> str:
+    from mailnet.plans.export import EXPORT_ADDRESS, EXPORT_DATE, EXPORT_WS
+
+    block = r"^(?:(?:From |[!-9;-~]*:|[ \t])[^\r\n]*(?:\r\n|\r|\n|$))*"
+
+    def field(name: str) -> str:
+        pat = r"(?:^|\n)(?i:" + name + r"):[ \t]*([^\n]*(?:\n[ \t][^\n]*)*)"
+        return (f"CASE WHEN regexp_matches(block, '{pat}') "
+                f"THEN regexp_extract(block, '{pat}', 1) END")
+
+    return f"""
+WITH decoded AS (
+  SELECT record_key, timezone('UTC', ingested_at) AS ingested_at, payload IS NULL AS is_null,
+         try(decode(payload)) AS text
+  FROM mail_archive
+), blocks AS (
+  SELECT *, regexp_replace(regexp_extract(text, '{block}', 0), '\\r\\n?', chr(10), 'g') AS block
+  FROM decoded
+), fields AS (
+  SELECT *, {field("From")} AS src, {field("To")} AS to_raw, {field("Cc")} AS cc_raw,
+         {field("Bcc")} AS bcc_raw, {field("Date")} AS date_raw
+  FROM blocks
+), stripped AS (
+  SELECT *, regexp_replace(date_raw, '^{EXPORT_WS}+', '') AS v FROM fields
+), cut AS (
+  SELECT *, CASE WHEN length(v) > 6 THEN left(v, length(v) - 6) ELSE '' END AS c FROM stripped
+), parts AS (
+  SELECT *, regexp_full_match(c, '{EXPORT_DATE}') AS ok,
+         regexp_extract(c, '{EXPORT_DATE}', ['d', 'mon', 'y', 'h', 'mi', 's', 'sign', 'oh', 'om', 'z']) AS p
+  FROM cut
+), nums AS (
+  SELECT *, try_cast(p.d AS INTEGER) AS dd,
+    (instr('jan feb mar apr may jun jul aug sep oct nov dec', lower(p.mon)) + 3) // 4 AS mm,
+    try_cast(p.y AS INTEGER) AS yy,
+    CASE WHEN p.z = 'Z' THEN 0 ELSE (CASE WHEN p.sign = '-' THEN -1 ELSE 1 END)
+         * (try_cast(p.oh AS INTEGER) * 60 + try_cast(p.om AS INTEGER)) END AS off_min
+  FROM parts
+), dated AS (
+  SELECT *, CASE WHEN ok AND yy >= 1 AND abs(off_min) <= 1080 AND dd <= day(last_day(make_date(yy, mm, 1)))
+    THEN make_timestamp(yy, mm, dd, try_cast(p.h AS INTEGER), try_cast(p.mi AS INTEGER),
+                        try_cast(p.s AS DOUBLE)) - to_minutes(off_min) END AS sent_at
+  FROM nums
+), envelopes AS (
+  SELECT record_key, ingested_at, src, sent_at,
+    list_filter(list_transform(string_split(concat_ws(',', to_raw, cc_raw, bcc_raw), ','),
+                lambda t: regexp_replace(t, '^{EXPORT_WS}+|{EXPORT_WS}+$', '', 'g')),
+                lambda t: t <> '') AS recipients,
+    date_raw, is_null, text
+  FROM dated
+), reasons AS (
+  SELECT *, CASE WHEN is_null THEN 'null_payload' WHEN text IS NULL THEN 'bad_utf8'
+    WHEN date_raw IS NULL THEN 'no_date' WHEN sent_at IS NULL THEN 'bad_date'
+    WHEN src IS NULL AND len(recipients) > 0 THEN 'no_sender' END AS reason
+  FROM envelopes
+), transmissions AS (
+  SELECT DISTINCT src, dst, sent_at FROM (
+    SELECT src, unnest(recipients) AS dst, sent_at FROM reasons WHERE reason IS NULL)
+  WHERE src <> dst AND regexp_full_match(src, '{EXPORT_ADDRESS}')
+    AND regexp_full_match(dst, '{EXPORT_ADDRESS}')
+), edges AS (
+  SELECT src, dst, count(*) AS weight FROM transmissions GROUP BY src, dst
+), degrees AS (
+  SELECT node, CAST(sum(o) AS BIGINT) AS out_degree, CAST(sum(i) AS BIGINT) AS in_degree FROM (
+    SELECT src AS node, weight AS o, 0 AS i FROM edges
+    UNION ALL SELECT dst AS node, 0 AS o, weight AS i FROM edges) GROUP BY node
+)
+"""
+
+
+_ARCHIVE_SQL = _archive_sql_base()
+
+ARCHIVE_TRANSMISSIONS_SQL = _ARCHIVE_SQL + "SELECT src, dst, sent_at FROM transmissions"
+ARCHIVE_EDGES_SQL = _ARCHIVE_SQL + "SELECT src, dst, weight FROM edges"
+ARCHIVE_EDGES_IN_REVIEW_PERIOD_SQL = _ARCHIVE_SQL + """
+SELECT src, dst, count(*) AS weight FROM transmissions
+WHERE sent_at BETWEEN TIMESTAMP '2000-10-01 00:00:00' AND TIMESTAMP '2001-09-01 00:00:00'
+GROUP BY src, dst"""
+ARCHIVE_OUT_DEGREES_SQL = _ARCHIVE_SQL + (
+    "SELECT out_degree AS degree, node FROM degrees ORDER BY degree DESC, node DESC")
+ARCHIVE_IN_DEGREES_SQL = _ARCHIVE_SQL + (
+    "SELECT in_degree AS degree, node FROM degrees ORDER BY degree DESC, node DESC")
+ARCHIVE_OUT_DEGREE_DISTRIBUTION_SQL = _ARCHIVE_SQL + (
+    "SELECT out_degree AS degree, count(*) AS n_nodes FROM degrees GROUP BY out_degree ORDER BY degree")
+ARCHIVE_IN_DEGREE_DISTRIBUTION_SQL = _ARCHIVE_SQL + (
+    "SELECT in_degree AS degree, count(*) AS n_nodes FROM degrees GROUP BY in_degree ORDER BY degree")
+ARCHIVE_NODE_DEGREES_SQL = _ARCHIVE_SQL + "SELECT node, out_degree, in_degree FROM degrees"
+ARCHIVE_NODES_SQL = _ARCHIVE_SQL + "SELECT node FROM degrees"
+ARCHIVE_QUARANTINE_SQL = _ARCHIVE_SQL + (
+    "SELECT record_key, ingested_at, reason FROM reasons WHERE reason IS NOT NULL")
+ARCHIVE_DECODED_SQL = _ARCHIVE_SQL + "SELECT record_key, text FROM decoded WHERE text IS NOT NULL"
+ARCHIVE_HEADERS_SQL = _ARCHIVE_SQL + (
+    "SELECT record_key, src AS from_raw, to_raw, cc_raw, bcc_raw, date_raw FROM fields WHERE text IS NOT NULL")
