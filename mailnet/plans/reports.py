@@ -240,3 +240,130 @@ def approx_heavy_senders(spark, tables_dir, domain: str = DOMAIN):
 def approx_monthly_node_count(spark, tables_dir, domain: str = DOMAIN):
     """Estimated number of distinct addresses in each month's network."""
     return X.approx_monthly_node_count(monthly_edges(spark, tables_dir, domain))
+
+
+# DuckDB SQL stating what the report jobs above return, built on the archive
+# SQL of mailnet.plans.archive and used to test them. Months are yyyy-MM and
+# days are dates, both in UTC.
+def _report_sql() -> dict[str, str]:
+    from mailnet.plans.archive import _ARCHIVE_SQL as base
+    from mailnet.plans.export import EXPORT_ADDRESS
+
+    top = """SELECT CAST(row_number() OVER (ORDER BY {c} DESC, node DESC) AS INTEGER) AS rank,
+                    node, {c} AS degree FROM degrees ORDER BY rank LIMIT 10"""
+    per_range = """, per_range AS (
+      SELECT r.range_id, r.label, t.src, t.dst, count(*) AS weight
+      FROM transmissions t JOIN time_ranges r
+        ON (r.start_at IS NULL OR t.sent_at >= timezone('UTC', r.start_at))
+       AND (r.end_at IS NULL OR t.sent_at <= timezone('UTC', r.end_at))
+      GROUP BY r.range_id, r.label, t.src, t.dst
+    ), range_degrees AS (
+      SELECT range_id, node, CAST(sum(o) AS BIGINT) AS out_degree, CAST(sum(i) AS BIGINT) AS in_degree FROM (
+        SELECT range_id, src AS node, weight AS o, 0 AS i FROM per_range
+        UNION ALL SELECT range_id, dst AS node, 0 AS o, weight AS i FROM per_range) GROUP BY range_id, node
+    )"""
+    monthly = """, monthly AS (
+      SELECT strftime(sent_at, '%Y-%m') AS month, src, dst, count(*) AS weight
+      FROM transmissions GROUP BY 1, 2, 3
+    )"""
+    return {
+        "top_senders": base + top.format(c="out_degree"),
+        "top_recipients": base + top.format(c="in_degree"),
+        "top_pairs": base + """SELECT src, dst, weight FROM edges WHERE weight >=
+            (SELECT min(weight) FROM (SELECT weight FROM edges ORDER BY weight DESC LIMIT 10))""",
+        "reciprocal_pairs": base + """SELECT a.src AS a, a.dst AS b, a.weight AS w_ab, b.weight AS w_ba
+            FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst""",
+        "distinct_correspondents": base + """SELECT node, CAST(sum(o) AS BIGINT) AS n_out,
+            CAST(sum(i) AS BIGINT) AS n_in FROM (SELECT src AS node, 1 AS o, 0 AS i FROM edges
+            UNION ALL SELECT dst AS node, 0 AS o, 1 AS i FROM edges) GROUP BY node""",
+        "pair_contact_span": base + """SELECT src, dst, min(sent_at) AS first_sent_at,
+            max(sent_at) AS last_sent_at, count(*) AS weight FROM transmissions GROUP BY src, dst""",
+        "new_pairs_per_month": base + """SELECT month, count(*) AS new_pairs FROM (
+            SELECT strftime(min(sent_at), '%Y-%m') AS month FROM transmissions GROUP BY src, dst)
+            GROUP BY month ORDER BY month""",
+        "daily_sender_volume": base + """SELECT src, CAST(sent_at AS DATE) AS day, count(*) AS n
+            FROM transmissions GROUP BY 1, 2""",
+        "recipients_per_message_distribution": base + """SELECT size, count(*) AS n_events FROM (
+            SELECT count(*) AS size FROM transmissions GROUP BY src, sent_at) GROUP BY size ORDER BY size""",
+        "broadcast_messages": base + """SELECT src, sent_at, count(*) AS n_recipients FROM transmissions
+            GROUP BY src, sent_at HAVING count(*) >= 50""",
+        "edge_weight_distribution": base + """SELECT weight, count(*) AS n_edges FROM edges
+            GROUP BY weight ORDER BY weight""",
+        "joint_degree_distribution": base + """SELECT out_degree, in_degree, count(*) AS n_nodes
+            FROM degrees GROUP BY 1, 2 ORDER BY 1, 2""",
+        "monthly_edges": base + monthly + " SELECT month, src, dst, weight FROM monthly",
+        "monthly_out_degree_distribution": base + monthly + """, md AS (
+            SELECT month, node, sum(o) AS degree FROM (
+              SELECT month, src AS node, weight AS o FROM monthly
+              UNION ALL SELECT month, dst AS node, 0 AS o FROM monthly) GROUP BY month, node)
+            SELECT month, CAST(degree AS BIGINT) AS degree, count(*) AS n_nodes FROM md
+            GROUP BY month, degree ORDER BY month, degree""",
+        "transmissions_monthly_folders": base + """SELECT strftime(sent_at, '%Y-%m') AS month, src, dst, sent_at
+            FROM transmissions""",
+        "edges_per_range": base + per_range + " SELECT range_id, label, src, dst, weight FROM per_range",
+        "degrees_per_range": base + per_range + " SELECT range_id, node, out_degree, in_degree FROM range_degrees",
+        "degree_shift_between_ranges": base + per_range + """, f AS (
+              SELECT d.node, d.out_degree FROM range_degrees d JOIN time_ranges r USING (range_id)
+              WHERE r.label = 'q4_2000'),
+            s AS (SELECT d.node, d.out_degree FROM range_degrees d JOIN time_ranges r USING (range_id)
+              WHERE r.label = 'q4_2001')
+            SELECT coalesce(f.node, s.node) AS node, coalesce(f.out_degree, 0) AS out_first,
+                   coalesce(s.out_degree, 0) AS out_second,
+                   coalesce(s.out_degree, 0) - coalesce(f.out_degree, 0) AS delta
+            FROM f FULL OUTER JOIN s ON f.node = s.node""",
+        "external_correspondents": base + f"""SELECT token AS address, count(DISTINCT src) AS n_senders,
+            count(*) AS n_transmissions FROM (
+              SELECT DISTINCT src, token, sent_at FROM (
+                SELECT src, unnest(recipients) AS token, sent_at FROM reasons
+                WHERE reason IS NULL AND regexp_full_match(src, '{EXPORT_ADDRESS}'))
+              WHERE contains(token, '@') AND NOT regexp_full_match(token, '{EXPORT_ADDRESS}'))
+            GROUP BY token""",
+        "mailbox_volume": base + f""", boxes AS (
+              SELECT split_part(record_key, '/', 1) AS mailbox, count(*) AS records,
+                     count(*) FILTER (WHERE reason IS NULL OR reason NOT IN ('null_payload', 'bad_utf8')) AS decoded,
+                     count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+              FROM reasons GROUP BY 1),
+            found AS (
+              SELECT mailbox, count(*) AS transmissions FROM (
+                SELECT DISTINCT split_part(record_key, '/', 1) AS mailbox, src, dst, sent_at FROM (
+                  SELECT record_key, src, unnest(recipients) AS dst, sent_at FROM reasons WHERE reason IS NULL)
+                WHERE src <> dst AND regexp_full_match(src, '{EXPORT_ADDRESS}')
+                  AND regexp_full_match(dst, '{EXPORT_ADDRESS}'))
+              GROUP BY mailbox)
+            SELECT b.mailbox, b.records, b.decoded, b.quarantined, coalesce(f.transmissions, 0) AS transmissions
+            FROM boxes b LEFT JOIN found f USING (mailbox)""",
+        "network_totals": base + """SELECT
+              (SELECT count(*) FROM reasons) AS records,
+              (SELECT count(*) FROM reasons WHERE text IS NOT NULL) AS decoded,
+              (SELECT count(*) FROM reasons WHERE reason IS NOT NULL) AS quarantined,
+              (SELECT count(*) FROM transmissions) AS transmissions,
+              (SELECT count(*) FROM edges) AS edges,
+              (SELECT count(*) FROM degrees) AS nodes,
+              (SELECT CAST(coalesce(sum(weight), 0) AS BIGINT) FROM edges) AS total_weight,
+              (SELECT count(*) FROM degrees WHERE out_degree > 0) AS senders,
+              (SELECT count(*) FROM degrees WHERE in_degree > 0) AS receivers""",
+    }
+
+
+REPORT_SQL = _report_sql()
+TOP_SENDERS_SQL = REPORT_SQL["top_senders"]
+TOP_RECIPIENTS_SQL = REPORT_SQL["top_recipients"]
+TOP_PAIRS_SQL = REPORT_SQL["top_pairs"]
+RECIPROCAL_PAIRS_SQL = REPORT_SQL["reciprocal_pairs"]
+DISTINCT_CORRESPONDENTS_SQL = REPORT_SQL["distinct_correspondents"]
+PAIR_CONTACT_SPAN_SQL = REPORT_SQL["pair_contact_span"]
+NEW_PAIRS_PER_MONTH_SQL = REPORT_SQL["new_pairs_per_month"]
+DAILY_SENDER_VOLUME_SQL = REPORT_SQL["daily_sender_volume"]
+RECIPIENTS_PER_MESSAGE_DISTRIBUTION_SQL = REPORT_SQL["recipients_per_message_distribution"]
+BROADCAST_MESSAGES_SQL = REPORT_SQL["broadcast_messages"]
+EDGE_WEIGHT_DISTRIBUTION_SQL = REPORT_SQL["edge_weight_distribution"]
+JOINT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["joint_degree_distribution"]
+MONTHLY_EDGES_SQL = REPORT_SQL["monthly_edges"]
+MONTHLY_OUT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["monthly_out_degree_distribution"]
+TRANSMISSIONS_MONTHLY_FOLDERS_SQL = REPORT_SQL["transmissions_monthly_folders"]
+EDGES_PER_RANGE_SQL = REPORT_SQL["edges_per_range"]
+DEGREES_PER_RANGE_SQL = REPORT_SQL["degrees_per_range"]
+DEGREE_SHIFT_BETWEEN_RANGES_SQL = REPORT_SQL["degree_shift_between_ranges"]
+EXTERNAL_CORRESPONDENTS_SQL = REPORT_SQL["external_correspondents"]
+MAILBOX_VOLUME_SQL = REPORT_SQL["mailbox_volume"]
+NETWORK_TOTALS_SQL = REPORT_SQL["network_totals"]
