@@ -260,8 +260,8 @@ def hits_scores(edges: DataFrame, tol: float = 1e-11, max_iter: int = 500, check
 
     Starts from hub 1 everywhere; authority is the weighted sum of the hubs
     pointing in and hub the weighted sum of the authorities pointed to,
-    each scaled to sum 1 and stored every round, until both move less than
-    ``tol`` in L1 norm between rounds.
+    each scaled to sum 1, until the hubs move less than ``tol`` in L1 norm
+    between rounds; the authorities then follow from the final hubs.
     """
     spark = edges.sparkSession
     nodes = checkpoint(nodes_of(edges))
@@ -269,29 +269,27 @@ def hits_scores(edges: DataFrame, tol: float = 1e-11, max_iter: int = 500, check
     if n == 0:
         return spark.createDataFrame([], "node string, hub double, authority double")
     arcs = checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
-    hubs, auths = _Rounds(spark, "hits-hub"), _Rounds(spark, "hits-authority")
+    hubs = _Rounds(spark, "hits-hub")
     hub = hubs.keep(nodes.select("node", F.lit(1.0).alias("hub")))
-    auth = None
 
-    def scaled(df: DataFrame, column: str, rounds: _Rounds) -> DataFrame:
-        total = df.agg(F.sum(column)).scalar()
-        return rounds.keep(df.select("node", (F.col(column) / total).alias(column)))
+    def authorities(hub_scores: DataFrame) -> DataFrame:
+        h = _maybe_broadcast(hub_scores.withColumnRenamed("node", "src"), n)
+        return arcs.join(h, "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("w") * F.col("hub")).alias("authority"))
+
+    def scaled(df: DataFrame, column: str) -> DataFrame:
+        return df.select("node", (F.col(column) / df.agg(F.sum(column)).scalar()).alias(column))
 
+    # Authority is a function of the hubs before it, so only the hubs are
+    # stored each round; scaling the authorities would not change the hubs.
     for i in range(1, max_iter + 1):
-        h = _maybe_broadcast(hub.withColumnRenamed("node", "src"), n)
-        a_new = arcs.join(h, "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("w") * F.col("hub")).alias("authority"))
-        a_new = scaled(a_new, "authority", auths)
-        a_b = _maybe_broadcast(a_new.withColumnRenamed("node", "dst"), n)
-        h_new = arcs.join(a_b, "dst").groupBy(F.col("src").alias("node")).agg(
+        a_b = _maybe_broadcast(authorities(hub).withColumnRenamed("node", "dst"), n)
+        h_raw = arcs.join(a_b, "dst").groupBy(F.col("src").alias("node")).agg(
             F.sum(F.col("w") * F.col("authority")).alias("hub"))
-        h_new = scaled(h_new, "hub", hubs)
-        done = auth is not None and i % check_every == 0 and (
-            _l1_change(auth, a_new, "authority") + _l1_change(hub, h_new, "hub") < tol
-        )
-        hub, auth = h_new, a_new
-        if done:
+        previous, hub = hub, hubs.keep(scaled(h_raw, "hub"))
+        if i % check_every == 0 and _l1_change(previous, hub, "hub") < tol:
             break
+    auth = scaled(authorities(hub), "authority")
     return nodes.join(hub, "node", "left").join(auth, "node", "left").select(
         "node", F.coalesce("hub", F.lit(0.0)).alias("hub"),
         F.coalesce("authority", F.lit(0.0)).alias("authority"),
