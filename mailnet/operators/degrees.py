@@ -31,7 +31,8 @@ def node_degrees(edges: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _ranked(degrees: DataFrame, column: str) -> DataFrame:
+def ranked(degrees: DataFrame, column: str) -> DataFrame:
+    """``degree, node`` from ``column``, by degree then node, both descending."""
     return (
         degrees.select(F.col(column).alias("degree"), "node")
         .orderBy(F.col("degree").desc(), F.col("node").desc())
@@ -40,12 +41,12 @@ def _ranked(degrees: DataFrame, column: str) -> DataFrame:
 
 def out_degrees(edges: DataFrame) -> DataFrame:
     """``degree, node`` ranked by degree, then node, both descending."""
-    return _ranked(node_degrees(edges), "out_degree")
+    return ranked(node_degrees(edges), "out_degree")
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:
     """``degree, node`` ranked by in-degree, then node, both descending."""
-    return _ranked(node_degrees(edges), "in_degree")
+    return ranked(node_degrees(edges), "in_degree")
 
 
 def degree_distribution(degrees: DataFrame, column: str = "degree", *keys: str) -> DataFrame:

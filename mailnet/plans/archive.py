@@ -112,7 +112,7 @@ class ArchiveNetwork:
     def ranking(self, column: str) -> DataFrame:
         """``degree, node`` by ``column`` descending, then node descending; stored in order."""
         name = f"{column}_ranking"
-        stored = self._stored(name, lambda: D._ranked(self.node_degrees(), column))
+        stored = self._stored(name, lambda: D.ranked(self.node_degrees(), column))
         return stored.orderBy(F.col("degree").desc(), F.col("node").desc())
 
     def distribution(self, column: str) -> DataFrame:

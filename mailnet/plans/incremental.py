@@ -4,12 +4,15 @@ The store lives in one folder:
 
 ``transmissions/batch=<id>/``
     the transmissions that batch ``<id>`` added, partitioned by UTC month;
-``edges/version=<n>/``
-    the full edge table after the ``n``-th committed batch;
-``degrees/version=<n>/``
-    optionally, the degree table after the ``n``-th committed batch;
+``edges/version=<n>/bucket=<b>/``
+    the edges of hash bucket ``b`` as the ``n``-th committed batch left
+    them; a batch rewrites only the buckets its new transmissions touch;
+``degrees/version=<n>/bucket=<b>/``
+    optionally, node degrees kept the same way;
 ``commits/``
-    one small row per committed batch: its sequence number and id.
+    one small row per committed batch: its sequence number, id and the
+    buckets it rewrote. A bucket's current content is in the latest commit
+    that rewrote it.
 
 :meth:`NetworkStore.compact` folds the committed batches into one base
 folder, committed like a batch, so readers need not list every batch ever
@@ -42,7 +45,10 @@ from mailnet.sources import read_mail_archive
 # Default split of the archive into a first load and a new batch, by ingestion.
 DEFAULT_CUTOFF = datetime(2002, 6, 1, tzinfo=timezone.utc)
 
-COMMITS_SCHEMA = "seq long, batch_id string"
+COMMITS_SCHEMA = "seq long, batch_id string, edge_buckets array<int>, degree_buckets array<int>"
+# Hash buckets of the edge and degree tables; a merge rewrites only the
+# buckets it changes.
+DEFAULT_BUCKETS = 64
 # Batch ids of compaction bases; merged batches may not use this prefix.
 BASE_PREFIX = "base-"
 DEGREES_SCHEMA = T.StructType([
@@ -56,23 +62,42 @@ TX_WITH_MONTH = T.StructType(schemas.TRANSMISSIONS.fields + [T.StructField("mont
 class NetworkStore:
     """A folder of committed transmissions and edge versions."""
 
-    def __init__(self, spark: SparkSession, root: str, keep_degrees: bool = False):
+    def __init__(self, spark: SparkSession, root: str, keep_degrees: bool = False,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
         self.keep_degrees = keep_degrees
+        self.buckets = buckets
 
     def _path(self, *parts: str) -> str:
         return storage.join_path(self.root, *parts)
 
-    def commits(self) -> list[tuple[int, str]]:
-        """Committed ``(seq, batch_id)`` pairs, oldest first."""
+    def _commit_rows(self) -> list:
         try:
             rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(self._path("commits")).collect()
         except Exception as exc:  # a store with no commit yet has no folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted((r.seq, r.batch_id) for r in rows)
+        return sorted(rows, key=lambda r: r.seq)
+
+    def commits(self) -> list[tuple[int, str]]:
+        """Committed ``(seq, batch_id)`` pairs, oldest first."""
+        return [(r.seq, r.batch_id) for r in self._commit_rows()]
+
+    def _bucket_paths(self, table: str, column: str, only=None) -> list[str]:
+        latest: dict[int, int] = {}
+        for r in self._commit_rows():
+            for b in getattr(r, column) or []:
+                latest[b] = r.seq
+        chosen = sorted(latest.items()) if only is None else sorted((b, v) for b, v in latest.items() if b in only)
+        return [self._path(table, f"version={v}", f"bucket={b}") for b, v in chosen]
+
+    def _read_buckets(self, table: str, column: str, schema, only=None) -> DataFrame:
+        paths = self._bucket_paths(table, column, only)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def transmissions(self) -> DataFrame:
         """All committed transmissions ``src, dst, sent_at``."""
@@ -96,18 +121,35 @@ class NetworkStore:
             *paths).select(*TX_WITH_MONTH.fieldNames())
 
     def edges(self) -> DataFrame:
-        """The latest committed edge table ``src, dst, weight``."""
-        seqs = self.commits()
-        if not seqs:
-            return self.spark.createDataFrame([], schemas.EDGES)
-        return storage.read_table(self.spark, self._path("edges", f"version={seqs[-1][0]}"), schemas.EDGES)
+        """The committed edge table ``src, dst, weight``."""
+        return self._read_buckets("edges", "edge_buckets", schemas.EDGES)
 
     def degrees(self) -> DataFrame:
-        """The latest committed degree table ``node, out_degree, in_degree``."""
-        seqs = self.commits()
-        if not seqs:
-            return self.spark.createDataFrame([], DEGREES_SCHEMA)
-        return storage.read_table(self.spark, self._path("degrees", f"version={seqs[-1][0]}"), DEGREES_SCHEMA)
+        """The committed degree table ``node, out_degree, in_degree``."""
+        return self._read_buckets("degrees", "degree_buckets", DEGREES_SCHEMA)
+
+    def _bucket(self, *cols: str):
+        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+
+    def _upsert(self, table: str, column: str, schema, delta: DataFrame, keys: list[str], seq: int) -> list[int]:
+        """Add ``delta``'s counts to the buckets it touches; returns those buckets."""
+        delta = delta.withColumn("bucket", self._bucket(*keys)).cache()
+        try:
+            touched = sorted(r.bucket for r in delta.select("bucket").distinct().collect())
+            if not touched:
+                return []
+            old = self._read_buckets(table, column, schema, set(touched))
+            values = [c for c in schema.fieldNames() if c not in keys]
+            zero = F.lit(0).cast("long")
+            renamed = old.select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values])
+            merged = renamed.join(delta, keys, "full_outer").select(
+                *keys,
+                *[(F.coalesce(f"_old_{v}", zero) + F.coalesce(v, zero)).alias(v) for v in values],
+            ).withColumn("bucket", self._bucket(*keys))
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"version={seq}"))
+            return touched
+        finally:
+            delta.unpersist()
 
     def merge(self, batch_transmissions: DataFrame, batch_id: str) -> bool:
         """Merge distinct transmissions of one batch; False if already committed."""
@@ -124,27 +166,17 @@ class NetworkStore:
         same = [batch[k].eqNullSafe(known[k]) for k in keys]
         new = batch.join(known, same, "left_anti")
         added = storage.write_table(new, self._path("transmissions", f"batch={batch_id}"), ["month"])
-        delta = N.weighted_network(added).withColumnRenamed("weight", "_add")
-        merged = self.edges().join(delta, ["src", "dst"], "full_outer").select(
-            "src", "dst",
-            (F.coalesce("weight", F.lit(0).cast("long")) + F.coalesce("_add", F.lit(0).cast("long"))).alias("weight"),
-        )
-        storage.write_table(merged, self._path("edges", f"version={seq}"))
+        delta = N.weighted_network(added)
+        edge_buckets = self._upsert("edges", "edge_buckets", schemas.EDGES, delta, ["src", "dst"], seq)
+        degree_buckets = []
         if self.keep_degrees:
-            step = D.node_degrees(delta.withColumnRenamed("_add", "weight"))
-            old = self.degrees().withColumnRenamed("out_degree", "_o").withColumnRenamed("in_degree", "_i")
-            zero = F.lit(0).cast("long")
-            degrees = old.join(step, "node", "full_outer").select(
-                "node",
-                (F.coalesce("_o", zero) + F.coalesce("out_degree", zero)).alias("out_degree"),
-                (F.coalesce("_i", zero) + F.coalesce("in_degree", zero)).alias("in_degree"),
-            )
-            storage.write_table(degrees, self._path("degrees", f"version={seq}"))
-        self._commit(seq, batch_id)
+            step = D.node_degrees(delta)
+            degree_buckets = self._upsert("degrees", "degree_buckets", DEGREES_SCHEMA, step, ["node"], seq)
+        self._commit(seq, batch_id, edge_buckets, degree_buckets)
         return True
 
-    def _commit(self, seq: int, batch_id: str) -> None:
-        marker = self.spark.createDataFrame([(seq, batch_id)], COMMITS_SCHEMA)
+    def _commit(self, seq: int, batch_id: str, edge_buckets: list[int], degree_buckets: list[int]) -> None:
+        marker = self.spark.createDataFrame([(seq, batch_id, edge_buckets, degree_buckets)], COMMITS_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self._path("commits"))
 
     def compact(self) -> None:
@@ -152,7 +184,8 @@ class NetworkStore:
 
         Readers then list one folder per batch merged since, instead of one
         per batch ever merged. The base is written in full before its commit,
-        so a compaction that fails leaves the store as it was.
+        so a compaction that fails leaves the store as it was. Edge and degree
+        buckets are untouched: they are always current.
         """
         commits = self.commits()
         if not commits:
@@ -160,10 +193,7 @@ class NetworkStore:
         seq = commits[-1][0] + 1
         base = f"{BASE_PREFIX}{seq}"
         storage.write_table(self._committed_transmissions(), self._path("transmissions", f"batch={base}"), ["month"])
-        storage.write_table(self.edges(), self._path("edges", f"version={seq}"))
-        if self.keep_degrees:
-            storage.write_table(self.degrees(), self._path("degrees", f"version={seq}"))
-        self._commit(seq, base)
+        self._commit(seq, base, [], [])
 
 
 def _split(spark: SparkSession, tables_dir: str, cutoff) -> tuple[DataFrame, DataFrame]:

@@ -46,6 +46,23 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, sf01, full, out_dir)
     assert _set(store.edges()) == _set(edges)
 
 
+def test_small_batch_rewrites_one_bucket(spark, out_dir):
+    from helpers import utc
+
+    store = I.NetworkStore(spark, out_dir, keep_degrees=True)
+    rows = [(f"u{i}@example.com", f"v{i}@example.com", utc(2001, 1, 1 + i % 20)) for i in range(200)]
+    store.merge(spark.createDataFrame(rows, "src string, dst string, sent_at timestamp"), "first")
+    one = spark.createDataFrame([("u1@example.com", "w@example.com", utc(2001, 2, 1))],
+                                "src string, dst string, sent_at timestamp")
+    store.merge(one, "second")
+    last = store._commit_rows()[-1]
+    assert len(last.edge_buckets) == 1 and len(last.degree_buckets) == 2
+    edges = {(r.src, r.dst): r.weight for r in store.edges().collect()}
+    assert len(edges) == 201 and edges[("u1@example.com", "w@example.com")] == 1
+    degrees = {r.node: (r.out_degree, r.in_degree) for r in store.degrees().collect()}
+    assert degrees["u1@example.com"] == (2, 0) and degrees["w@example.com"] == (0, 1)
+
+
 def test_report_laws(spark, sf01, full):
     tx, edges = full
     n_tx = tx.count()
