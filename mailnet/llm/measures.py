@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mailnet.llm.words import Words, mix, slices, span_hashes, split_words, window_hashes
+from mailnet.llm.words import Words, repeated, seen_before, slices, span_hashes, split_words, window_hashes
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -60,11 +60,11 @@ def _counts(words: Words) -> tuple[dict[str, np.ndarray], np.ndarray, list[pa.Ar
         "n_marks": per_text(_MARKS[data]),
     }
     hashes, owner = words.hashes(), words.text_of_word()
-    again = _seen_before(hashes, owner)
+    again = seen_before(hashes, owner)
     counts["n_distinct_words"] = words.counts - np.bincount(owner[again], minlength=n)
 
     starts, runs = window_hashes(words, hashes, 5)
-    many = _repeated(runs, owner[starts])
+    many = repeated(runs, owner[starts])
     cover = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(cover, starts[many], 1)
     np.add.at(cover, starts[many] + 5, -1)
@@ -82,7 +82,7 @@ def _counts(words: Words) -> tuple[dict[str, np.ndarray], np.ndarray, list[pa.Ar
     first, last = np.searchsorted(words.starts, begin), np.searchsorted(words.starts, end)
     filled = last > first
     exact = Words(data, offsets, begin, end, words.first).hashes()
-    dup = _seen_before(exact[filled], line_owner[filled])
+    dup = seen_before(exact[filled], line_owner[filled])
     counts["n_dup_lines"] = np.bincount(line_owner[filled][dup], minlength=n)
     counts["n_lines"] = n_lines
     normal = Words(_NORMAL[data], offsets, words.starts, words.ends, words.first).hashes()
@@ -90,26 +90,3 @@ def _counts(words: Words) -> tuple[dict[str, np.ndarray], np.ndarray, list[pa.Ar
     bounds = pa.array(np.concatenate(([0], np.cumsum(n_lines))).astype(np.int32))
     lines = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (same.view(np.int64), (last - first).astype(np.int32))]
     return counts, sketch, lines
-
-
-def _order(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = mix(values + mix(owner.astype(np.uint64) + np.uint64(1)))
-    order = np.argsort(keys, kind="stable")
-    return order, keys[order][1:] == keys[order][:-1]
-
-
-def _seen_before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether an earlier item of the same text has the same value."""
-    order, same = _order(values, owner)
-    out = np.zeros(len(values), bool)
-    out[order[1:][same]] = True
-    return out
-
-
-def _repeated(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether another item of the same text has the same value."""
-    order, same = _order(values, owner)
-    out = np.zeros(len(values), bool)
-    out[order[1:][same]] = True
-    out[order[:-1][same]] = True
-    return out

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailnet import storage
-from mailnet.llm import classifier, measures, quality, secrets, urls
+from mailnet.llm import classifier, language_model, measures, pieces, quality, secrets, similarity, urls
 
 URL_RULES = (
     urls.UrlRule("com/", "allow"),
@@ -61,3 +63,24 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = classifier.fit_rules(described.join(labels, "doc_id"), list(classifier.STATISTICS))
     scored = described.select("doc_id", (_fold() == 0).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of the documents: five-word shingles, similarity 0.75 or more."""
+    return similarity.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from four of five folds."""
+    docs = _table(spark, sf_dir, "documents")
+    model = language_model.train(docs.where(_fold() != 1))
+    return language_model.score(docs, model).select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document, and whether they restore its text."""
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_documents(_table(spark, sf_dir, "documents"), vocabulary)

@@ -93,6 +93,35 @@ def window_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarr
     return starts, span_hashes(hashes, starts, starts + size)
 
 
+def _order(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = mix(values + mix(owner.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(keys, kind="stable")
+    return order, keys[order][1:] == keys[order][:-1]
+
+
+def seen_before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether an earlier item of the same text has the same value."""
+    order, same = _order(values, owner)
+    out = np.zeros(len(values), bool)
+    out[order[1:][same]] = True
+    return out
+
+
+def repeated(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether another item of the same text has the same value."""
+    order, same = _order(values, owner)
+    out = np.zeros(len(values), bool)
+    out[order[1:][same]] = True
+    out[order[:-1][same]] = True
+    return out
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of every ``start .. start + length``, one range after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
