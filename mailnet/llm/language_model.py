@@ -28,8 +28,6 @@ from mailnet.llm.words import mix, slices, split_words
 START, END = np.uint64(2), np.uint64(1)
 #: Tokens whose pairs a task combines before the shuffle.
 COMBINED_TOKENS = 2_000_000
-#: Shares of the pair model in its mix with single-token frequencies.
-SHARES = (0.0, 0.1, 0.5, 0.9)
 _TOKEN_COUNTS = ("total", "once", "twice", "more", "before")
 
 
@@ -105,11 +103,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id, text``) under ``model``.
 
     ``n_tokens`` counts the words and one end, ``n_known`` those that training
-    saw. ``base_score`` is the add-one-half unigram estimate. ``score`` mixes it,
-    token by token, with the Kneser-Ney model; the share of each is not fixed
-    but averaged over ``SHARES`` for the text as a whole, so a text that repeats
-    no known pairs scores about as its words do. A null text is one end. Other
-    columns are ignored.
+    saw. ``base_score`` is the add-one-half unigram estimate and ``score`` that
+    of the Kneser-Ney model. A null text is one end. Other columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: _score(b, model), "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -273,9 +268,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             left, right, first = _tokens(part.column("text"))
             counts, chance = probabilities(left, right, model)
             base = (counts + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1))
-            total = lambda x: np.add.reduceat(x, first) if len(first) else x
-            mixed = np.logaddexp.reduce([total(np.log(base + share * (chance - base))) for share in SHARES], axis=0) - np.log(len(SHARES))
-            sums = [total((counts > 0).astype(np.int64)), total(np.log10(base)), mixed / np.log(10)]
+            sums = [np.add.reduceat(x, first) if len(first) else x for x in ((counts > 0).astype(np.int64), np.log10(base), np.log10(chance))]
             sizes = np.diff(np.append(first, len(right)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes.astype(np.int64)), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"]

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailnet import storage
-from mailnet.llm import classifier, language_model, measures, pieces, quality, secrets, similarity, urls
+from mailnet.llm import (
+    classifier, decontamination, language_model, line_dedup, measures, passages, pieces, quality, secrets, similarity, urls,
+)
 
 URL_RULES = (
     urls.UrlRule("com/", "allow"),
@@ -84,3 +86,19 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary pieces of every document, and whether they restore its text."""
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_documents(_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that start earlier."""
+    kept = passages.repeated_words(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_line_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document in blocks that an earlier document has too."""
+    return line_dedup.common_blocks(_table(spark, sf_dir, "documents"))
