@@ -90,9 +90,16 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
-            anchor, start, n, _ = _runs(words, size)
+            anchor, start, n, hashes = _runs(words, size)
+            # A run in which six words recur may hold the same window twice.
+            recurs = np.zeros(len(hashes) + size, bool)
+            _, grams = window_hashes(Words(words.data, words.offsets, words.starts, words.ends, np.array([0, len(hashes)])), hashes, ANCHOR_WORDS)
+            for back in range(1, size - ANCHOR_WORDS + 1):
+                recurs[back : len(grams)] |= grams[back:] == grams[:-back]
+            before = np.concatenate(([0], np.cumsum(recurs)))
+            times = 1 + (before[start + n + size - ANCHOR_WORDS] > before[start])
             ids = part.column("doc_id").to_numpy()[words.text_of_word()[start]]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(ids), pa.array(n.astype(np.int32))], ["anchor", "doc_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(ids), pa.array(times.astype(np.int32))], ["anchor", "doc_id", "n"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
