@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from mailnet.llm.words import ranges
+from mailnet.llm.words import ranges, sorted_order
 
 
 class FMIndex:
@@ -22,11 +22,11 @@ class FMIndex:
         self.text[ranges(self.starts, lengths)] = codes + 1
 
         rank, width = self.text, 1
-        self.suffixes = np.argsort(rank, kind="stable")
+        self.suffixes = sorted_order(rank)
         while width < depth:  # sort by twice as many symbols each time
             key = rank * (int(rank.max()) + 2)
             key[: len(key) - width] += rank[width:] + 1
-            self.suffixes = np.argsort(key, kind="stable")
+            self.suffixes = sorted_order(key)
             ordered = key[self.suffixes]
             rank = np.empty_like(key)
             rank[self.suffixes] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailnet import storage
-from mailnet.llm.words import mix, slices, split_words
+from mailnet.llm.words import mix, slices, sorted_order, split_words
 
 #: Hashes that stand for the start and the end of a text.
 START, END = np.uint64(2), np.uint64(1)
@@ -130,7 +130,7 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
 def _combine(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sum the counts of equal pairs; the result is sorted by key."""
     keys = pair_keys(left, right)
-    order = np.argsort(keys)
+    order = sorted_order(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     chosen = order[first]
@@ -167,7 +167,7 @@ def _merge_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         file = _store(folder, keys, counts.astype(np.float32))
         kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts)]
 
-        order = np.argsort(left, kind="stable")
+        order = sorted_order(left)
         first = np.flatnonzero(np.diff(left[order], prepend=left[order][:1] - np.uint64(1)))
         sums = [np.add.reduceat(x[order], first, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
         after, n_before = np.unique(right, return_counts=True)
@@ -193,7 +193,7 @@ def _store_tokens(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
     for part, held in tables.items():
         table = pa.Table.from_batches(held)
         tokens = table.column("token").to_numpy().view(np.uint64)
-        order = np.argsort(tokens)
+        order = sorted_order(tokens)
         counts = np.stack([table.column(c).to_numpy() for c in _TOKEN_COUNTS], 1)[order]
         before, real = counts[:, 4], tokens[order] != START
         kinds = [int((before == k).sum()) for k in (1, 2, 3, 4)]
@@ -235,7 +235,7 @@ def _open(file: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
 
 def _find(files: tuple[tuple[int, str], ...], keys: np.ndarray, kind: type, width: int) -> np.ndarray:
     """The values stored for each key, or zeros."""
-    order = np.argsort(keys)
+    order = sorted_order(keys)
     sought, found = keys[order], np.zeros((len(keys), width), np.float64)
     edges = [*np.searchsorted(sought, np.array([start for start, _ in files], np.uint64)), len(keys)]
     for (_, file), a, b in zip(files, edges, edges[1:]):

@@ -95,7 +95,7 @@ def window_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarr
 
 def _order(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = mix(values + mix(owner.astype(np.uint64) + np.uint64(1)))
-    order = np.argsort(keys, kind="stable")
+    order = sorted_order(keys)
     return order, keys[order][1:] == keys[order][:-1]
 
 
@@ -116,6 +116,24 @@ def repeated(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
+def sorted_order(values: np.ndarray) -> np.ndarray:
+    """Order that sorts non-negative integers, equal ones by place.
+
+    Sorting integers that hold a value's highest bits and its place is much
+    faster than an indirect sort, which is left for values that differ in
+    their lowest bits only.
+    """
+    if not len(values):
+        return np.zeros(0, np.int64)
+    values, bits = values.astype(np.uint64, copy=False), len(values).bit_length()
+    lost = max(0, int(values.max()).bit_length() + bits - 64)
+    packed = np.sort(((values >> np.uint64(lost)) << np.uint64(bits)) | np.arange(len(values), dtype=np.uint64))
+    order = (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+    if lost and (values[order[1:]] < values[order[:-1]]).any():
+        return np.argsort(values, kind="stable")
+    return order
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of every ``start .. start + length``, one range after another."""
     ends = np.cumsum(lengths)
