@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailnet import storage
-from mailnet.llm.measures import measure_texts
+from mailnet.llm.measures import list_lines
 
 
 def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
@@ -26,14 +26,14 @@ def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
     ``removed_lines`` numbers, from 0, the lines of blocks that an earlier
     document (smaller id) has as well. A block is a run of lines, equal but for
     letter case, digits and spacing, that has at least ``least_words`` words;
-    lines without words may lie within it. Partners of a document are the first
+    lines without words may lie between them and stay. Partners of a document are the first
     holders of its lines that share ``least_words`` words with it. Lines
     repeated within one document stay. Null or empty texts have no blocks, rows
     with a null id are left out, and of rows that repeat an id the one whose
     lines sort first counts. Other columns are ignored.
     """
     spark = docs.sparkSession
-    measured = measure_texts(docs.where("doc_id is not null").select("doc_id", F.lit("").alias("source"), "text"))
+    measured = list_lines(docs.where("doc_id is not null"))
     lines = measured.groupBy("doc_id").agg(F.min(F.struct("line_hashes", "line_words")).alias("l")).select("doc_id", "l.*")
     lines = storage.write_table(lines, storage.fresh_dir(spark, "document-lines"))
     held = lines.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("line_hashes", "line_words"))).alias("x"))

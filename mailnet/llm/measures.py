@@ -74,19 +74,39 @@ def _counts(words: Words) -> tuple[dict[str, np.ndarray], np.ndarray, list[pa.Ar
         groups = np.flatnonzero(np.diff(owner[starts], prepend=-1))
         sketch[owner[starts][groups]] = np.minimum.reduceat(runs, groups)
 
-    ends_of_lines = np.flatnonzero(data == 10)
-    begin = np.sort(np.concatenate((offsets[:-1], ends_of_lines + 1)), kind="stable")
-    end = np.sort(np.concatenate((offsets[1:], ends_of_lines)), kind="stable")
-    n_lines = np.diff(np.searchsorted(ends_of_lines, offsets)) + 1
-    line_owner = np.repeat(np.arange(n), n_lines)
-    first, last = np.searchsorted(words.starts, begin), np.searchsorted(words.starts, end)
+    owner, first, last, begin, end = _line_bounds(words)
     filled = last > first
     exact = Words(data, offsets, begin, end, words.first).hashes()
-    dup = seen_before(exact[filled], line_owner[filled])
-    counts["n_dup_lines"] = np.bincount(line_owner[filled][dup], minlength=n)
-    counts["n_lines"] = n_lines
-    normal = Words(_NORMAL[data], offsets, words.starts, words.ends, words.first).hashes()
-    same = np.where(filled, span_hashes(normal, first, last), np.uint64(0))
-    bounds = pa.array(np.concatenate(([0], np.cumsum(n_lines))).astype(np.int32))
-    lines = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (same.view(np.int64), (last - first).astype(np.int32))]
-    return counts, sketch, lines
+    dup = seen_before(exact[filled], owner[filled])
+    counts["n_dup_lines"] = np.bincount(owner[filled][dup], minlength=n)
+    counts["n_lines"] = np.bincount(owner, minlength=n)
+    return counts, sketch, _line_lists(words, owner, first, last)
+
+
+def list_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_hashes, line_words`` as in :func:`measure_texts`, without the counts."""
+    return docs.select("doc_id", "text").mapInArrow(_listed, "doc_id bigint, line_hashes array<bigint>, line_words array<int>")
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            words = split_words(part.column("text"))
+            lines = _line_lists(words, *_line_bounds(words)[:3])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lines], ["doc_id", "line_hashes", "line_words"])
+
+
+def _line_bounds(words: Words) -> tuple[np.ndarray, ...]:
+    """Text, first and last word, and first and last byte of every line."""
+    feeds = np.flatnonzero(words.data == 10)
+    begin = np.sort(np.concatenate((words.offsets[:-1], feeds + 1)))
+    end = np.sort(np.concatenate((words.offsets[1:], feeds)))
+    owner = np.repeat(np.arange(len(words.first) - 1), np.diff(np.searchsorted(feeds, words.offsets)) + 1)
+    return owner, np.searchsorted(words.starts, begin), np.searchsorted(words.starts, end), begin, end
+
+
+def _line_lists(words: Words, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
+    normal = Words(_NORMAL[words.data], words.offsets, words.starts, words.ends, words.first).hashes()
+    same = np.where(last > first, span_hashes(normal, first, last), np.uint64(0))
+    bounds = pa.array(np.searchsorted(owner, np.arange(len(words.first))).astype(np.int32))
+    return [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (same.view(np.int64), (last - first).astype(np.int32))]
