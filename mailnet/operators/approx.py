@@ -7,28 +7,33 @@ place. Accuracy parameters are chosen to meet stated error bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailnet.operators import degrees as D
 
-# Relative standard deviation of the HyperLogLog++ sketches. Estimates then
-# stay well within 5% (per node) and 2% (per month) of the exact counts.
-NODE_RSD = 0.01
-MONTH_RSD = 0.005
+# Base-2 logarithm of a HyperLogLog sketch's registers. A sketch grows with the
+# values it has seen, and small counts are all but exact. Estimates stay well
+# within 5% (per node) and 2% (per month) of the exact counts.
+NODE_REGISTERS = 14
+MONTH_REGISTERS = 16
 # Rank accuracy of quantile sketches: rank error at most 1/QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_correspondents(edges: DataFrame, rsd: float = NODE_RSD) -> DataFrame:
+def _estimate(column: str, registers: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(registers))), F.lit(0))
+
+
+def approx_distinct_correspondents(edges: DataFrame, registers: int = NODE_REGISTERS) -> DataFrame:
     """``node, n_out_est, n_in_est``: estimated distinct addresses written to and heard from."""
     ends = edges.select(F.inline(F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("to_other"), F.lit(None).cast("string").alias("from_other")),
         F.struct(F.col("dst").alias("node"), F.lit(None).cast("string").alias("to_other"), F.col("src").alias("from_other")),
     )))
     return ends.groupBy("node").agg(
-        F.approx_count_distinct("to_other", rsd).cast("double").alias("n_out_est"),
-        F.approx_count_distinct("from_other", rsd).cast("double").alias("n_in_est"),
+        _estimate("to_other", registers).cast("double").alias("n_out_est"),
+        _estimate("from_other", registers).cast("double").alias("n_in_est"),
     )
 
 
@@ -70,11 +75,11 @@ def heavy_senders(transmissions: DataFrame, share: float = 0.01, slack: float =
     )
 
 
-def approx_monthly_node_count(month_edges: DataFrame, rsd: float = MONTH_RSD) -> DataFrame:
+def approx_monthly_node_count(month_edges: DataFrame, registers: int = MONTH_REGISTERS) -> DataFrame:
     """``month, n_nodes_est``: estimated distinct addresses per month."""
     ends = month_edges.select("month", F.explode(F.array("src", "dst")).alias("node"))
     return ends.groupBy("month").agg(
-        F.approx_count_distinct("node", rsd).cast("double").alias("n_nodes_est")
+        _estimate("node", registers).cast("double").alias("n_nodes_est")
     ).orderBy("month")
 
 

@@ -5,22 +5,21 @@ is cut from its lineage with a reliable checkpoint into the shared checkpoint
 folder, so a lost executor costs at most one round and plans never grow with
 the number of rounds. Joins are keyed by node; a node that holds a large
 share of the edges makes one join key heavy, which adaptive execution's skew
-handling splits. Per-node state (ranks, labels) is broadcast only when the
-number of nodes has been counted and is below a fixed limit.
+handling splits. Spark decides from its size whether per-node state is
+broadcast.
 
 Nodes are addresses and compare by code point, as Spark compares strings.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailnet import storage
 
-# Per-node tables with at most this many rows are broadcast to every task.
-BROADCAST_NODES_LIMIT = 1_000_000
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
@@ -49,10 +48,6 @@ class _Rounds:
         return stored
 
 
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_NODES_LIMIT else df
-
-
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every distinct end of an edge, as ``node``."""
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -189,8 +184,8 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
             arcs.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
             .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi")
         )
-    result = found[0]
-    for part in found[1:]:
+    result = edges.sparkSession.createDataFrame([], "node string, component string")
+    for part in found:
         result = result.unionByName(part)
     return result
 
@@ -205,7 +200,7 @@ def _l1_change(a: DataFrame, b: DataFrame, column: str) -> float:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     check_every: int = 10,
 ) -> DataFrame:
     """``node, rank``: stationary weighted PageRank, summing to 1.
@@ -233,9 +228,9 @@ def weighted_pagerank(
     rounds = _Rounds(spark, "pagerank")
     x = rounds.keep(nodes.select("node", F.lit(base).alias("x")))
     previous = x
-    nodes_b = _maybe_broadcast(nodes, n)
-    for i in range(1, max_iter + 1):
-        xs = _maybe_broadcast(x.withColumnRenamed("node", "src"), n)
+    nodes_b = nodes
+    for i in count(1):
+        xs = x.withColumnRenamed("node", "src")
         contrib = moves.join(xs, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("x")).alias("c")
         )
@@ -244,7 +239,7 @@ def weighted_pagerank(
         )
         # Two rounds share one write: the odd round is only broadcast into
         # the even one, which computes it once, so the plan never grows.
-        if i % 2 == 0 or i == max_iter:
+        if i % 2 == 0:
             nxt = rounds.keep(nxt)
             if i % check_every == 0 and _l1_change(previous, nxt, "x") < tol:
                 x = nxt
@@ -255,44 +250,52 @@ def weighted_pagerank(
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def hits_scores(edges: DataFrame, tol: float = 1e-11, max_iter: int = 500, check_every: int = 10) -> DataFrame:
-    """``node, hub, authority``: weighted HITS scores, each summing to 1.
+def hits_scores(edges: DataFrame, tol: float = 1e-11, check_every: int = 10) -> DataFrame:
+    """``node, hub, authority``: the limits of weighted HITS scores, each summing to 1.
 
-    Starts from hub 1 everywhere; authority is the weighted sum of the hubs
-    pointing in and hub the weighted sum of the authorities pointed to,
-    each scaled to sum 1, until the hubs move less than ``tol`` in L1 norm
-    between rounds; the authorities then follow from the final hubs.
+    From hub 1 everywhere, authority is the weighted sum of the hubs pointing
+    in and hub the weighted sum of the authorities pointed to. Parts of the
+    network that share no authority do not influence each other, so each is
+    scaled by itself until its hubs move less than ``tol``. In the limit only
+    the fastest growing parts keep a score; two nearly equal parts are thus
+    told apart without waiting for one to fade.
     """
     spark = edges.sparkSession
     nodes = checkpoint(nodes_of(edges))
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, hub double, authority double")
-    arcs = checkpoint(edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
+    arcs = edges.select("src", "dst", F.col("weight").cast("double").alias("w")).where("w > 0")
+    sides = arcs.select(F.concat(F.lit("h "), "src").alias("src"), F.concat(F.lit("a "), "dst").alias("dst"))
+    parts = weakly_connected_components(sides).where(F.col("node").startswith("h "))
+    parts = parts.select(F.substring("node", 3, 1 << 30).alias("src"), F.col("component").alias("part"))
+    arcs = checkpoint(arcs.join(parts, "src"))
+    if arcs.isEmpty():
+        return nodes.select("node", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"))
     hubs = _Rounds(spark, "hits-hub")
-    hub = hubs.keep(nodes.select("node", F.lit(1.0).alias("hub")))
 
-    def authorities(hub_scores: DataFrame) -> DataFrame:
-        h = _maybe_broadcast(hub_scores.withColumnRenamed("node", "src"), n)
-        return arcs.join(h, "src").groupBy(F.col("dst").alias("node")).agg(
+    def authorities(hub: DataFrame) -> DataFrame:
+        return arcs.join(hub.select(F.col("node").alias("src"), "hub"), "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("hub")).alias("authority"))
 
-    def scaled(df: DataFrame, column: str) -> DataFrame:
-        return df.select("node", (F.col(column) / df.agg(F.sum(column)).scalar()).alias(column))
+    def scaled(raw: DataFrame) -> DataFrame:
+        growth = raw.groupBy("part").agg(F.sum("hub").alias("growth"))
+        return raw.join(growth, "part").select("node", "part", (F.col("hub") / F.col("growth")).alias("hub"), "growth")
 
-    # Authority is a function of the hubs before it, so only the hubs are
-    # stored each round; scaling the authorities would not change the hubs.
-    for i in range(1, max_iter + 1):
-        a_b = _maybe_broadcast(authorities(hub).withColumnRenamed("node", "dst"), n)
-        h_raw = arcs.join(a_b, "dst").groupBy(F.col("src").alias("node")).agg(
+    hub = hubs.keep(scaled(arcs.select(F.col("src").alias("node"), "part", F.lit(1.0).alias("hub")).distinct()))
+    for i in count(1):
+        raw = arcs.join(authorities(hub), "dst").groupBy(F.col("src").alias("node"), "part").agg(
             F.sum(F.col("w") * F.col("authority")).alias("hub"))
-        previous, hub = hub, hubs.keep(scaled(h_raw, "hub"))
+        previous, hub = hub, hubs.keep(scaled(raw))
         if i % check_every == 0 and _l1_change(previous, hub, "hub") < tol:
             break
-    auth = scaled(authorities(hub), "authority")
-    return nodes.join(hub, "node", "left").join(auth, "node", "left").select(
-        "node", F.coalesce("hub", F.lit(0.0)).alias("hub"),
-        F.coalesce("authority", F.lit(0.0)).alias("authority"),
+    # What a part keeps of the start is the start's projection on its limit.
+    kept = hub.groupBy("part").agg(F.max("growth").alias("growth"), (1 / F.sum(F.col("hub") * F.col("hub"))).alias("share"))
+    fastest = kept.agg(F.max("growth")).first()[0]
+    kept = kept.where(F.col("growth") >= fastest * (1 - 1e-9)).select("part", "share")
+    hub = checkpoint(hub.join(kept, "part").select("node", (F.col("hub") * F.col("share")).alias("hub")))
+    authority = checkpoint(authorities(hub).withColumnRenamed("dst", "node"))
+    total = lambda df, column: df.agg(F.sum(column)).first()[0]
+    return nodes.join(hub, "node", "left").join(authority, "node", "left").select(
+        "node", (F.coalesce("hub", F.lit(0.0)) / total(hub, "hub")).alias("hub"),
+        (F.coalesce("authority", F.lit(0.0)) / total(authority, "authority")).alias("authority"),
     )
 
 
@@ -355,8 +358,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     Edges are oriented from the lower to the higher (degree, address) end,
     which bounds every node's out-neighbours by the square root of twice the
-    number of edges. Each triangle is then found once, as a path
-    ``a -> b -> c`` closed by ``a -> c``.
+    number of edges. Each triangle is then found once, as two out-edges
+    ``a -> b`` and ``a -> c`` closed by ``b -> c``.
     """
     pairs = undirected_pairs(edges)
     ends = pairs.select(F.explode(F.array("hi", "lo")).alias("node"))
@@ -368,11 +371,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("a"),
         F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("b"),
     ))
-    first = oriented.select(F.col("a"), F.col("b"))
-    second = oriented.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    paths = first.join(second, "b")
-    closing = oriented.select(F.col("a"), F.col("b").alias("c"))
-    triangles = paths.join(closing, ["a", "c"], "left_semi")
+    pairs_of_a = oriented.join(oriented.select("a", F.col("b").alias("c")), "a").where(F.col("b") != F.col("c"))
+    closing = oriented.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    triangles = pairs_of_a.join(closing, ["b", "c"], "left_semi")
     per_node = triangles.select(F.explode(F.array("a", "b", "c")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("triangles"))
     return nodes_of(edges).join(per_node, "node", "left").select(
@@ -381,29 +382,32 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- communities
 
-def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``node, community``: communities by weighted label propagation.
 
     Mail both ways counts towards one undirected weight. Every node starts
-    with its own label and repeatedly takes the label with the largest total
-    weight among its neighbours, the smallest label on ties, until no label
-    changes or ``max_rounds`` is reached.
+    with its own label. A node wants the label with the largest total weight
+    among its neighbours (the smallest on ties) if that is more than its own
+    label has, and takes it unless a neighbour that also wants to move comes
+    first in this round's random order. The weight inside communities then
+    grows with every move, so the rounds end by themselves.
     """
     sym = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     adj = checkpoint(sym.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("w")))
     labels = checkpoint(nodes_of(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    rounds = _Rounds(edges.sparkSession, "communities")
+    for i in count(1):
         offers = adj.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
-            F.col("src").alias("node"), "label").agg(F.sum("w").alias("score"))
-        best = offers.groupBy("node").agg(
-            F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("best"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.coalesce("best", "label").alias("label"),
-            F.coalesce(F.col("best") != F.col("label"), F.lit(False)).alias("_changed"))
-        nxt = checkpoint(nxt)
-        changed = nxt.where("_changed").limit(1).count() > 0
-        labels = nxt.drop("_changed")
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+            F.col("src").alias("node"), F.col("label").alias("offer")).agg(F.sum("w").alias("score"))
+        best = offers.join(labels, "node").groupBy("node").agg(
+            F.min_by("offer", F.struct((-F.col("score")).alias("s"), "offer")).alias("best"), F.max("score").alias("most"),
+            F.coalesce(F.max(F.when(F.col("offer") == F.col("label"), F.col("score"))), F.lit(0)).alias("own"))
+        movers = rounds.keep(best.where("most > own").select("node", "best", F.xxhash64("node", F.lit(i)).alias("turn")))
+        if movers.isEmpty():
+            return labels.select("node", F.col("label").alias("community"))
+        first = movers.select(F.col("node").alias("dst"), F.col("turn").alias("other"))
+        waiting = adj.join(movers.select(F.col("node").alias("src"), "turn"), "src").join(first, "dst").where(
+            F.struct("other", "dst") > F.struct("turn", "src")).select(F.col("src").alias("node")).distinct()
+        moved = movers.join(waiting, "node", "left_anti").select("node", "best")
+        labels = rounds.keep(labels.join(moved, "node", "left").select("node", F.coalesce("best", "label").alias("label")))

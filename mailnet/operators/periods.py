@@ -1,11 +1,9 @@
 """Networks per reporting period and per calendar month.
 
-Assigning transmissions to named periods is a range join: a transmission
-belongs to every period whose inclusive bounds hold its instant, and a null
-bound is open. A period table is small by nature (a few dozen named
-periods), so it is broadcast, but only after its size is checked. Beyond the
-limit the join runs as an equi-join on calendar month: each period is
-expanded to the months it overlaps, and the exact bound check follows.
+A transmission belongs to every period whose inclusive bounds hold its
+instant; a null bound is open. Each period is listed once per calendar month
+it overlaps, joined on the month, and then compared by its exact bounds. No
+transmission is compared with a period of other months.
 """
 
 from __future__ import annotations
@@ -16,33 +14,20 @@ from pyspark.sql import functions as F
 from mailnet.functions import columns as C
 from mailnet.operators import degrees as D
 
-# Largest number of periods that is broadcast to every task.
-BROADCAST_PERIODS_LIMIT = 10_000
-
-
 def _in_period(ts, start, end):
     return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
 
 
-def assign_periods(transmissions: DataFrame, periods: DataFrame) -> DataFrame:
-    """``range_id, label`` plus the transmission columns, per period that holds it."""
-    periods = periods.select("range_id", "label", "start_at", "end_at")
-    n_periods = periods.count()
-    if n_periods <= BROADCAST_PERIODS_LIMIT:
-        joined = transmissions.join(
-            F.broadcast(periods),
-            _in_period(transmissions["sent_at"], periods["start_at"], periods["end_at"]),
-            "inner",
-        )
-        return joined.drop("start_at", "end_at")
-    return _assign_by_month(transmissions, periods)
-
-
 def _month_start(ts):
     return F.make_date(F.year(C.utc_date(ts)), F.month(C.utc_date(ts)), F.lit(1))
 
 
-def _assign_by_month(transmissions: DataFrame, periods: DataFrame) -> DataFrame:
+def assign_periods(transmissions: DataFrame, periods: DataFrame) -> DataFrame:
+    """``range_id, label`` plus the transmission columns, per period that holds it.
+
+    ``transmissions`` is read twice, first for the span that open bounds
+    take, so it should be a stored table.
+    """
     span = transmissions.agg(F.min("sent_at").alias("lo"), F.max("sent_at").alias("hi"))
     lo, hi = span.select(_month_start("lo")).scalar(), span.select(_month_start("hi")).scalar()
     first = F.greatest(F.coalesce(_month_start("start_at"), lo), lo)

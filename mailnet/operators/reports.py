@@ -34,11 +34,11 @@ def heaviest_edges(edges: DataFrame, k: int = 10) -> DataFrame:
 
 def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     """``a, b, w_ab, w_ba`` for address pairs that wrote to each other, ``a < b``."""
-    ab = edges.where(F.col("src") < F.col("dst")).select(
-        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("w_ab"))
-    ba = edges.where(F.col("src") > F.col("dst")).select(
-        F.col("dst").alias("a"), F.col("src").alias("b"), F.col("weight").alias("w_ba"))
-    return ab.join(ba, ["a", "b"], "inner")
+    forward = F.col("src") < F.col("dst")
+    both = edges.where(F.col("src") != F.col("dst")).groupBy(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    ).agg(F.sum(F.when(forward, F.col("weight"))).alias("w_ab"), F.sum(F.when(~forward, F.col("weight"))).alias("w_ba"))
+    return both.where("w_ab is not null and w_ba is not null")
 
 
 def distinct_correspondents(edges: DataFrame) -> DataFrame:

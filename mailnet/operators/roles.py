@@ -1,4 +1,4 @@
-"""Behavioural roles of addresses and reply prediction.
+"""Behavioural roles of addresses, and pairs likely to write again.
 
 Roles come from k-means clustering (Spark ML) of per-address features:
 weighted degrees, distinct correspondents, recipients per send event and the
@@ -98,23 +98,20 @@ def role_clusters(transmissions: DataFrame, edges: DataFrame, k: int = 4, seed:
     )
 
 
-def reply_candidates(period_edges: DataFrame, next_edges: DataFrame) -> DataFrame:
-    """``src, dst, score, wrote_next`` for pairs heard from but not answered.
+def silent_pairs(transmissions: DataFrame, start, end, next_end) -> DataFrame:
+    """``a, b, score, wrote_next`` for pairs with earlier mail but none within ``[start, end]``.
 
-    ``period_edges`` are ``src, dst, weight`` of one period; ``next_edges``
-    are ``src, dst, wrote_next`` of the next. The score grows with the mail
-    received from ``dst`` and with how often ``src`` answers its
-    correspondents (smoothed), so it ranks likely replies first.
+    ``a < b``, and mail counts in either direction. Each earlier mail adds
+    to the score half as much for every 90 days it lies before ``start``.
+    ``wrote_next`` tells whether the pair wrote after ``end``, up to
+    ``next_end``. Pairs that never wrote before are not listed: their number
+    grows with the square of the addresses.
     """
-    sent = period_edges.select("src", "dst")
-    received = period_edges.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("weight").alias("w_in"))
-    answered = received.join(sent, ["src", "dst"], "left_semi").groupBy("src").agg(
-        F.count(F.lit(1)).alias("_answered"))
-    heard = received.groupBy("src").agg(F.count(F.lit(1)).alias("_heard"))
-    rate = heard.join(answered, "src", "left").select(
-        "src", ((F.coalesce("_answered", F.lit(0)) + 1) / (F.col("_heard") + 2)).alias("_rate"))
-    candidates = received.join(sent, ["src", "dst"], "left_anti").join(rate, "src")
-    scored = candidates.select("src", "dst", (F.col("w_in") * F.col("_rate")).alias("score"))
-    return scored.join(next_edges, ["src", "dst"], "left").select(
-        "src", "dst", "score", F.coalesce("wrote_next", F.lit(False)).alias("wrote_next"))
+    sent, age = F.col("sent_at"), F.unix_seconds(F.lit(start)) - F.unix_seconds("sent_at")
+    counted = transmissions.where(sent <= F.lit(next_end)).groupBy(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    ).agg(
+        F.sum(F.when(sent < F.lit(start), F.pow(F.lit(0.5), age / (90 * 86_400)))).alias("score"),
+        F.max(sent.between(F.lit(start), F.lit(end))).alias("wrote"), F.max(sent > F.lit(end)).alias("wrote_next"),
+    )
+    return counted.where(~F.col("wrote") & F.col("score").isNotNull()).select("a", "b", "score", "wrote_next")

@@ -24,7 +24,8 @@ from mailnet import schemas, storage
 from mailnet.operators import degrees as D
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
-from mailnet.sources import read_mail_archive, spread_small_input
+from mailnet.functions.bounds import check_range
+from mailnet.sources import read_mail_archive
 
 DOMAIN = "example.com"
 # The review period used by the standard report: both bounds inclusive.
@@ -41,7 +42,7 @@ class MalformedMessageError(ValueError):
 
 def stage_envelopes(archive: DataFrame, path: str, extra_headers: dict[str, str] | None = None) -> DataFrame:
     """Write the envelopes of ``archive`` at ``path``, partitioned by status."""
-    env = M.message_envelopes(spread_small_input(archive, "record_key", "ingested_at"), extra_headers).withColumn(
+    env = M.message_envelopes(archive, extra_headers).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(QUARANTINED))
     )
     return storage.write_table(env, path, partition_by=["status"])
@@ -162,6 +163,7 @@ def archive_to_edges_in_range(
     on_malformed="drop",
 ):
     """The weighted network of transmissions sent within ``[start, end]``."""
+    check_range(start, end)
     net = build_archive_network(spark, tables_dir, out_dir, domain, on_malformed)
     return net.edges_in_range(start, end)
 
@@ -219,6 +221,7 @@ def network_report(
     rankings and both distributions under ``out_dir``, and returns the node
     table ``node, out_degree, in_degree``.
     """
+    check_range(start, end)
     net = build_archive_network(spark, tables_dir, out_dir, domain, on_malformed)
     net.transmissions()
     net.edges()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailnet import storage
 from mailnet.functions import columns as C
+from mailnet.functions.bounds import check_range
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
 from mailnet.plans.archive import DOMAIN, REVIEW_END, REVIEW_START
@@ -62,16 +63,12 @@ def export_transmissions(
     return storage.write_table(transmissions, storage.join_path(out, "transmissions"))
 
 
-def export_quarantine(envelopes: DataFrame) -> DataFrame:
-    """Exported rows that give no well-formed message, with the reason."""
-    return envelopes.where(F.col("reason").isNotNull()).select("message_id", "mailbox", "reason")
-
-
 def export_edges_in_range(
     spark: SparkSession, tables_dir: str, start=REVIEW_START, end=REVIEW_END,
     out_dir: str | None = None, domain: str = DOMAIN,
 ) -> DataFrame:
     """The export's weighted network within ``[start, end]``, written."""
+    check_range(start, end)
     out = storage.output_dir(spark, out_dir, "export-network")
     transmissions = export_transmissions(spark, tables_dir, out, domain)
     edges = N.weighted_network(transmissions, start, end)

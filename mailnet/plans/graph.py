@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mailnet.operators import degrees as D
 from mailnet.operators import graph as G
-from mailnet.operators import periods as P
 from mailnet.operators import roles
 from mailnet.plans.archive import DOMAIN, build_archive_network
 from mailnet.sources import read_time_ranges
@@ -76,20 +75,16 @@ def address_role_clusters(spark, tables_dir, k: int = 4, domain: str = DOMAIN):
 def future_contact_scores(
     spark, tables_dir, period: str = "q3_2001", next_period: str = "q4_2001", domain: str = DOMAIN
 ):
-    """``src, dst, score, wrote_next``: reply candidates of one period, scored.
+    """``a, b, score, wrote_next``: pairs without mail in one period, scored.
 
-    A candidate is an ordered pair ``(a, b)`` where ``b`` wrote to ``a``
-    during ``period`` but ``a`` did not write to ``b``. Its score is the
-    mail ``b`` sent to ``a`` times the share of ``a``'s correspondents that
-    ``a`` answered during the period. ``wrote_next`` tells whether ``a``
-    wrote to ``b`` during ``next_period``.
+    See :func:`mailnet.operators.roles.silent_pairs`; ``wrote_next`` looks
+    ahead to the end of ``next_period``. Both periods need their bounds.
     """
+    named = read_time_ranges(spark, tables_dir).where(F.col("label").isin(period, next_period))
+    bounds = {r["label"]: r for r in named.collect()}  # two rows
+    first = bounds[period]
     net = build_archive_network(spark, tables_dir, None, domain)
-    periods = read_time_ranges(spark, tables_dir).where(F.col("label").isin(period, next_period))
-    per = P.edges_per_period(net.transmissions(), periods)
-    first = per.where(F.col("label") == period).select("src", "dst", "weight")
-    later = per.where(F.col("label") == next_period).select("src", "dst", F.lit(True).alias("wrote_next"))
-    return roles.reply_candidates(first, later)
+    return roles.silent_pairs(net.transmissions(), first["start_at"], first["end_at"], bounds[next_period]["end_at"])
 
 
 def joint_degree_table(spark, tables_dir, domain: str = DOMAIN) -> DataFrame:

@@ -19,8 +19,7 @@ folder, committed like a batch, so readers need not list every batch ever
 merged.
 
 A merge finds the batch's transmissions that the committed ones lack (an
-anti-join; with month as a join key, dynamic partition pruning reads only the
-months the batch touches), writes them, adds their counts to the latest edge
+anti-join with the stored months that the batch touches), writes them, adds their counts to the latest edge
 table, and commits. Readers see committed batches only, so a merge that
 fails half-way leaves the store as it was and can simply be run again, and
 merging a batch that was already committed changes nothing.
@@ -161,7 +160,10 @@ class NetworkStore:
         seq = (commits[-1][0] + 1) if commits else 1
         batch = batch_transmissions.select("src", "dst", "sent_at").distinct().withColumn(
             "month", C.utc_month("sent_at"))
-        known = self._committed_transmissions()
+        batch = storage.write_table(batch, storage.fresh_dir(self.spark, "merge-batch"))
+        months = [r.month for r in batch.select("month").distinct().collect()]  # one per calendar month
+        held = F.col("month").isin([m for m in months if m is not None])
+        known = self._committed_transmissions().where(held | F.col("month").isNull() if None in months else held)
         keys = ["month", "src", "dst", "sent_at"]
         same = [batch[k].eqNullSafe(known[k]) for k in keys]
         new = batch.join(known, same, "left_anti")

@@ -22,11 +22,11 @@ from mailnet.operators import network as N
 from mailnet.operators import periods as P
 from mailnet.operators import reports as R
 from mailnet.plans.archive import DOMAIN, build_archive_network
-from mailnet.sources import read_mail_archive, read_time_ranges, spread_small_input
+from mailnet.sources import read_mail_archive, read_time_ranges
 
 
 def archive_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.message_envelopes(spread_small_input(read_mail_archive(spark, tables_dir), "record_key", "ingested_at"))
+    return M.message_envelopes(read_mail_archive(spark, tables_dir))
 
 
 def archive_transmissions(spark: SparkSession, tables_dir: str, domain: str = DOMAIN) -> DataFrame:
@@ -34,6 +34,11 @@ def archive_transmissions(spark: SparkSession, tables_dir: str, domain: str = DO
     return N.email_network(archive_envelopes(spark, tables_dir), domain)
 
 
+def stored_transmissions(spark: SparkSession, tables_dir: str, domain: str = DOMAIN) -> DataFrame:
+    """The archive's transmissions, written once for jobs that read them more than once."""
+    return storage.write_table(archive_transmissions(spark, tables_dir, domain), storage.fresh_dir(spark, "transmissions"))
+
+
 def archive_edges(spark: SparkSession, tables_dir: str, domain: str = DOMAIN) -> DataFrame:
     """Lazy weighted network of the archive."""
     return N.weighted_network(archive_transmissions(spark, tables_dir, domain))
@@ -173,7 +178,7 @@ def duplicate_copy_report(spark, tables_dir):
 
 def edges_per_range(spark, tables_dir, domain: str = DOMAIN):
     """Weighted network of every named reporting period, in one job."""
-    return P.edges_per_period(archive_transmissions(spark, tables_dir, domain), read_time_ranges(spark, tables_dir))
+    return P.edges_per_period(stored_transmissions(spark, tables_dir, domain), read_time_ranges(spark, tables_dir))
 
 
 def degrees_per_range(spark, tables_dir, domain: str = DOMAIN):
@@ -187,7 +192,7 @@ def degree_shift_between_ranges(
     """Each node's out-degree in two named periods, and the change."""
     periods = read_time_ranges(spark, tables_dir)
     chosen = periods.where(F.col("label").isin(first, second))
-    per = P.degrees_per_period(P.edges_per_period(archive_transmissions(spark, tables_dir, domain), chosen))
+    per = P.degrees_per_period(P.edges_per_period(stored_transmissions(spark, tables_dir, domain), chosen))
     labelled = per.join(chosen.select("range_id", "label"), "range_id")
     a = labelled.where(F.col("label") == first)
     b = labelled.where(F.col("label") == second)

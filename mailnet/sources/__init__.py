@@ -6,7 +6,6 @@ from mailnet.sources.tables import (
     read_header_export,
     read_mail_archive,
     read_time_ranges,
-    spread_small_input,
     table_path,
 )
 
@@ -16,7 +15,6 @@ __all__ = [
     "read_header_export",
     "read_mail_archive",
     "read_time_ranges",
-    "spread_small_input",
     "table_path",
     "write_archive",
 ]

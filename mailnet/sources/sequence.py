@@ -26,7 +26,7 @@ def read_archive(spark: SparkSession, path: str, min_partitions: int | None = No
         path, keyClass=TEXT, valueClass=BYTES, minSplits=min_partitions
     )
     rows = rdd.map(lambda kv: (None if kv[0] is None else str(kv[0]), bytes(kv[1] or b"")))
-    return spark.createDataFrame(rows, schema=schemas.ARCHIVE_RECORDS)
+    return spark.createDataFrame(rows, schema=schemas.ARCHIVE_RECORDS, verifySchema=False)
 
 
 def write_archive(records: DataFrame, path: str) -> None:

@@ -41,20 +41,3 @@ def read_delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_time_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named reporting periods with inclusive, possibly open, bounds."""
     return _read(spark, tables_dir, "time_ranges", schemas.TIME_RANGES)
-
-
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` spread over every core when its scan gives fewer splits than cores.
-
-    A Parquet file splits at row-group boundaries, so a small archive can
-    arrive in fewer partitions than there are cores while parsing it is the
-    most expensive step of a job. Only then are the rows spread, by a hash
-    of the given key columns (deterministic, so a retried task sees the same
-    rows, and without sorting whole payloads); a large archive already has
-    many more splits than cores and is left as it is, so its payloads are
-    never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df

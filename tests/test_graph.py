@@ -165,3 +165,29 @@ def test_label_propagation_partitions_nodes(graph):
     got = {r.node: r.community for r in G.label_propagation(edges).collect()}
     assert set(got) == set(_nodes(rows))
     assert set(got.values()) <= set(got)
+
+
+def _edges(spark, rows):
+    return spark.createDataFrame(rows, "src string, dst string, weight long")
+
+
+def test_communities_hold_together(spark):
+    group = lambda names: [(a, b, 5) for a in names for b in names if a < b]
+    pairs = [("x", "y", 1), ("y", "x", 2)] + [("hub", f"leaf{i}", 3) for i in range(6)]
+    bridge = group("abcd") + group("mnop") + [("d", "m", 1)]
+    got = {r.node: r.community for r in G.label_propagation(_edges(spark, pairs + bridge)).collect()}
+    for together in ("xy", ["hub", *(f"leaf{i}" for i in range(6))], "abcd", "mnop"):
+        assert len({got[n] for n in together}) == 1
+    assert len(set(got.values())) == 4
+
+
+def test_hits_tells_nearly_equal_parts_apart(spark):
+    got = {r.node: (r.hub, r.authority) for r in G.hits_scores(_edges(spark, [("a", "b", 1000), ("c", "d", 999)])).collect()}
+    assert got == {"a": (1.0, 0.0), "b": (0.0, 1.0), "c": (0.0, 0.0), "d": (0.0, 0.0)}
+
+
+def test_measures_of_an_empty_network(spark):
+    empty = _edges(spark, [])
+    for measure in (G.weakly_connected_components, G.strongly_connected_components, G.weighted_pagerank,
+                    G.hits_scores, G.core_numbers, G.triangle_counts, G.label_propagation):
+        assert measure(empty).collect() == [], measure.__name__

@@ -20,7 +20,7 @@ def test_archive_report_parses_once_without_python(spark, sf001):
 def test_archive_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(R.daily_sender_volume(spark, sf001))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
-    assert "payload" in scan and "ingested_at" in scan
+    assert "ReadSchema: struct<payload:binary>" in plan and "record_key" not in scan
 
 
 def test_time_range_filter_reaches_the_scan(spark, sf001):
