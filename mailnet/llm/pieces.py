@@ -106,7 +106,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=4 << 20):
+            for part in slices(batch, limit=1 << 20):
                 texts = pc.fill_null(part.column("text"), "")
                 ids = encode(texts, shared.value)
                 same = pc.equal(decode(ids, shared.value), texts.cast(pa.large_binary()))
