@@ -6,6 +6,11 @@ a Jaccard similarity of 0.75 share none with a probability below 1e-14. Within
 a block, rows are multiplied with the columns of their rarest n-grams only:
 a partner must have one of those to reach the overlap that the set sizes ask
 for. Equal sets count as one row, so copies are never compared.
+
+A block with many n-grams is cut into tiles, so one task never holds a whole
+group. Every tile also gets a few documents of the block, its hubs. Documents
+that reach the same hub are connected already; only the others meet the
+remaining tiles.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailnet import storage
@@ -23,6 +28,11 @@ from mailnet.llm.words import Words, mix, ranges, seen_before, slices, span_hash
 from mailnet.operators.graph import weakly_connected_components
 
 KEYS = 40
+#: N-grams of one tile of a block.
+TILE_NGRAMS = 1_000_000
+#: Expected number of hubs in a block of several tiles.
+HUBS = 32
+_LINKED = "block bigint, tile int, tiles int, doc_id bigint, root bigint, hub bigint, n bigint"
 _SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
 _FACTORS = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -47,16 +57,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     sketch = storage.write_table(
         docs.mapInArrow(lambda batches: _sketches(batches, size), _SKETCH), storage.fresh_dir(spark, "set-sketches")
     )
-    sets = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("row"), F.first("keys").alias("keys"))
-    keyed = sets.where("row is not null").select("row", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("row").alias("block"), F.count("*").alias("n")).where("n > 1").select("key", "block")
-    members = keyed.join(shared, "key").select("block", F.col("row").alias("doc_id")).distinct()
-    members = storage.write_table(members, storage.fresh_dir(spark, "set-blocks"))
-    rows = docs.join(members, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-    links = storage.write_table(
-        rows.select("block", "doc_id", "text").mapInArrow(lambda batches: _links(batches, size, percent), "src bigint, dst bigint"),
-        storage.fresh_dir(spark, "set-links"),
+    sets = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("row"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n")
     )
+    keyed = sets.where("row is not null").select("row", "n", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("row").alias("block"), F.count("*").alias("rows")).where("rows > 1").select("key", "block")
+    members = keyed.join(shared, "key").select("block", F.col("row").alias("doc_id"), "n").distinct()
+    members = storage.write_table(members, storage.fresh_dir(spark, "set-blocks"))
+    linked = _linked(docs, _first_tiles(members), size, percent)
+    linked = storage.write_table(linked, storage.fresh_dir(spark, "set-links"))
+    links = linked.where("root != doc_id").select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
+    rest = storage.write_table(_other_tiles(linked), storage.fresh_dir(spark, "set-tiles"))
+    if not rest.isEmpty():
+        across = _linked(docs, rest, size, percent).where("root != doc_id")
+        links = links.unionByName(across.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")))
     groups = weakly_connected_components(links).select(F.col("node").alias("row"), "component")
     found = sets.select("set_a", "set_b", "row").join(groups, "row", "left")
     found = found.select("set_a", "set_b", F.coalesce("component", "row").alias("component_id"))
@@ -65,6 +79,48 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     )
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """``block, tile, tiles, doc_id, marked``: the tile of every member, and each hub (``marked``) in all tiles."""
+    large = members.groupBy("block").agg(F.ceil(F.sum("n") / TILE_NGRAMS).cast("int").alias("tiles"), F.count("*").alias("rows"))
+    placed = members.join(large.where("tiles > 1"), "block", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    hub = (F.col("tiles") > 1) & (F.pmod(F.xxhash64("doc_id", "block"), F.col("rows")) < HUBS)
+    placed = placed.select("block", "tiles", "doc_id", F.coalesce(hub, F.lit(False)).alias("marked"))
+    tiles = F.when(F.col("marked"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(_own_tile()))
+    return placed.select("block", F.explode(tiles).alias("tile"), "tiles", "doc_id", "marked")
+
+
+def _own_tile() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+
+
+def _other_tiles(linked: DataFrame) -> DataFrame:
+    """Tiles in which documents apart from their block's main hub meet all others of the block.
+
+    Here ``marked`` are the documents that reach the main hub.
+    """
+    spread = linked.where("tiles > 1").where(F.col("tile") == _own_tile())
+    main = spread.where("hub is not null").groupBy("block", "hub").count()
+    main = main.groupBy("block").agg(F.max_by("hub", F.struct("count", "hub")).alias("main"))
+    spread = spread.join(main, "block", "left").select(
+        "block", "tile", "tiles", "doc_id", "n", F.coalesce(F.col("hub") == F.col("main"), F.lit(False)).alias("marked")
+    )
+    apart = spread.where("not marked")
+    groups = apart.groupBy("block").agg(F.ceil(F.sum("n") / TILE_NGRAMS).cast("int").alias("groups"))
+    spread, apart = spread.join(groups, "block"), apart.join(groups, "block")
+    group = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    met = spread.select("block", "tiles", "doc_id", "marked", "tile", every("groups").alias("group")).unionByName(
+        apart.select("block", "tiles", "doc_id", "marked", every("tiles").alias("tile"), group.alias("group"))
+    ).distinct()
+    return met.select("block", (F.col("tile") + F.col("tiles") * F.col("group")).alias("tile"), F.lit(0).alias("tiles"), "doc_id", "marked")
+
+
+def _linked(docs: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """Multiply every tile: each document with the first one of its component there."""
+    rows = docs.join(tiles, "doc_id").repartition("block", "tile").sortWithinPartitions("block", "tile", "doc_id")
+    return rows.select("block", "tile", "tiles", "doc_id", "marked", "text").mapInArrow(lambda batches: _links(batches, size, percent), _LINKED)
+
+
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Distinct n-gram hashes of some texts, by text, with the text each is from."""
     words: Words = split_words(texts, lower=True)
@@ -101,24 +157,38 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 
 def _links(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple[int, int, np.ndarray]]:
+    """Links of each tile; of a block's first tiles, if several, all rows with the least hub each one reaches."""
+
+    def rows() -> Iterator[tuple]:
         for batch in batches:
             for part in slices(batch):
                 runs, owner, n = _shingles(part.column("text"), size)
                 sets = np.split(runs, np.searchsorted(owner, np.arange(1, n)))
-                yield from zip(part.column("block").to_pylist(), part.column("doc_id").to_pylist(), sets)
-
-    for _, block in groupby(rows(), key=lambda row: row[0]):
-        ids, sets = zip(*((doc_id, grams) for _, doc_id, grams in block))
-        if len(ids) > 1:
-            ids = np.array(ids, np.int64)
-            roots = link_block(list(sets), percent)
-            linked = roots != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["src", "dst"])
-
-
-def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of a block, the first set of its component.
+                yield from zip(*(part.column(c).to_pylist() for c in ("block", "tile", "tiles", "doc_id", "marked")), sets)
+
+    for (block, tile, tiles), members in groupby(rows(), key=lambda row: row[:3]):
+        ids, marked, sets = zip(*(row[3:] for row in members))
+        ids, marked, sizes = np.array(ids, np.int64), np.array(marked), np.array([len(s) for s in sets])
+        joined = marked if tiles == 0 else np.zeros(len(ids), bool)
+        roots = link_block(list(sets), percent, joined)
+        hub = np.full(len(ids), -1)
+        if tiles > 1:
+            hubs = np.flatnonzero(marked)[::-1]
+            hub[roots[hubs]] = hubs  # of several hubs, the first one stays
+            told = np.ones(len(ids), bool)
+        else:
+            told = (roots != np.arange(len(ids))) & np.isin(roots, roots[~joined])
+        hub = hub[roots]
+        if not told.any():
+            continue
+        yield pa.RecordBatch.from_arrays([
+            *(pa.array(np.full(told.sum(), x), t) for x, t in ((block, pa.int64()), (tile, pa.int32()), (tiles, pa.int32()))),
+            pa.array(ids[told]), pa.array(ids[roots[told]]), pa.array(ids[hub[told]], mask=hub[told] < 0), pa.array(sizes[told]),
+        ], ["block", "tile", "tiles", "doc_id", "root", "hub", "n"])
+
+
+def link_block(sets: list[np.ndarray], percent: int, joined: np.ndarray) -> np.ndarray:
+    """For each set of a block, the first set of its component; ``joined`` ones are connected from the start.
 
     Sets are taken as rows of the product one after another. A row is left out
     while it lies in the largest component, since every pair of rows left out
@@ -135,6 +205,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     members, heads = owner[by_column], np.concatenate(([0], np.cumsum(frequency)))
     marked = np.zeros(len(frequency), bool)
     root = np.arange(n)
+    root[joined] = np.argmax(joined)
 
     def product(row: int) -> None:
         own = column[first[row] : first[row + 1]]

@@ -37,7 +37,10 @@ def test_common_anchors_are_split_without_loss(odd_docs, monkeypatch):
     assert {tuple(r) for r in passages.repeated_words(odd_docs).collect()} == want
 
 
-def test_similar_documents_share_a_component(odd_docs, odd_texts):
+@pytest.mark.parametrize("tile, hubs", [(similarity.TILE_NGRAMS, similarity.HUBS), (400, 4), (400, 0)])
+def test_similar_documents_share_a_component(odd_docs, odd_texts, monkeypatch, tile, hubs):
+    monkeypatch.setattr(similarity, "TILE_NGRAMS", tile)
+    monkeypatch.setattr(similarity, "HUBS", hubs)
     sets = {}
     for i, text in odd_texts.items():
         w = words(text, lower=True)
