@@ -57,13 +57,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     sketch = storage.write_table(
         docs.mapInArrow(lambda batches: _sketches(batches, size), _SKETCH), storage.fresh_dir(spark, "set-sketches")
     )
-    sets = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("row"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n")
-    )
-    keyed = sets.where("row is not null").select("row", "n", F.explode(F.array_distinct("keys")).alias("key"))
+    sets = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("row"), F.first("keys").alias("keys"))
+    keyed = sets.where("row is not null").select("row", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("row").alias("block"), F.count("*").alias("rows")).where("rows > 1").select("key", "block")
-    members = keyed.join(shared, "key").select("block", F.col("row").alias("doc_id"), "n").distinct()
-    members = storage.write_table(members, storage.fresh_dir(spark, "set-blocks"))
+    members = keyed.join(shared, "key").select("block", F.col("row").alias("doc_id")).distinct()
+    sizes = sketch.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    members = storage.write_table(members.join(sizes, "doc_id"), storage.fresh_dir(spark, "set-blocks"))
     linked = _linked(docs, _first_tiles(members), size, percent)
     linked = storage.write_table(linked, storage.fresh_dir(spark, "set-links"))
     links = linked.where("root != doc_id").select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
