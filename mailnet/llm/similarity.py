@@ -116,7 +116,8 @@ def _other_tiles(linked: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
     """Multiply every tile: each document with the first one of its component there."""
-    rows = docs.join(tiles, "doc_id").repartition("block", "tile").sortWithinPartitions("block", "tile", "doc_id")
+    # By hash, so that whole texts are not sorted.
+    rows = docs.join(tiles.hint("shuffle_hash"), "doc_id").repartition("block", "tile").sortWithinPartitions("block", "tile", "doc_id")
     return rows.select("block", "tile", "tiles", "doc_id", "marked", "text").mapInArrow(lambda batches: _links(batches, size, percent), _LINKED)
 
 
