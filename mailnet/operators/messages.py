@@ -190,5 +190,9 @@ def well_formed(envelopes: DataFrame, on_malformed: str = "drop") -> DataFrame:
 
 
 def quarantine(envelopes: DataFrame) -> DataFrame:
-    """Records that yield no well-formed message: ``record_key, ingested_at, reason``."""
-    return envelopes.where(F.col("reason").isNotNull()).select("record_key", "ingested_at", "reason")
+    """Records that yield no well-formed message: ``record_key, ingested_at, reason``.
+
+    ``ingested_at`` is left out where the archive does not record it.
+    """
+    kept = [c for c in ("record_key", "ingested_at", "reason") if c in envelopes.columns]
+    return envelopes.where(F.col("reason").isNotNull()).select(*kept)

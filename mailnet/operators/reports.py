@@ -97,6 +97,22 @@ def broadcast_events(transmissions: DataFrame, min_recipients: int = 50) -> Data
     return send_events(transmissions).where(F.col("n_recipients") >= min_recipients)
 
 
+def reply_times(transmissions: DataFrame, window_s: int = 7 * 86_400) -> DataFrame:
+    """``node, received, answered, median_reply_s`` of every address that received mail.
+
+    A transmission is answered by the receiver's next one back to its sender,
+    later than the same second and at most ``window_s`` seconds after. One mail
+    back may answer several. The median is null where nothing was answered.
+    """
+    at, up = F.unix_seconds("sent_at"), F.col("src") < F.col("dst")
+    week = Window.partitionBy(F.least("src", "dst"), F.greatest("src", "dst")).orderBy(at).rangeBetween(1, window_s)
+    back = F.when(up, F.min(F.when(~up, at)).over(week)).otherwise(F.min(F.when(up, at)).over(week))
+    return transmissions.select(F.col("dst").alias("node"), (back - at).alias("reply_s")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("received"), F.count("reply_s").alias("answered"),
+        F.percentile("reply_s", F.lit(0.5)).alias("median_reply_s"),
+    )
+
+
 def edge_weight_distribution(edges: DataFrame) -> DataFrame:
     """``weight, n_edges`` ascending."""
     return edges.groupBy("weight").agg(F.count(F.lit(1)).alias("n_edges")).orderBy("weight")

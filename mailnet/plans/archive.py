@@ -25,7 +25,7 @@ from mailnet.operators import degrees as D
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
 from mailnet.functions.bounds import check_range
-from mailnet.sources import read_mail_archive
+from mailnet.sources import read_archive, read_mail_archive
 
 DOMAIN = "example.com"
 # The review period used by the standard report: both bounds inclusive.
@@ -131,16 +131,24 @@ def build_archive_network(
     domain: str = DOMAIN,
     on_malformed: str = "drop",
 ) -> ArchiveNetwork:
-    """Scan the archive once and stage its envelopes.
+    """The network of the ``mail_archive`` table of a folder; see :func:`network_of`."""
+    return network_of(read_mail_archive(spark, tables_dir), out_dir, domain, on_malformed)
 
-    With ``on_malformed="fail"`` a malformed message raises
+
+def network_of(
+    archive: DataFrame, out_dir: str | None = None, domain: str = DOMAIN, on_malformed: str = "drop"
+) -> ArchiveNetwork:
+    """Scan an archive once and stage its envelopes.
+
+    ``archive`` has ``record_key, payload`` and may have ``ingested_at``. With ``on_malformed="fail"`` a malformed message raises
     :class:`MalformedMessageError`; undecodable records are quarantined in
     both modes.
     """
     if on_malformed not in M.ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {M.ON_MALFORMED}, got {on_malformed!r}")
+    spark = archive.sparkSession
     out = storage.output_dir(spark, out_dir, "archive-network")
-    env = stage_envelopes(read_mail_archive(spark, tables_dir), storage.join_path(out, "envelopes"))
+    env = stage_envelopes(archive, storage.join_path(out, "envelopes"))
     if on_malformed == "fail":
         raise_if_malformed(env)
     net = ArchiveNetwork(spark, out, domain, env)
@@ -222,7 +230,21 @@ def network_report(
     table ``node, out_degree, in_degree``.
     """
     check_range(start, end)
-    net = build_archive_network(spark, tables_dir, out_dir, domain, on_malformed)
+    return _write_report(build_archive_network(spark, tables_dir, out_dir, domain, on_malformed), start, end)
+
+
+def sequence_archive_report(
+    spark, archive_path, out_dir=None, domain=DOMAIN, start=REVIEW_START, end=REVIEW_END,
+    on_malformed="drop",
+):
+    """:func:`network_report` of a SequenceFile archive, with its quarantine written too."""
+    check_range(start, end)
+    net = network_of(read_archive(spark, archive_path), out_dir, domain, on_malformed)
+    storage.write_table(net.quarantine(), storage.join_path(net.out_dir, "quarantine"))
+    return _write_report(net, start, end)
+
+
+def _write_report(net: ArchiveNetwork, start, end) -> DataFrame:
     net.transmissions()
     net.edges()
     net.edges_in_range(start, end)

@@ -94,6 +94,11 @@ def broadcast_messages(spark, tables_dir, min_recipients: int = 50, domain: str
     return R.broadcast_events(archive_transmissions(spark, tables_dir, domain), min_recipients)
 
 
+def reply_times(spark, tables_dir, domain: str = DOMAIN):
+    """How much of the mail each address received it answered within a week, and how quickly."""
+    return R.reply_times(archive_transmissions(spark, tables_dir, domain))
+
+
 def edge_weight_distribution(spark, tables_dir, domain: str = DOMAIN):
     """Number of edges per weight, ascending."""
     return R.edge_weight_distribution(archive_edges(spark, tables_dir, domain))
@@ -292,6 +297,12 @@ def _report_sql() -> dict[str, str]:
             SELECT count(*) AS size FROM transmissions GROUP BY src, sent_at) GROUP BY size ORDER BY size""",
         "broadcast_messages": base + """SELECT src, sent_at, count(*) AS n_recipients FROM transmissions
             GROUP BY src, sent_at HAVING count(*) >= 50""",
+        "reply_times": base + """SELECT dst AS node, count(*) AS received, count(reply) AS answered,
+            median(epoch(reply) - epoch(sent_at)) AS median_reply_s FROM (
+              SELECT t.src, t.dst, t.sent_at, min(r.sent_at) AS reply FROM transmissions t
+              LEFT JOIN transmissions r ON r.src = t.dst AND r.dst = t.src
+                AND r.sent_at > t.sent_at AND r.sent_at <= t.sent_at + INTERVAL 7 DAY
+              GROUP BY t.src, t.dst, t.sent_at) GROUP BY dst""",
         "edge_weight_distribution": base + """SELECT weight, count(*) AS n_edges FROM edges
             GROUP BY weight ORDER BY weight""",
         "joint_degree_distribution": base + """SELECT out_degree, in_degree, count(*) AS n_nodes
@@ -361,6 +372,7 @@ NEW_PAIRS_PER_MONTH_SQL = REPORT_SQL["new_pairs_per_month"]
 DAILY_SENDER_VOLUME_SQL = REPORT_SQL["daily_sender_volume"]
 RECIPIENTS_PER_MESSAGE_DISTRIBUTION_SQL = REPORT_SQL["recipients_per_message_distribution"]
 BROADCAST_MESSAGES_SQL = REPORT_SQL["broadcast_messages"]
+REPLY_TIMES_SQL = REPORT_SQL["reply_times"]
 EDGE_WEIGHT_DISTRIBUTION_SQL = REPORT_SQL["edge_weight_distribution"]
 JOINT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["joint_degree_distribution"]
 MONTHLY_EDGES_SQL = REPORT_SQL["monthly_edges"]

@@ -9,6 +9,8 @@ from helpers import archive, naive, utc
 from mailnet.operators import degrees as D
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
+from mailnet.plans.archive import sequence_archive_report
+from mailnet.sources import write_archive
 
 # id: From, To, Cc, Bcc, Date. Numbers stand for pNN@example.com.
 MESSAGES = [
@@ -113,6 +115,18 @@ def test_duplicated_and_repartitioned_input_changes_nothing(spark, envelopes):
     assert set(N.email_network(doubled, "example.com").collect()) == base
 
 
+def test_report_of_a_sequence_file_archive(spark, out_dir, edges):
+    rows = [(f"box/m{i + 1:02d}", render(*m)) for i, m in enumerate(MESSAGES)] + [("box/none", None)]
+    write_archive(archive(spark, rows), f"{out_dir}/mail")
+    nodes = sequence_archive_report(spark, f"{out_dir}/mail", f"{out_dir}/report")
+    assert set(nodes.collect()) == set(D.node_degrees(edges).collect())
+    written = lambda name: spark.read.parquet(f"{out_dir}/report/{name}")
+    assert written("transmissions").count() == 50 and written("edges_in_range").count() == 8
+    assert [tuple(r) for r in written("quarantine").collect()] == [("box/none", "no_date")]
+    ranked = [(r.degree, r.node) for r in D.out_degrees(edges).collect()]
+    assert sorted(((r.degree, r.node) for r in written("out_degree_ranking").collect()), reverse=True) == ranked
+
+
 def test_empty_input_gives_empty_output(spark):
     env = M.message_envelopes(archive(spark, []))
     edges = N.weighted_network(N.email_network(env, "example.com"))
