@@ -145,8 +145,9 @@ class DailyVolumeStream:
     late and never count. Rows arrive in logging order, so once a row logged
     at ``t`` has been seen, no counted row of a day ending before
     ``t - max_lag`` can still arrive: such days are closed and written.
-    Distinct triples of open days wait in a pending table partitioned by
-    batch; the end of the stream closes the days still open.
+    Distinct triples wait in a pending table partitioned by batch and day, of
+    which a batch reads the open days only. :meth:`finish` closes the days
+    still open; a stream that goes on afterwards counts those days anew.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, domain: str = DOMAIN, max_lag=timedelta(days=3)):
@@ -173,34 +174,34 @@ class DailyVolumeStream:
             F.col("sent_at").isNotNull() & (lag <= self.max_lag_us))
         return kept.select("src", "dst", "sent_at").distinct().withColumn("day", C.utc_date("sent_at"))
 
-    def _close(self, batch_id: int, watermark_us: int | None) -> None:
-        pending = self._read("pending", PENDING_SCHEMA, batch_id + 1)
-        closed = self._read("closed", CLOSED_SCHEMA, batch_id).select("day")
-        target = self._path("closed", f"batch={batch_id}")
-        if watermark_us is None:
-            closed = self._read("closed", CLOSED_SCHEMA).select("day")
-            target = self._path("final")
-        open_days = pending.join(closed, "day", "left_anti")
-        if watermark_us is not None:
-            day_end_us = (F.unix_date("day").cast("long") + 1) * 86_400_000_000
-            open_days = open_days.where(day_end_us + self.max_lag_us <= F.lit(watermark_us))
-        counts = open_days.select("src", "dst", "sent_at", "day").distinct().groupBy("day").agg(
-            F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(target)
+    def _watermark(self, before: int | None = None) -> int | None:
+        """Latest logging instant seen in all batches, or in those before one."""
+        return self._read("progress", PROGRESS_SCHEMA, before).agg(F.max(F.unix_micros("max_logged_at"))).first()[0]
+
+    def _open_counts(self, before: int | None, seen: int | None) -> DataFrame:
+        """``day, n`` from the batches before one, without days that closed when ``seen`` had been logged."""
+        pending = self._read("pending", PENDING_SCHEMA, before)
+        if seen is not None:
+            pending = pending.where(self._closes_at() > F.lit(seen))
+        return pending.select("src", "dst", "sent_at", "day").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+
+    def _closes_at(self):
+        return (F.unix_date("day").cast("long") + 1) * 86_400_000_000 + self.max_lag_us
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
         try:
             triples = self.counted(rows)
-            triples.write.mode("overwrite").parquet(self._path("pending", f"batch={batch_id}"))
+            triples.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
+                self._path("pending", f"batch={batch_id}"))
             latest = rows.agg(F.max("logged_at").alias("max_logged_at"))
             latest.write.mode("overwrite").parquet(self._path("progress", f"batch={batch_id}"))
         finally:
             rows.unpersist()
-        mark = self._read("progress", PROGRESS_SCHEMA, batch_id + 1).agg(
-            F.max(F.unix_micros("max_logged_at"))).first()[0]
+        mark = self._watermark(batch_id + 1)
         if mark is not None:
-            self._close(batch_id, mark)
+            counts = self._open_counts(batch_id + 1, self._watermark(batch_id)).where(self._closes_at() <= F.lit(mark))
+            counts.write.mode("overwrite").parquet(self._path("closed", f"batch={batch_id}"))
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = 1) -> "DailyVolumeStream":
         stream = _source(self.spark, source_dir, schemas.DELIVERY_LOG, max_files_per_trigger)
@@ -209,8 +210,7 @@ class DailyVolumeStream:
 
     def finish(self) -> "DailyVolumeStream":
         """Close every day still open, as at the end of the stream."""
-        last = self._read("progress", PROGRESS_SCHEMA).agg(F.max("batch")).first()[0]
-        self._close(last if last is not None else 0, None)
+        self._open_counts(None, self._watermark()).write.mode("overwrite").parquet(self._path("final"))
         return self
 
     def days(self) -> DataFrame:
@@ -222,4 +222,4 @@ class DailyVolumeStream:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return closed.orderBy("day")
             raise
-        return closed.unionByName(final).orderBy("day")
+        return closed.unionByName(final.join(closed, "day", "left_anti")).orderBy("day")
