@@ -9,6 +9,10 @@ from one aggregation: each edge contributes ``(src, weight, 0)`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +62,40 @@ def degree_distribution(degrees: DataFrame, column: str = "degree", *keys: str)
     )
 
 
+def power_law_fit(distribution: DataFrame) -> DataFrame:
+    """``xmin, alpha, ks, n_tail``: the power law that fits a ``degree, n_nodes`` table best.
+
+    Every positive degree but the greatest may start the tail. Each start gets
+    its maximum-likelihood exponent and its greatest distance (``ks``) between
+    the tail's and the law's cumulative shares; the smallest distance wins, then
+    the smallest start. Fewer than two positive degrees give no row.
+
+    Each task compares its starts with the whole table. That is small: degrees
+    that all differ sum to half the square of their number, so their number is
+    at most the square root of twice the network's weight.
+    """
+    positive = distribution.where("degree > 0").select("degree", "n_nodes")
+    held = positive.orderBy("degree").toPandas()
+    degrees, nodes = held["degree"].to_numpy(), held["n_nodes"].to_numpy()
+
+    def fits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for x in batch["degree"]:
+                at = np.searchsorted(degrees, x)
+                d, n, low = degrees[at:], nodes[at:], x - 0.5
+                alpha = 1 + n.sum() / (n * np.log(d / low)).sum()
+                gaps = np.cumsum(n) / n.sum() - (1 - ((d + 0.5) / low) ** (1 - alpha))
+                rows.append((x, alpha, np.abs(gaps).max(), n.sum()))
+            yield pd.DataFrame(rows, columns=["xmin", "alpha", "ks", "n_tail"])
+
+    greatest = int(degrees[-1]) if len(degrees) else 0
+    starts = positive.where(F.col("degree") < greatest).select("degree").repartition("degree")
+    fitted = starts.mapInPandas(fits, "xmin long, alpha double, ks double, n_tail long")
+    best = fitted.agg(F.min_by(F.struct("*"), F.struct("ks", "xmin")).alias("best"))
+    return best.where("best is not null").select("best.*")
+
+
 def out_degree_distribution(edges: DataFrame) -> DataFrame:
     """Number of nodes per out-degree, ascending."""
     return degree_distribution(node_degrees(edges), "out_degree")

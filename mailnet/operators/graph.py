@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailnet import storage
@@ -89,7 +89,7 @@ def _same_pairs(a: DataFrame, b: DataFrame) -> bool:
     return diff.limit(1).count() == 0
 
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each node's weak component.
 
     Alternates the large-star and small-star steps of Kiveris et al.
@@ -97,27 +97,25 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     stop changing; the pairs then form one star per component, centred on
     its smallest node.
     """
-    pairs = checkpoint(undirected_pairs(edges))
-    for _ in range(max_rounds):
-        nxt = checkpoint(_small_star(_large_star(pairs)))
-        if _same_pairs(pairs.withColumn("_a", F.lit(True)), nxt):
-            pairs = nxt
+    rounds = _Rounds(edges.sparkSession, "components")
+    pairs = rounds.keep(undirected_pairs(edges))
+    while True:
+        previous, pairs = pairs, rounds.keep(_small_star(_large_star(pairs)))
+        if _same_pairs(previous.withColumn("_a", F.lit(True)), pairs):
             break
-        pairs = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     )
     return labels.groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate_min(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Fixpoint of ``label(v) = min(label(v), label(u) for u -> v)``.
 
     ``edges`` has ``src, dst``; ``labels`` has ``node, label``.
     """
-    for _ in range(max_rounds):
+    rounds = _Rounds(edges.sparkSession, "colours")
+    while True:
         sent = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
@@ -126,15 +124,13 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> Data
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
         )
-        nxt = checkpoint(nxt)
-        changed = nxt.where("_changed").limit(1).count() > 0
+        nxt = rounds.keep(nxt)
         labels = nxt.drop("_changed")
-        if not changed:
+        if nxt.where("_changed").isEmpty():
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
-def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each node's strong component.
 
     Forward-backward colouring: nodes with no remaining in- or out-edge are
@@ -147,37 +143,36 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
     arcs = checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     remaining = checkpoint(nodes_of(edges))
     found: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if remaining.limit(1).count() == 0:
-            break
+    while not remaining.isEmpty():
         has_out = arcs.select(F.col("src").alias("node")).distinct()
         has_in = arcs.select(F.col("dst").alias("node")).distinct()
         cycling = remaining.join(has_out, "node", "left_semi").join(has_in, "node", "left_semi")
         cycling = checkpoint(cycling)
         trimmed = remaining.join(cycling, "node", "left_anti")
         found.append(checkpoint(trimmed.select("node", F.col("node").alias("component"))))
-        if cycling.limit(1).count() == 0:
+        if cycling.isEmpty():
             break
         arcs = checkpoint(
             arcs.join(cycling.withColumnRenamed("node", "src"), "src", "left_semi")
             .join(cycling.withColumnRenamed("node", "dst"), "dst", "left_semi")
             .select("src", "dst")
         )
-        colours = _propagate_min(arcs, cycling.select("node", F.col("node").alias("label")), max_rounds)
+        colours = _propagate_min(arcs, cycling.select("node", F.col("node").alias("label")))
         coloured = arcs.join(colours.select(F.col("node").alias("src"), F.col("label").alias("cs")), "src").join(
             colours.select(F.col("node").alias("dst"), F.col("label").alias("cd")), "dst"
         ).where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("colour"))
         coloured = checkpoint(coloured)
-        reached = checkpoint(colours.where(F.col("node") == F.col("label")).select("node", F.col("label").alias("colour")))
+        rounds = _Rounds(edges.sparkSession, "backward")
+        roots = colours.where(F.col("node") == F.col("label")).select("node", F.col("label").alias("colour"))
+        reached = frontier = rounds.keep(roots)
         while True:
-            step = coloured.join(reached.select(F.col("node").alias("dst"), "colour"), ["dst", "colour"]).select(
+            step = coloured.join(frontier.select(F.col("node").alias("dst"), "colour"), ["dst", "colour"]).select(
                 F.col("src").alias("node"), "colour"
-            )
-            grown = reached.unionByName(step).distinct()
-            grown = checkpoint(grown)
-            if grown.count() == reached.count():
+            ).distinct()
+            frontier = rounds.keep(step.join(reached.select("node"), "node", "left_anti"))
+            if frontier.isEmpty():
                 break
-            reached = grown
+            reached = rounds.keep(reached.unionByName(frontier))
         found.append(reached.select("node", F.col("colour").alias("component")))
         remaining = checkpoint(cycling.join(reached, "node", "left_anti"))
         arcs = checkpoint(
@@ -301,29 +296,77 @@ def hits_scores(edges: DataFrame, tol: float = 1e-11, check_every: int = 10) ->
 
 # ---------------------------------------------------------------- distances
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """``node, hops``: least number of directed edges from ``source``.
 
     Breadth-first search by frontier: each round follows the frontier's
     out-edges and keeps the nodes not reached before.
     """
     arcs = checkpoint(edges.select("src", "dst").distinct())
+    rounds = _Rounds(edges.sparkSession, "hops")
     start = nodes_of(edges).where(F.col("node") == F.lit(source))
-    reached = checkpoint(start.select("node", F.lit(0).cast("long").alias("hops")))
-    frontier = reached.select("node")
-    for k in range(1, max_rounds + 1):
-        step = arcs.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
-        new = checkpoint(step.join(reached, "node", "left_anti"))
-        if new.limit(1).count() == 0:
+    reached = frontier = rounds.keep(start.select("node", F.lit(0).cast("long").alias("hops")))
+    for k in count(1):
+        step = arcs.join(frontier.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node")).distinct()
+        new = step.join(reached.select("node"), "node", "left_anti")
+        frontier = rounds.keep(new.select("node", F.lit(k).cast("long").alias("hops")))
+        if frontier.isEmpty():
             return reached
-        reached = checkpoint(reached.unionByName(new.select("node", F.lit(k).cast("long").alias("hops"))))
-        frontier = new
-    raise RuntimeError("search did not finish")
+        reached = rounds.keep(reached.unionByName(frontier))
+
+
+def hop_distribution(edges: DataFrame, registers: int = 13) -> DataFrame:
+    """``hops, n_pairs_est``: ordered pairs of nodes at most that many edges apart.
+
+    Each node keeps a HyperLogLog sketch (of ``2 ** registers`` registers) of
+    the nodes it reaches, and each round merges in the sketches of the nodes it
+    writes to (Boldi, Rosa and Vigna, "HyperANF", 2011). Rounds end when no
+    sketch grows, so there is one row per hop up to the greatest distance. With
+    13, the standard error is about 1.2%, and small numbers are all but exact.
+    """
+    spark = edges.sparkSession
+    rounds = _Rounds(spark, "reach")
+    nodes = nodes_of(edges)
+    arcs = checkpoint(edges.select("src", "dst").unionByName(
+        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).distinct())
+    reach = rounds.keep(nodes.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(registers)).alias("reach")))
+    size = lambda df: df.agg(F.coalesce(F.sum(F.hll_sketch_estimate("reach")), F.lit(0))).first()[0]
+    alone, sizes = size(reach), []
+    while True:
+        met = arcs.join(reach.select(F.col("node").alias("dst"), "reach"), "dst")
+        reach = rounds.keep(met.groupBy(F.col("src").alias("node")).agg(F.hll_union_agg("reach").alias("reach")))
+        pairs = size(reach) - alone
+        if pairs <= (sizes[-1] if sizes else 0):
+            return spark.createDataFrame([(h, float(n)) for h, n in enumerate(sizes, 1)], "hops long, n_pairs_est double")
+        sizes.append(pairs)
+
+
+def earliest_arrivals(transmissions: DataFrame, source: str, start: Column, end: Column) -> DataFrame:
+    """``node, arrived_at``: when information that ``source`` holds from ``start`` on can first have come by mail.
+
+    Only transmissions from ``start`` to ``end`` count. The source passes the
+    information on with each of its own, every other node only with those sent
+    after its arrival, not in the same second. Each round follows the nodes
+    whose arrival became earlier. A source that sends nothing gives no rows.
+    """
+    sent = checkpoint(transmissions.where(F.col("sent_at").between(start, end)))
+    arcs = sent.where((F.col("src") != source) & (F.col("dst") != source))
+    first = sent.where((F.col("src") == source) & (F.col("dst") != source))
+    rounds = _Rounds(transmissions.sparkSession, "arrivals")
+    reached = earlier = rounds.keep(first.groupBy(F.col("dst").alias("node")).agg(F.min("sent_at").alias("arrived_at")))
+    while not earlier.isEmpty():
+        passed = arcs.join(earlier.select(F.col("node").alias("src"), "arrived_at"), "src").where("sent_at > arrived_at")
+        offers = passed.groupBy(F.col("dst").alias("node")).agg(F.min("sent_at").alias("offer"))
+        better = offers.join(reached, "node", "left").where("arrived_at is null or offer < arrived_at")
+        earlier = rounds.keep(better.select("node", F.col("offer").alias("arrived_at")))
+        reached = rounds.keep(reached.unionByName(earlier).groupBy("node").agg(F.min("arrived_at").alias("arrived_at")))
+    origin = first.select(F.col("src").alias("node"), start.alias("arrived_at")).distinct()
+    return origin.unionByName(reached)
 
 
 # --------------------------------------------------------------------- cores
 
-def core_numbers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """``node, core``: core number in the simple undirected graph.
 
     Starts from each node's degree and repeatedly replaces it with the
@@ -336,8 +379,9 @@ def core_numbers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     pairs = undirected_pairs(edges)
     adj = checkpoint(pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
-    core = checkpoint(adj.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("core")))
-    for _ in range(max_rounds):
+    rounds = _Rounds(edges.sparkSession, "cores")
+    core = rounds.keep(adj.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("core")))
+    while True:
         values = adj.join(core.select(F.col("node").alias("v"), F.col("core").alias("c")), "v")
         hist = values.groupBy("u", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("u").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -345,12 +389,10 @@ def core_numbers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
             F.col("u").alias("node")).agg(F.max("h").alias("h"))
         nxt = core.join(h, "node").select(
             "node", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("_changed"))
-        nxt = checkpoint(nxt)
-        changed = nxt.where("_changed").limit(1).count() > 0
+        nxt = rounds.keep(nxt)
         core = nxt.drop("_changed")
-        if not changed:
+        if nxt.where("_changed").isEmpty():
             return core
-    raise RuntimeError("core numbers did not converge")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

@@ -113,6 +113,32 @@ def reply_times(transmissions: DataFrame, window_s: int = 7 * 86_400) -> DataFra
     )
 
 
+def activity_spikes(transmissions: DataFrame, weeks: int = 20, least_score: int = 3) -> DataFrame:
+    """``src, week, n, baseline_mean, score`` of the weeks in which an address sent unusually many mails.
+
+    ``n`` counts send events, and ``week`` is a Monday in UTC. The score is the
+    distance from the mean of the ``weeks`` weeks before, silent ones included,
+    in standard deviations of at least 1. Weeks with a score above
+    ``least_score`` are listed, except in an address's first ``weeks`` weeks.
+    """
+    week = F.trunc(C.utc_date("sent_at"), "week")
+    weekly = send_events(transmissions).groupBy("src", week.alias("week")).agg(F.count(F.lit(1)).alias("n"))
+    sender = Window.partitionBy("src")
+    before = sender.orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -7)
+    zero = F.lit(0).cast("long")
+    judged = weekly.select(
+        "src", "week", "n", F.min("week").over(sender).alias("first"),
+        F.coalesce(F.sum("n").over(before), zero).alias("total"),
+        F.coalesce(F.sum(F.col("n") * F.col("n")).over(before), zero).alias("squares"),
+    ).where(F.date_add("first", 7 * weeks) <= F.col("week"))
+    # Both sides of the fraction are ``weeks`` times as large, so that they stay whole numbers up to the root.
+    above = weeks * F.col("n") - F.col("total")
+    spread = F.greatest(F.lit(float(weeks)), F.sqrt(weeks * F.col("squares") - F.col("total") * F.col("total")))
+    return judged.select(
+        "src", "week", "n", (F.col("total") / weeks).alias("baseline_mean"), (above / spread).alias("score")
+    ).where(F.col("score") > least_score)
+
+
 def edge_weight_distribution(edges: DataFrame) -> DataFrame:
     """``weight, n_edges`` ascending."""
     return edges.groupBy("weight").agg(F.count(F.lit(1)).alias("n_edges")).orderBy("weight")

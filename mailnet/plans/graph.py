@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailnet.functions import columns as C
+from mailnet.functions.bounds import check_range
 from mailnet.operators import degrees as D
 from mailnet.operators import graph as G
 from mailnet.operators import roles
-from mailnet.plans.archive import DOMAIN, build_archive_network
+from mailnet.plans.archive import DOMAIN, REVIEW_END, REVIEW_START, build_archive_network
 from mailnet.sources import read_time_ranges
 
 # Address whose reach is measured by default: the archive's busiest sender.
@@ -44,6 +46,27 @@ def hop_distance_from_address(spark, tables_dir, source: str = DEFAULT_SOURCE, d
     return G.hop_distances(_edges(spark, tables_dir, domain), source)
 
 
+def approx_hop_distribution(spark, tables_dir, domain: str = DOMAIN):
+    """``hops, n_pairs_est``: estimated pairs of addresses within each number of hops."""
+    return G.hop_distribution(_edges(spark, tables_dir, domain))
+
+
+def earliest_arrival_from_address(
+    spark, tables_dir, source: str = DEFAULT_SOURCE, start=REVIEW_START, end=REVIEW_END, domain: str = DOMAIN
+):
+    """``node, arrived_at``: whom information held by ``source`` can have reached by mail, and when."""
+    check_range(start, end)
+    net = build_archive_network(spark, tables_dir, None, domain)
+    return G.earliest_arrivals(net.transmissions(), source, C.instant(start), C.instant(end))
+
+
+def degree_power_law_fit(spark, tables_dir, domain: str = DOMAIN):
+    """``direction, xmin, alpha, ks, n_tail``: power laws fitted to the out- and in-degrees."""
+    net = build_archive_network(spark, tables_dir, None, domain)
+    fits = [D.power_law_fit(net.distribution(f"{side}_degree")).select(F.lit(side).alias("direction"), "*") for side in ("out", "in")]
+    return fits[0].unionByName(fits[1])
+
+
 def k_core_numbers(spark, tables_dir, domain: str = DOMAIN):
     """``node, core``: core number in the undirected contact graph."""
     return G.core_numbers(_edges(spark, tables_dir, domain))
@@ -93,7 +116,8 @@ def joint_degree_table(spark, tables_dir, domain: str = DOMAIN) -> DataFrame:
 
 
 __all__ = [
-    "address_role_clusters", "community_labels", "future_contact_scores", "hits_scores",
+    "address_role_clusters", "approx_hop_distribution", "community_labels", "degree_power_law_fit",
+    "earliest_arrival_from_address", "future_contact_scores", "hits_scores",
     "hop_distance_from_address", "joint_degree_table", "k_core_numbers",
     "strongly_connected_components", "triangle_counts", "weakly_connected_components",
     "weighted_pagerank",

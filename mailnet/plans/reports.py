@@ -99,6 +99,11 @@ def reply_times(spark, tables_dir, domain: str = DOMAIN):
     return R.reply_times(archive_transmissions(spark, tables_dir, domain))
 
 
+def sender_activity_spikes(spark, tables_dir, domain: str = DOMAIN):
+    """Weeks in which an address sent far more mails than in its previous twenty weeks."""
+    return R.activity_spikes(archive_transmissions(spark, tables_dir, domain))
+
+
 def edge_weight_distribution(spark, tables_dir, domain: str = DOMAIN):
     """Number of edges per weight, ascending."""
     return R.edge_weight_distribution(archive_edges(spark, tables_dir, domain))
@@ -303,6 +308,19 @@ def _report_sql() -> dict[str, str]:
               LEFT JOIN transmissions r ON r.src = t.dst AND r.dst = t.src
                 AND r.sent_at > t.sent_at AND r.sent_at <= t.sent_at + INTERVAL 7 DAY
               GROUP BY t.src, t.dst, t.sent_at) GROUP BY dst""",
+        "sender_activity_spikes": base + """, weekly AS (
+              SELECT src, CAST(date_trunc('week', sent_at) AS DATE) AS week, count(DISTINCT sent_at) AS n
+              FROM transmissions GROUP BY 1, 2),
+            starts AS (SELECT src, min(week) AS first FROM weekly GROUP BY src),
+            judged AS (
+              SELECT w.src, w.week, w.n, coalesce(sum(b.n), 0) AS s, coalesce(sum(b.n * b.n), 0) AS q
+              FROM weekly w JOIN starts f ON f.src = w.src AND w.week - f.first >= 140
+              LEFT JOIN weekly b ON b.src = w.src AND w.week - b.week BETWEEN 7 AND 140
+              GROUP BY w.src, w.week, w.n),
+            scored AS (
+              SELECT src, week, n, s / 20 AS baseline_mean,
+                     (20 * n - s) / greatest(20.0::DOUBLE, sqrt((20 * q - s * s)::DOUBLE)) AS score FROM judged)
+            SELECT * FROM scored WHERE score > 3""",
         "edge_weight_distribution": base + """SELECT weight, count(*) AS n_edges FROM edges
             GROUP BY weight ORDER BY weight""",
         "joint_degree_distribution": base + """SELECT out_degree, in_degree, count(*) AS n_nodes
@@ -373,7 +391,8 @@ DAILY_SENDER_VOLUME_SQL = REPORT_SQL["daily_sender_volume"]
 RECIPIENTS_PER_MESSAGE_DISTRIBUTION_SQL = REPORT_SQL["recipients_per_message_distribution"]
 BROADCAST_MESSAGES_SQL = REPORT_SQL["broadcast_messages"]
 REPLY_TIMES_SQL = REPORT_SQL["reply_times"]
-EDGE_WEIGHT_DISTRIBUTION_SQL = REPORT_SQL["edge_weight_distribution"]
+SENDER_ACTIVITY_SPIKES_SQL = REPORT_SQL["sender_activity_spikes"]
+EDGE_WEIGHT_DISTRIBUTION_SQL =REPORT_SQL["edge_weight_distribution"]
 JOINT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["joint_degree_distribution"]
 MONTHLY_EDGES_SQL = REPORT_SQL["monthly_edges"]
 MONTHLY_OUT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["monthly_out_degree_distribution"]
