@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mailnet.llm.words import Words, repeated, seen_before, slices, span_hashes, split_words, window_hashes
+from mailnet.llm.words import Words, mix, ranges, repeated, seen_before, slices, span_hashes, split_words, window_hashes
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -17,6 +17,8 @@ COUNTS = (
 SCHEMA = "doc_id bigint, source string, " + "".join(f"{c} bigint, " for c in COUNTS) + (
     "sketch bigint, line_hashes array<bigint>, line_words array<int>"
 )
+#: Least hashes kept per line.
+LINE_SKETCH = 4
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"!?.,;:'\"()[]{}-_=+/\\@^~`", np.uint8))
 _NORMAL = np.arange(256, dtype=np.uint8)  # lower case, and 0 for every digit
@@ -24,7 +26,7 @@ _NORMAL[65:91] += 32
 _NORMAL[48:58] = 48
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def measure_texts(docs: DataFrame, line_sketches: bool = False) -> DataFrame:
     """One row of counts per row of ``docs`` (``doc_id, source, text``).
 
     A null text has no words and one empty line. ``n_dup_lines`` counts lines
@@ -32,12 +34,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     inside five-word runs that the text holds more than once. ``line_hashes``
     has one hash per line, blind to letter case, digits and spacing (0: no
     word), and ``sketch`` is the least hash of all five-word runs, which
-    near-copies mostly share.
+    near-copies mostly share. With ``line_sketches``, a column of that name has
+    several least hashes per line, of its three-word runs; a line with few
+    changed words mostly shares one of them with the original.
     """
-    return docs.select("doc_id", "source", "text").mapInArrow(_measured, SCHEMA)
+    schema = SCHEMA + (", line_sketches array<array<bigint>>" if line_sketches else "")
+    return docs.select("doc_id", "source", "text").mapInArrow(lambda b: _measured(b, line_sketches), schema)
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(batches: Iterator[pa.RecordBatch], line_sketches: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
@@ -45,7 +50,11 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [part.column("doc_id"), part.column("source")]
             columns += [pa.array(counts[c].astype(np.int64)) for c in COUNTS]
             columns += [pa.array(sketch.view(np.int64)), *lines]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", *COUNTS, "sketch", "line_hashes", "line_words"])
+            names = ["doc_id", "source", *COUNTS, "sketch", "line_hashes", "line_words"]
+            if line_sketches:
+                columns.append(pa.ListArray.from_arrays(lines[0].offsets, _line_sketches(words)))
+                names.append("line_sketches")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def _counts(words: Words) -> tuple[dict[str, np.ndarray], np.ndarray, list[pa.Array]]:
@@ -105,6 +114,21 @@ def _line_bounds(words: Words) -> tuple[np.ndarray, ...]:
     return owner, np.searchsorted(words.starts, begin), np.searchsorted(words.starts, end), begin, end
 
 
+def _line_sketches(words: Words) -> pa.Array:
+    """Least hashes of the three-word runs of every line with a word; a shorter line is one run."""
+    _, first, last, _, _ = _line_bounds(words)
+    filled = last > first
+    bounds = np.concatenate(([0], np.cumsum(LINE_SKETCH * filled))).astype(np.int32)
+    first, last = first[filled], last[filled]
+    n = np.maximum(last - first - 2, 1)
+    starts = ranges(first, n)
+    runs = span_hashes(words.hashes(), starts, np.minimum(starts + 3, np.repeat(last, n)))
+    least = np.zeros((len(first), LINE_SKETCH), np.uint64)
+    for k in range(LINE_SKETCH if len(first) else 0):
+        least[:, k] = np.minimum.reduceat(mix(runs + np.uint64(k)), np.cumsum(n) - n)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(least.ravel().view(np.int64)))
+
+
 def _line_lists(words: Words, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
     normal = Words(_NORMAL[words.data], words.offsets, words.starts, words.ends, words.first).hashes()
     same = np.where(last > first, span_hashes(normal, first, last), np.uint64(0))

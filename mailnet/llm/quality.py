@@ -1,9 +1,11 @@
 """Remove lines that many documents of a host share, and reject what is left too thin.
 
 Menus, notices and other boilerplate stand in many otherwise different
-documents of one host. A line is counted once per different document: copies
-and near-copies mostly share their sketch, and a line that is frequent only
-because its document was copied stays.
+documents of one host. A line is counted once per different document, and
+documents are told apart by what they hold besides the host's common lines, so
+a long menu does not make its pages look alike. Copies and near-copies mostly
+count as one, and a line that is frequent only because its document was copied
+stays.
 """
 
 from __future__ import annotations
@@ -33,15 +35,10 @@ def judge_documents(
     ids share the union of their removed lines. Other columns are ignored.
     """
     spark = docs.sparkSession
-    measured = storage.write_table(measure_texts(docs), storage.fresh_dir(spark, "text-measures"))
+    measured = measure_texts(docs, line_sketches=True).withColumn("row", F.monotonically_increasing_id())
+    measured = storage.write_table(measured, storage.fresh_dir(spark, "text-measures"))
     measured = measured.withColumn("source", F.coalesce("source", F.lit("")))
-    held = measured.select("source", "sketch", F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
-    frequent = (
-        held.groupBy("source", "line", "sketch").agg(F.count("*").alias("n"))
-        .groupBy("source", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-        .where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n")))
-        .select("source", "line")
-    )
+    frequent = _boilerplate(measured, max_documents)
     lines = measured.select(
         "doc_id", "source", F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("at", "x")
     ).select("doc_id", "source", "at", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
@@ -52,8 +49,36 @@ def judge_documents(
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return measured.join(removed, "doc_id", "left").select(
-        *(c for c in measured.columns if c not in ("line_hashes", "line_words", "sketch")),
+        *(c for c in measured.columns if c not in ("line_hashes", "line_words", "sketch", "line_sketches", "row")),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         failed.alias("base_failed"),
         (~failed & (left >= least_share * F.col("n_words"))).alias("kept"),
     )
+
+
+def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
+    """``source, line`` of the lines that more than ``max_documents`` different documents of a host hold."""
+    spark = measured.sparkSession
+    held = measured.select("row", "source", F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
+    common = held.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    common = storage.write_table(common, storage.fresh_dir(spark, "common-lines"))
+    holders = held.join(common.select("source", "line"), ["source", "line"]).groupBy("row").agg(F.collect_list("line").alias("common"))
+    both = F.arrays_zip(F.col("line_hashes").alias("line"), F.col("line_sketches").alias("parts"))
+    holders = measured.select("row", "source", "sketch", both.alias("lines")).join(holders, "row")
+    holders = storage.write_table(holders, storage.fresh_dir(spark, "common-line-holders"))
+
+    # A common line with a few changed words tells near-copies apart no more than the line itself.
+    is_common = lambda x: F.array_contains("common", x["line"])
+    parts = holders.select("source", F.explode(F.flatten(F.filter("lines", is_common)["parts"])).alias("part")).distinct()
+    own = holders.select("row", "source", F.explode(F.filter("lines", lambda x: (x["line"] != 0) & ~is_common(x))).alias("x"))
+    own = own.select("row", "source", "x.*")
+    changed = own.select("source", "line", F.explode("parts").alias("part")).join(parts, ["source", "part"], "left_semi")
+    own = own.join(changed.select("source", "line").distinct(), ["source", "line"], "left_anti")
+    own = own.groupBy("row").agg(F.xxhash64(*(F.min(F.col("parts")[k]) for k in range(2))).alias("own"))
+    return (
+        holders.join(own, "row", "left").select("source", F.coalesce("own", "sketch").alias("identity"), F.explode("common").alias("line"))
+        .groupBy("source", "line", "identity").agg(F.count("*").alias("n"))
+        .groupBy("source", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+        .where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n")))
+        .select("source", "line")
+    )

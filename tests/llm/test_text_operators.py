@@ -76,6 +76,21 @@ def test_boilerplate_is_removed_and_copies_are_kept(spark):
     assert not got[60]["kept"]
 
 
+def test_a_long_menu_does_not_make_its_pages_look_alike(spark):
+    menu = [" ".join(f"menu{'abcdefghij'[k]}{'abcdefghijklmnopqrst'[j]}" for j in range(20)) for k in range(10)]
+    letters = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
+    own = lambda i, n: " ".join(f"own{letters(i)}{'abcdefghijklmnopqrstuvwxyz'[k]}" for k in range(n))
+    rows = [(i, "\n".join([*menu, own(i, 20)]), "pages") for i in range(200)]
+    article = [own(900 + k, 25) for k in range(10)]
+    for i in range(200, 400):  # near-copies with one changed word
+        lines = [line.split() for line in article]
+        lines[i % 10][i % 25] = f"changed{letters(i)}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "copies"))
+    got = {r["doc_id"]: r for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i]["removed_lines"] == [*range(10)] and not got[i]["kept"] for i in range(200))
+    assert all(got[i]["removed_lines"] == [] and got[i]["kept"] for i in range(200, 400))
+
+
 def test_later_blocks_of_lines_are_deleted(spark):
     line = lambda k: f"line {'abcdefghijkl'[k]} " + " ".join("abcdefghijkl"[(k + j) % 12] * 3 for j in range(10))
     rows = [(1, "\n".join(map(line, range(6)))), (2, "\n".join([line(7), line(2), "", line(3), line(8)])), (3, f"{line(9)}\nshort\n{line(1)}"), (4, "short")]
