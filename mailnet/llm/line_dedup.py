@@ -1,9 +1,10 @@
 """Delete passages of whole lines that an earlier document already has.
 
-Each line points to the first document that holds it, so overlapping documents
-are found without listing all pairs, however many share a line. The later
-document is aligned with the earlier one by patience diff, and the blocks of
-lines that both have in the same order are deleted from the later one.
+Each short run of lines points to the first document that holds it, so
+overlapping documents are found without listing all pairs, however many share a
+run. The later document is aligned with the earlier one by patience diff, and
+the blocks of lines that both have in the same order are deleted from the later
+one, as are shared runs that the alignment leaves out because they moved.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailnet import storage
 from mailnet.llm.measures import list_lines
+from mailnet.llm.words import seen_before, span_hashes
 
 
 def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
@@ -27,7 +30,8 @@ def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
     document (smaller id) has as well. A block is a run of lines, equal but for
     letter case, digits and spacing, that has at least ``least_words`` words;
     lines without words may lie between them and stay. Partners of a document are the first
-    holders of its lines that share ``least_words`` words with it. Lines
+    holders of its shortest runs of lines with ``least_words`` words, so every
+    line of a block has a partner that holds it within such a run. Lines
     repeated within one document stay. Null or empty texts have no blocks, rows
     with a null id are left out, and of rows that repeat an id the one whose
     lines sort first counts. Other columns are ignored.
@@ -36,13 +40,12 @@ def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
     measured = list_lines(docs.where("doc_id is not null"))
     lines = measured.groupBy("doc_id").agg(F.min(F.struct("line_hashes", "line_words")).alias("l")).select("doc_id", "l.*")
     lines = storage.write_table(lines, storage.fresh_dir(spark, "document-lines"))
-    held = lines.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("line_hashes", "line_words"))).alias("x"))
-    held = held.select("doc_id", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words")).where("line != 0")
-    first = held.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).where("n > 1").select("line", "earlier")
-    pairs = held.join(first, "line").where("earlier < doc_id").groupBy("doc_id", "earlier").agg(F.sum("words").alias("words"))
-    pairs = pairs.where(F.col("words") >= least_words).select("doc_id", "earlier")
+    runs = lines.mapInArrow(lambda batches: _runs(batches, least_words), "doc_id bigint, run bigint, start int, stop int")
+    runs = storage.write_table(runs, storage.fresh_dir(spark, "line-runs"))
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).where("n > 1").select("run", "earlier")
+    pairs = runs.join(first, "run").where("earlier < doc_id").groupBy("doc_id", "earlier").agg(F.collect_list(F.array("start", "stop")).alias("runs"))
     partners = lines.select(F.col("doc_id").alias("earlier"), F.col("line_hashes").alias("earlier_lines"))
-    found = pairs.join(partners, "earlier").join(lines, "doc_id").select("doc_id", "line_hashes", "line_words", "earlier_lines")
+    found = pairs.join(partners, "earlier").join(lines, "doc_id").select("doc_id", "line_hashes", "line_words", "earlier_lines", "runs")
     removed = found.mapInArrow(lambda batches: _aligned(batches, least_words), "doc_id bigint, removed array<int>")
     removed = removed.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed_lines"))
     return lines.select("doc_id", F.size("line_hashes").alias("n_lines")).join(removed, "doc_id", "left").select(
@@ -50,13 +53,44 @@ def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
     )
 
 
+def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """The shortest run with ``least_words`` words from each line on, and up to each line; lines without words aside.
+
+    Runs from a line on miss the last lines of a block, and runs up to a line
+    its first ones; together they cover it. Of equal runs in one document the
+    first counts.
+    """
+    for batch in batches:
+        lists = batch.column("line_hashes")
+        counts = lists.value_lengths().to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes, words = lists.flatten().to_numpy(), batch.column("line_words").flatten().to_numpy()
+        filled = hashes != 0
+        hashes, words, owner, place = hashes[filled].view(np.uint64), words[filled], owner[filled], place[filled]
+        total, n = np.concatenate(([0], np.cumsum(words, dtype=np.int64))), len(owner)
+        start = np.concatenate((np.arange(n), np.searchsorted(total, total[1:] - least_words, "right") - 1))
+        stop = np.concatenate((np.searchsorted(total, total[:-1] + least_words), np.arange(1, n + 1)))
+        inside = (start >= 0) & (stop <= n)
+        start, stop = start[inside], stop[inside]
+        inside = owner[start] == owner[stop - 1]
+        start, stop = np.divmod(np.unique(start[inside] * (n + 1) + stop[inside]), n + 1)
+        run = span_hashes(hashes, start, stop)
+        new = ~seen_before(run, owner[start])
+        start, stop, run = start[new], stop[new], run[new]
+        ids = batch.column("doc_id").to_numpy()[owner[start]]
+        columns = [ids, run.view(np.int64), place[start].astype(np.int32), (place[stop - 1] + 1).astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "run", "start", "stop"])
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, removed = [], []
-        for doc_id, lines, words, earlier in zip(*(c.to_pylist() for c in batch.columns)):
-            if found := shared_lines(lines, words, earlier, least_words):
-                ids.append(doc_id)
-                removed.append(found)
+        for doc_id, lines, words, earlier, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            found = set(shared_lines(lines, words, earlier, least_words))
+            found.update(i for start, stop in runs for i in range(start, stop) if lines[i])
+            ids.append(doc_id)
+            removed.append(sorted(found))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "removed"])
 
 

@@ -98,6 +98,16 @@ def test_later_blocks_of_lines_are_deleted(spark):
     assert got == {1: [], 2: [1, 3], 3: [], 4: []}
 
 
+def test_blocks_are_found_whatever_holds_their_single_lines(spark):
+    line = lambda k: " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[k]}{c}" for c in "uvwxyz")
+    block = [line(k) for k in range(10)]
+    rows = [(k, f"{line(10 + k)}\n{block[k]}") for k in range(10)] + [(10, "\n".join(block[::-1]))]
+    rows += [(11, "\n".join([line(20), *block, "end"])), (12, "\n".join([line(21), *block[:5], "", *block[5:], "end", line(22)]))]
+    rows += [(13, "\n".join([*block[5:], line(23), *block[:5]]))]
+    got = {r["doc_id"]: r["removed_lines"] for r in line_dedup.common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: [] for k in range(12)} | {12: [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12], 13: [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]}
+
+
 def test_patience_aligns_in_order():
     assert line_dedup.patience([1, 2, 3, 4, 5], [9, 2, 8, 4, 5]) == [(1, 1), (3, 3), (4, 4)]
     assert line_dedup.patience([1, 2, 3], []) == []
