@@ -94,7 +94,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             # A run in which six words recur may hold the same window twice.
             recurs = np.zeros(len(hashes) + size, bool)
             _, grams = window_hashes(Words(words.data, words.offsets, words.starts, words.ends, np.array([0, len(hashes)])), hashes, ANCHOR_WORDS)
-            for back in range(1, size - ANCHOR_WORDS + 1):
+            for back in range(1, size - ANCHOR_WORDS + 2):
                 recurs[back : len(grams)] |= grams[back:] == grams[:-back]
             before = np.concatenate(([0], np.cumsum(recurs)))
             times = 1 + (before[start + n + size - ANCHOR_WORDS] > before[start])

@@ -31,6 +31,14 @@ def test_passages_that_start_earlier_are_removed(odd_docs, odd_texts):
     assert got == want
 
 
+def test_phrases_repeated_back_to_back_are_removed(spark):
+    letters = "abcdefghijklmnopqrst"
+    rows = [(n, " ".join([f"{letters[n - 1]}{c}" for c in letters[:n]] * (60 // n + 1))) for n in range(1, 21)]
+    for r in passages.repeated_words(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        # Every window from the second turn of the phrase on has an earlier copy.
+        assert r["n_words"] - r["n_removed"] == r["doc_id"], r["doc_id"]
+
+
 def test_common_anchors_are_split_without_loss(odd_docs, monkeypatch):
     want = {tuple(r) for r in passages.repeated_words(odd_docs).collect()}
     monkeypatch.setattr(passages, "COMMON_ANCHOR", 3)
