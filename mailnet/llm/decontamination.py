@@ -3,7 +3,7 @@
 Numbers, units and names become typed placeholders. Documents and benchmark
 items whose templates share a run of words are joined on its hash; such a pair
 counts if the document holds most of the item's template and fills each of its
-slots consistently. Only built-in Spark expressions touch the texts.
+slots consistently, as a whole or in any one place. Only built-in Spark expressions touch the texts.
 """
 
 from __future__ import annotations
@@ -38,7 +38,10 @@ def contaminated_documents(
     them and with placeholders. A pair counts if the document holds at least
     ``least_share`` of the item's runs of ``size`` template words, and at least
     ``least_consistent`` of the item's distinct slot values each stand for one
-    value in the document. Runs of placeholders only are not compared. A
+    value in the document. Both are judged over the whole document and over
+    each place where the item occurs, and one that passes is enough: further
+    variants of a question do not hide it. The row describes the one with the
+    largest share. Runs of placeholders only are not compared. A
     passage of ``size + stride - 1`` unchanged template words is always found.
     Items shorter than ``size`` words, and null or empty texts, match nothing;
     so do rows with a null id. Repeated rows count once. Other columns are
@@ -48,7 +51,7 @@ def contaminated_documents(
     documents = docs.where("doc_id is not null").select("doc_id", _words(template(F.col("text"))).alias("words"))
     items = benchmark.where("item_id is not null").select("item_id", *_aligned("text"))
     items = items.select("item_id", F.posexplode(_runs("words", size, 1)).alias("at", "hash"), "words", "raw")
-    items = items.where("hash is not null").select("item_id", "hash", "at", _slots("at", size).alias("item_slots"))
+    items = items.where("hash is not null").select("item_id", "hash", "at", F.size("words").alias("length"), _slots("at", size).alias("item_slots"))
     items = storage.write_table(items, storage.fresh_dir(spark, "benchmark-runs"))
 
     heads = documents.select("doc_id", F.explode(_runs("words", size, stride)).alias("hash"))
@@ -57,19 +60,32 @@ def contaminated_documents(
 
     near = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
     runs = near.select("doc_id", *_aligned("text")).select("doc_id", F.posexplode(_runs("words", size, 1)).alias("at", "hash"), "words", "raw")
-    runs = runs.join(items.select("hash").distinct(), "hash", "left_semi").select("doc_id", "hash", _slots("at", size).alias("doc_slots")).distinct()
+    runs = runs.join(items.select("hash").distinct(), "hash", "left_semi").select("doc_id", "hash", F.col("at").alias("doc_at"), _slots("at", size).alias("doc_slots")).distinct()
     matched = runs.join(items, "hash").join(pairs, ["doc_id", "item_id"], "left_semi")
     slots = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda s: s["item_slots"].isNotNull())
-    found = matched.groupBy("doc_id", "item_id").agg(
+    found = matched.withColumn("place", F.explode(_places())).groupBy("doc_id", "item_id", "place").agg(
         F.count_distinct("at").alias("runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("filled")
     )
     values = F.array_distinct(F.transform("filled", lambda s: s["item_slots"]))
     clear = F.filter(values, lambda v: F.size(F.filter("filled", lambda s: s["item_slots"] == v)) == 1)
     total = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
-    return found.join(total, "item_id").select(
+    judged = found.join(total, "item_id").select(
         "doc_id", "item_id", (F.col("runs") / F.col("total")).alias("share"), F.size(values).alias("slots"),
         F.when(F.size(values) > 0, F.size(clear) / F.size(values)).otherwise(1.0).alias("consistent"),
     ).where((F.col("share") >= least_share) & (F.col("consistent") >= least_consistent))
+    best = judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent", "slots")).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", "best.slots", "best.consistent")
+
+
+def _places() -> Column:
+    """Where in the document the item would start: null for anywhere, and two overlapping ranges.
+
+    A range is at most as long as the item, so that one occurrence, also with
+    some words more or less, lies in one of them and the next one does not.
+    """
+    half = F.greatest(F.floor(F.col("length") / 2), F.lit(1))
+    at = F.floor((F.col("doc_at") - F.col("at")) / half)
+    return F.array(F.lit(None).cast("bigint"), at, at - 1)
 
 
 def template(text: Column) -> Column:

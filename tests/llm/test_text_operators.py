@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from mailnet.llm import language_model, line_dedup, measures, passages, quality, secrets, similarity
+from mailnet.llm import decontamination, language_model, line_dedup, measures, passages, quality, secrets, similarity
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -124,6 +124,15 @@ def test_patience_aligns_in_order():
     assert all(a[i] == b[j] for i, j in pairs) and pairs == sorted(pairs) and len({j for _, j in pairs}) == len(pairs) >= 4
 
 
+def test_variants_do_not_hide_a_copied_question(spark):
+    # The questions are made up for this test.
+    ask = lambda a, b, c: f"a farmer sells {a} eggs and {b} melons at the market and then buys {c} seeds for the next spring"
+    texts = {1: f"{ask(12, 7, 30)} {ask(15, 8, 44)}", 2: f"{ask(3, 4, 5)} so {ask(6, 8, 9)}", 3: "a farmer sells 12 eggs", 4: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, ask(12, 7, 30))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.contaminated_documents(docs, benchmark).collect()) == [1, 2]
+
+
 def test_language_model_equals_its_formula(spark, odd_docs, odd_texts):
     tokens = {i: [*words(t, lower=True), None] for i, t in odd_texts.items()}
     train = [i for i in tokens if i % 4]
