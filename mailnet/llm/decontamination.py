@@ -29,7 +29,7 @@ _STEPS = (
 
 
 def contaminated_documents(
-    docs: DataFrame, benchmark: DataFrame, size: int = 5, stride: int = 4, least_share: float = 0.5, least_consistent: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, size: int = 5, least_share: float = 0.5, least_consistent: float = 0.5
 ) -> DataFrame:
     """``doc_id, item_id, share, slots, consistent`` of every pair that counts.
 
@@ -41,8 +41,8 @@ def contaminated_documents(
     value in the document. Both are judged over the whole document and over
     each place where the item occurs, and one that passes is enough: further
     variants of a question do not hide it. The row describes the one with the
-    largest share. Runs of placeholders only are not compared. A
-    passage of ``size + stride - 1`` unchanged template words is always found.
+    largest share. Runs of placeholders only are not compared; any
+    other run of ``size`` unchanged template words is always found.
     Items shorter than ``size`` words, and null or empty texts, match nothing;
     so do rows with a null id. Repeated rows count once. Other columns are
     ignored.
@@ -50,16 +50,16 @@ def contaminated_documents(
     spark = docs.sparkSession
     documents = docs.where("doc_id is not null").select("doc_id", _words(template(F.col("text"))).alias("words"))
     items = benchmark.where("item_id is not null").select("item_id", *_aligned("text"))
-    items = items.select("item_id", F.posexplode(_runs("words", size, 1)).alias("at", "hash"), "words", "raw")
+    items = items.select("item_id", F.posexplode(_runs("words", size)).alias("at", "hash"), "words", "raw")
     items = items.where("hash is not null").select("item_id", "hash", "at", F.size("words").alias("length"), _slots("at", size).alias("item_slots"))
     items = storage.write_table(items, storage.fresh_dir(spark, "benchmark-runs"))
 
-    heads = documents.select("doc_id", F.explode(_runs("words", size, stride)).alias("hash"))
+    heads = documents.select("doc_id", F.explode(_runs("words", size)).alias("hash"))
     pairs = heads.join(items.select("hash", "item_id").distinct(), "hash").select("doc_id", "item_id").distinct()
     pairs = storage.write_table(pairs, storage.fresh_dir(spark, "benchmark-pairs"))
 
     near = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
-    runs = near.select("doc_id", *_aligned("text")).select("doc_id", F.posexplode(_runs("words", size, 1)).alias("at", "hash"), "words", "raw")
+    runs = near.select("doc_id", *_aligned("text")).select("doc_id", F.posexplode(_runs("words", size)).alias("at", "hash"), "words", "raw")
     runs = runs.join(items.select("hash").distinct(), "hash", "left_semi").select("doc_id", "hash", F.col("at").alias("doc_at"), _slots("at", size).alias("doc_slots")).distinct()
     matched = runs.join(items, "hash").join(pairs, ["doc_id", "item_id"], "left_semi")
     slots = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda s: s["item_slots"].isNotNull())
@@ -111,10 +111,10 @@ def _aligned(text: str) -> list[Column]:
     return [both["word"].alias("words"), both["raw"].alias("raw")]
 
 
-def _runs(words: str, size: int, stride: int) -> Column:
-    """Hashes of every ``stride``-th run of words; null for a run of placeholders only."""
+def _runs(words: str, size: int) -> Column:
+    """Hashes of every run of words; null for a run of placeholders only."""
     last = F.size(words) - size
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
     def run(i: Column) -> Column:
         part = [F.get(words, i + k) for k in range(size)]

@@ -133,6 +133,14 @@ def test_variants_do_not_hide_a_copied_question(spark):
     assert sorted(r["doc_id"] for r in decontamination.contaminated_documents(docs, benchmark).collect()) == [1, 2]
 
 
+def test_short_questions_are_found_at_every_place(spark):
+    # The question is made up for this test.
+    rows = [(k, f"{'well ' * k}what is 12 times 7? nobody knows") for k in range(8)]
+    benchmark = spark.createDataFrame([(1, "What is 12 times 7?")], "item_id long, text string")
+    found = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(r["doc_id"] for r in found.collect()) == [*range(8)]
+
+
 def test_language_model_equals_its_formula(spark, odd_docs, odd_texts):
     tokens = {i: [*words(t, lower=True), None] for i, t in odd_texts.items()}
     train = [i for i in tokens if i % 4]
