@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailnet import storage
 from mailnet.llm import (
-    classifier, decontamination, language_model, line_dedup, measures, passages, pieces, quality, secrets, similarity, urls,
+    classifier, decontamination, infilling, language_model, line_dedup, measures, mixing, passages, pieces, quality, secrets,
+    similarity, urls,
 )
 
 URL_RULES = (
@@ -102,3 +103,20 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_line_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of every document in blocks that an earlier document has too."""
     return line_dedup.common_blocks(_table(spark, sf_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mix in which sources weigh 5, 2, 1 and so on by name."""
+    docs = _table(spark, sf_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row per source
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (place - 1) % 3 + 1)
+    return mixing.mix_documents(docs, docs.select("source").distinct().select("source", weight.alias("weight")))
+
+
+def infilling_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and the text restored from that."""
+    made = infilling.rearrange(_table(spark, sf_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -40,6 +40,14 @@ def odd_docs(spark, odd_texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
 
+@pytest.fixture(scope="session")
+def odd_tables(odd_docs, tmp_path_factory) -> str:
+    """A folder whose documents table holds the texts."""
+    folder = str(tmp_path_factory.mktemp("odd-tables"))
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
