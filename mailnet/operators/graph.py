@@ -14,6 +14,7 @@ Nodes are addresses and compare by code point, as Spark compares strings.
 from __future__ import annotations
 
 from itertools import count
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -453,3 +454,113 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             F.struct("other", "dst") > F.struct("turn", "src")).select(F.col("src").alias("node")).distinct()
         moved = movers.join(waiting, "node", "left_anti").select("node", "best")
         labels = rounds.keep(labels.join(moved, "node", "left").select("node", F.coalesce("best", "label").alias("label")))
+
+
+# ------------------------------------------------------------------ backbone
+
+def contact_backbone(edges: DataFrame) -> DataFrame:
+    """``a, b, weight``: the strongest ties that connect all that is connected, without a cycle.
+
+    A tie's weight is that of its edges both ways, and ``a < b``. Of equally
+    heavy ties the one with the smaller ends ranks higher, so there is exactly
+    one such forest. Each round picks the highest tie that leaves every
+    component found so far and merges what these join (Borůvka's method), so
+    the number of components at least halves.
+    """
+    ties = edges.where(F.col("src") != F.col("dst")).groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.sum("weight").alias("weight"))
+    rounds = _Rounds(edges.sparkSession, "backbone")
+    rank = F.struct((-F.col("weight")).alias("order"), "a", "b", "from", "to")
+    left = rounds.keep(ties.select("*", F.col("a").alias("from"), F.col("b").alias("to")))
+    backbone = left.select("a", "b", "weight").limit(0)
+    while not left.isEmpty():
+        best = left.select(F.explode(F.array("from", "to")).alias("part"), rank.alias("tie")).groupBy("part").agg(F.min("tie").alias("tie"))
+        picked = checkpoint(best.select("tie.*").distinct())
+        backbone = backbone.unionByName(picked.select("a", "b", (-F.col("order")).alias("weight")))
+        merged = checkpoint(weakly_connected_components(picked.select(F.col("from").alias("src"), F.col("to").alias("dst"))))
+        moved = left.join(merged.select(F.col("node").alias("from"), F.col("component").alias("f")), "from").join(
+            merged.select(F.col("node").alias("to"), F.col("component").alias("t")), "to").where("f != t")
+        # Of the ties between two components only the highest can still be picked.
+        ends = moved.select("a", "b", "weight", F.least("f", "t").alias("from"), F.greatest("f", "t").alias("to"))
+        left = rounds.keep(ends.groupBy("from", "to").agg(F.min(rank).alias("tie")).select(
+            "tie.a", "tie.b", (-F.col("tie.order")).alias("weight"), "from", "to"))
+    return backbone
+
+
+# --------------------------------------------------------------- betweenness
+
+def approx_betweenness(
+    edges: DataFrame, tolerance: float = 0.01, failure: float = 1e-3, batch_sources: int = 1_000, seed: int = 7
+) -> DataFrame:
+    """``node, score_est``: the share of shortest paths that run through each node, between 0 and 1.
+
+    For random sources, shortest paths are counted outwards hop by hop, and the
+    share of them that each node carries is added up on the way back (Brandes,
+    "A Faster Algorithm for Betweenness Centrality", 2001). Sources are taken in
+    random batches of about ``batch_sources`` until every score is within
+    ``tolerance`` of the exact one, but for a chance of ``failure`` (an empirical
+    Bernstein bound), or until all are done and the scores are exact. A score
+    that is 0 is estimated as 0.
+    """
+    spark = edges.sparkSession
+    nodes = checkpoint(nodes_of(edges))
+    n = nodes.count()
+    if n < 3:
+        return nodes.select("node", F.lit(0.0).alias("score_est"))
+    arcs = checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    batches = -(-n // batch_sources)
+    dealt = nodes.select("node", F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(batches)).alias("batch"))
+    rounds, done, sums = _Rounds(spark, "betweenness"), 0, None
+    for i in range(batches):
+        sources = checkpoint(dealt.where(F.col("batch") == i).select("node"))
+        done += sources.count()
+        found = _dependencies(arcs, sources, n)
+        if sums is not None:
+            found = found.unionByName(sums).groupBy("node").agg(F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+        sums = rounds.keep(found)
+        if done < n and done and sums.select(F.max(_bernstein(done, failure / n / (i + 1) / (i + 2)))).first()[0] <= tolerance:
+            break
+    score = F.coalesce("total", F.lit(0.0)) / done * n / (n - 1)
+    return nodes.join(sums, "node", "left").select("node", score.alias("score_est"))
+
+
+def _bernstein(samples: int, failure: float) -> Column:
+    """How far the mean of values between 0 and 1 may be off, from their ``total`` and ``squares``."""
+    spread = F.greatest(F.lit(0.0), F.col("squares") / samples - F.pow(F.col("total") / samples, 2))
+    return F.sqrt(2 * spread * log(3 / failure) / samples) + 3 * log(3 / failure) / samples
+
+
+def _dependencies(arcs: DataFrame, sources: DataFrame, n: int) -> DataFrame:
+    """``node, total, squares``: sums over ``sources`` of the share of other nodes that each node leads to."""
+    spark, folders = arcs.sparkSession, []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folders.append(storage.fresh_dir(spark, "graph-paths"))
+        return storage.write_table(df, folders[-1])
+
+    levels = [keep(sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths")))]
+    reached = levels[0].select("source", "node")
+    while True:
+        step = levels[-1].join(arcs, F.col("node") == F.col("src")).groupBy("source", F.col("dst").alias("node")).agg(F.sum("paths").alias("paths"))
+        level = keep(step.join(reached, ["source", "node"], "left_anti"))
+        if level.isEmpty():
+            break
+        levels.append(level)
+        reached = reached.unionByName(level.select("source", "node"))
+    carried = None
+    shares = []
+    for level in reversed(levels[1:]):
+        share = F.lit(0.0)
+        if carried is not None:
+            level, share = level.join(carried, ["source", "node"], "left"), F.coalesce(F.col("paths") * F.col("passed"), F.lit(0.0))
+        shares.append(keep(level.select("source", "node", "paths", share.alias("share"))))
+        carried = shares[-1].join(arcs, F.col("node") == F.col("dst")).groupBy("source", F.col("src").alias("node")).agg(
+            F.sum((1 + F.col("share")) / F.col("paths")).alias("passed"))
+    total = levels[0].select("node", F.lit(0.0).alias("share"))
+    for share in shares:
+        total = total.unionByName(share.select("node", "share"))
+    part = F.col("share") / (n - 2)
+    result = checkpoint(total.groupBy("node").agg(F.sum(part).alias("total"), F.sum(part * part).alias("squares")))
+    for folder in folders:
+        storage.remove_own(spark, folder)
+    return result

@@ -176,3 +176,18 @@ def degree_shift(first: DataFrame, second: DataFrame) -> DataFrame:
     o1 = F.coalesce("out_first", F.lit(0).cast("long"))
     o2 = F.coalesce("out_second", F.lit(0).cast("long"))
     return joined.select("node", o1.alias("out_first"), o2.alias("out_second"), (o2 - o1).alias("delta"))
+
+
+def traffic_cube(transmissions: DataFrame) -> DataFrame:
+    """``sender_domain, month, weekday, transmissions, senders`` with all subtotals; null stands for "all".
+
+    Months and weekdays (1 for Monday) are those of the UTC send date. Mail is
+    counted per sender first, so the subtotals are formed from few rows.
+    """
+    day = C.utc_date("sent_at")
+    per_sender = transmissions.groupBy(
+        "src", F.substring_index("src", "@", -1).alias("sender_domain"), C.utc_month("sent_at").alias("month"),
+        (F.weekday(day) + 1).alias("weekday"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_sender.cube("sender_domain", "month", "weekday").agg(
+        F.sum("n").alias("transmissions"), F.count_distinct("src").alias("senders"))

@@ -15,6 +15,7 @@ from mailnet.functions.bounds import check_range
 from mailnet.operators import degrees as D
 from mailnet.operators import graph as G
 from mailnet.operators import roles
+from mailnet.operators.aliases import alias_groups
 from mailnet.plans.archive import DOMAIN, REVIEW_END, REVIEW_START, build_archive_network
 from mailnet.sources import read_time_ranges
 
@@ -110,13 +111,29 @@ def future_contact_scores(
     return roles.silent_pairs(net.transmissions(), first["start_at"], first["end_at"], bounds[next_period]["end_at"])
 
 
+def approx_betweenness(spark, tables_dir, domain: str = DOMAIN):
+    """``node, score_est``: which addresses sit between groups."""
+    return G.approx_betweenness(_edges(spark, tables_dir, domain))
+
+
+def contact_backbone(spark, tables_dir, domain: str = DOMAIN):
+    """``a, b, weight``: the strongest ties that still connect everyone who is connected."""
+    return G.contact_backbone(_edges(spark, tables_dir, domain))
+
+
+def address_alias_groups(spark, tables_dir, domain: str = DOMAIN):
+    """``node, alias_group``: addresses that probably belong to one person."""
+    return alias_groups(G.nodes_of(_edges(spark, tables_dir, domain)))
+
+
 def joint_degree_table(spark, tables_dir, domain: str = DOMAIN) -> DataFrame:
     """``node, out_degree, in_degree`` of the archive's network."""
     return D.node_degrees(_edges(spark, tables_dir, domain))
 
 
 __all__ = [
-    "address_role_clusters", "approx_hop_distribution", "community_labels", "degree_power_law_fit",
+    "address_alias_groups", "address_role_clusters", "approx_betweenness", "approx_hop_distribution", "community_labels",
+    "contact_backbone", "degree_power_law_fit",
     "earliest_arrival_from_address", "future_contact_scores", "hits_scores",
     "hop_distance_from_address", "joint_degree_table", "k_core_numbers",
     "strongly_connected_components", "triangle_counts", "weakly_connected_components",

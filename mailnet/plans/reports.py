@@ -17,10 +17,12 @@ from mailnet import storage
 from mailnet.functions import columns as C
 from mailnet.operators import approx as X
 from mailnet.operators import degrees as D
+from mailnet.operators import history
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
 from mailnet.operators import periods as P
 from mailnet.operators import reports as R
+from mailnet.operators.motifs import follow_up_counts
 from mailnet.plans.archive import DOMAIN, build_archive_network
 from mailnet.sources import read_mail_archive, read_time_ranges
 
@@ -104,6 +106,27 @@ def sender_activity_spikes(spark, tables_dir, domain: str = DOMAIN):
     return R.activity_spikes(archive_transmissions(spark, tables_dir, domain))
 
 
+def temporal_motif_counts(spark, tables_dir, domain: str = DOMAIN):
+    """``motif, n``: how internal mail follows on mail within an hour."""
+    return follow_up_counts(archive_transmissions(spark, tables_dir, domain))
+
+
+def traffic_cube(spark, tables_dir, domain: str = DOMAIN):
+    """Internal mail by the sender's subdomain, month and weekday, with all subtotals."""
+    return R.traffic_cube(archive_transmissions(spark, tables_dir, domain))
+
+
+def network_as_of(spark, tables_dir, out_dir=None, domain: str = DOMAIN):
+    """Every weight that each pair has held, and when it was known; written with the archive's quarantine.
+
+    :func:`mailnet.operators.history.edges_as_of` gives the network at an instant from it.
+    """
+    net = build_archive_network(spark, tables_dir, out_dir, domain)
+    storage.write_table(net.quarantine(), storage.join_path(net.out_dir, "quarantine"))
+    known = history.known_transmissions(net.ok_envelopes(), domain)
+    return storage.write_table(history.edge_history(known), storage.join_path(net.out_dir, "edge_history"))
+
+
 def edge_weight_distribution(spark, tables_dir, domain: str = DOMAIN):
     """Number of edges per weight, ascending."""
     return R.edge_weight_distribution(archive_edges(spark, tables_dir, domain))
@@ -321,6 +344,26 @@ def _report_sql() -> dict[str, str]:
               SELECT src, week, n, s / 20 AS baseline_mean,
                      (20 * n - s) / greatest(20.0::DOUBLE, sqrt((20 * q - s * s)::DOUBLE)) AS score FROM judged)
             SELECT * FROM scored WHERE score > 3""",
+        "temporal_motif_counts": base + """, pairs AS (
+              SELECT CASE WHEN y.src = x.src AND y.dst = x.dst THEN 'repeat' WHEN y.src = x.dst AND y.dst = x.src THEN 'return'
+                          WHEN y.src = x.dst THEN 'chain' WHEN y.src = x.src THEN 'fork'
+                          WHEN y.dst = x.dst THEN 'gather' WHEN y.dst = x.src THEN 'feed' END AS motif
+              FROM transmissions x JOIN transmissions y
+                ON y.sent_at > x.sent_at AND y.sent_at <= x.sent_at + INTERVAL 1 HOUR)
+            SELECT m.motif, count(p.motif) AS n
+            FROM (VALUES ('repeat'), ('return'), ('chain'), ('fork'), ('gather'), ('feed')) m(motif)
+            LEFT JOIN pairs p USING (motif) GROUP BY m.motif""",
+        "traffic_cube": base + """SELECT sender_domain, month, weekday, count(*) AS transmissions, count(DISTINCT src) AS senders
+            FROM (SELECT src, split_part(src, '@', 2) AS sender_domain, strftime(sent_at, '%Y-%m') AS month,
+                         CAST(isodow(sent_at) AS INTEGER) AS weekday FROM transmissions)
+            GROUP BY CUBE (sender_domain, month, weekday) HAVING count(*) > 0""",
+        "network_as_of": base + """, known AS (
+              SELECT src, dst, sent_at, min(ingested_at) AS known_at FROM (
+                SELECT src, unnest(recipients) AS dst, sent_at, ingested_at FROM reasons WHERE reason IS NULL)
+              SEMI JOIN transmissions USING (src, dst, sent_at) GROUP BY 1, 2, 3),
+            steps AS (SELECT src, dst, known_at, count(*) AS n FROM known GROUP BY 1, 2, 3)
+            SELECT src, dst, CAST(sum(n) OVER pair AS BIGINT) AS weight, known_at AS known_from, lead(known_at) OVER pair AS known_to
+            FROM steps WINDOW pair AS (PARTITION BY src, dst ORDER BY known_at)""",
         "edge_weight_distribution": base + """SELECT weight, count(*) AS n_edges FROM edges
             GROUP BY weight ORDER BY weight""",
         "joint_degree_distribution": base + """SELECT out_degree, in_degree, count(*) AS n_nodes
@@ -392,7 +435,10 @@ RECIPIENTS_PER_MESSAGE_DISTRIBUTION_SQL = REPORT_SQL["recipients_per_message_dis
 BROADCAST_MESSAGES_SQL = REPORT_SQL["broadcast_messages"]
 REPLY_TIMES_SQL = REPORT_SQL["reply_times"]
 SENDER_ACTIVITY_SPIKES_SQL = REPORT_SQL["sender_activity_spikes"]
-EDGE_WEIGHT_DISTRIBUTION_SQL =REPORT_SQL["edge_weight_distribution"]
+TEMPORAL_MOTIF_COUNTS_SQL = REPORT_SQL["temporal_motif_counts"]
+TRAFFIC_CUBE_SQL = REPORT_SQL["traffic_cube"]
+NETWORK_AS_OF_SQL = REPORT_SQL["network_as_of"]
+EDGE_WEIGHT_DISTRIBUTION_SQL = REPORT_SQL["edge_weight_distribution"]
 JOINT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["joint_degree_distribution"]
 MONTHLY_EDGES_SQL = REPORT_SQL["monthly_edges"]
 MONTHLY_OUT_DEGREE_DISTRIBUTION_SQL = REPORT_SQL["monthly_out_degree_distribution"]
