@@ -4,6 +4,10 @@ The vocabulary of a SentencePiece model becomes a double-array trie over
 bytes. Each distinct word of a batch is segmented once; all of them advance
 through the trie and through the Viterbi table together. Characters without a
 piece fall back to the byte pieces, so every text can be restored exactly.
+
+A vocabulary of merges has no probabilities, only the order in which its pieces
+were merged, the most frequent first. By Zipf's law a piece's frequency falls in
+proportion to its rank, which gives the log scores that Unigram needs.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ class Vocabulary:
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read pieces and scores of a SentencePiece model with byte fallback."""
+    """Read pieces and log scores of a SentencePiece model with byte fallback; see :func:`log_scores`."""
     model = SentencePieceProcessor(model_file=model_file)
     ids = range(model.vocab_size())
     byte_ids = np.full(256, -1, np.int32)
@@ -51,7 +55,14 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             texts[i] = model.id_to_piece(i).replace(_MARK, " ").encode()
             pieces[texts[i]] = i
-    return build_vocabulary(pieces, texts, np.array([model.get_score(i) for i in ids]), byte_ids)
+    return build_vocabulary(pieces, texts, log_scores(np.array([model.get_score(i) for i in ids])), byte_ids)
+
+
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities as they are; merge ranks, which are whole numbers from 0 down, by Zipf's law."""
+    if (scores != np.round(scores)).any():
+        return scores
+    return -np.log(1 - scores) - np.log(np.sum(1 / np.arange(1, len(scores) + 1)))
 
 
 def build_vocabulary(pieces: dict[bytes, int], texts: list[bytes], scores: np.ndarray, byte_ids: np.ndarray) -> Vocabulary:

@@ -27,23 +27,28 @@ def test_pieces_restore_every_text(odd_docs, odd_texts, vocabulary):
     assert decoded == {i: t or "" for i, t in odd_texts.items()}
 
 
-def test_pieces_have_the_highest_total_score(odd_texts):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = {model.id_to_piece(i).replace("▁", " ").encode(): i for i in range(300, 2000) if "▁▁" not in model.id_to_piece(i)}
-    texts, scores = [bytes([i]) for i in range(256)] + [b""] * 1744, [model.get_score(i) for i in range(2000)]
-    for text, i in plain.items():
-        texts[i] = text
-    small = pieces.build_vocabulary(dict(plain), texts, np.array(scores), np.arange(256, dtype="int32"))
-    for word in ["the", "stoned", "riverbed", "of", "internationally"]:
+def test_pieces_have_the_highest_total_score():
+    rng = random.Random(6)
+    made = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 4))) for _ in range(40)} | {"a", "b", "c", " "})
+    plain = {text.encode(): 256 + k for k, text in enumerate(made)}
+    scores = np.concatenate((np.full(256, -50.0), [-rng.uniform(1, 9) for _ in plain]))
+    small = pieces.build_vocabulary(plain, [bytes([i]) for i in range(256)] + list(plain), scores, np.arange(256, dtype="int32"))
+    for _ in range(200):
+        word = "".join(rng.choice("abc") for _ in range(rng.randint(1, 12)))
         raw = f" {word}".encode()
         best = [0.0] + [float("-inf")] * len(raw)
         for end in range(1, len(raw) + 1):
-            for start in range(end):
-                if (i := plain.get(raw[start:end])) is not None:
-                    best[end] = max(best[end], best[start] + scores[i])
-        got = pieces.encode(pa.array([word]), small).to_pylist()[0]
-        assert best[-1] == float("-inf") or sum(scores[i] for i in got) == pytest.approx(best[-1])
+            best[end] = max(best[s] + scores[plain[raw[s:end]]] for s in range(end) if raw[s:end] in plain)
+        assert sum(scores[i] for i in pieces.encode(pa.array([word]), small).to_pylist()[0]) == pytest.approx(best[-1])
+
+
+def test_common_words_are_one_piece(spark, sf001, vocabulary):
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = "The international community is responsible for education".split()
+    assert [len(x) for x in pieces.encode(pa.array(words), vocabulary).to_pylist()] == [1] * len(words)
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    own = sum(map(len, pieces.encode(pa.array(texts), vocabulary).to_pylist()))
+    assert own <= 1.02 * sum(map(len, model.encode(texts, num_threads=1)))
 
 
 def test_questions_with_other_numbers_are_found(spark):
