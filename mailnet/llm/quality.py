@@ -4,8 +4,8 @@ Menus, notices and other boilerplate stand in many otherwise different
 documents of one host. A line is counted once per different document, and
 documents are told apart by what they hold besides the host's common lines, so
 a long menu does not make its pages look alike. Copies and near-copies mostly
-count as one, and a line that is frequent only because its document was copied
-stays.
+count as one, so a line that is frequent only because its document was copied
+stays, and copies of a page do not protect its menu.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ def judge_documents(
     """One row per row of ``docs`` (``doc_id, source, text``) with its counts and verdict.
 
     A line is boilerplate on its host (``source``) if more than
-    ``max_documents`` different documents hold it and these are over half of
-    all documents that do. ``removed_lines`` lists such lines of a document by
+    ``max_documents`` different documents hold it. ``removed_lines`` lists such lines of a document by
     number from 0. ``kept`` is false for a document with fewer than
     ``least_words`` words, with over ``max_repeat_percent`` percent of its
     words in repeated five-word runs (both: ``base_failed``), or with less than
     ``least_share`` of its words outside boilerplate.
 
     A null text has no words and fails. Null hosts count as one host. Rows
-    with a null or repeated ``doc_id`` are judged by their own lines; repeated
-    ids share the union of their removed lines. Other columns are ignored.
+    with a null or repeated ``doc_id`` are judged by their own lines, like all
+    others. Other columns are ignored.
     """
     spark = docs.sparkSession
     measured = measure_texts(docs, line_sketches=True).withColumn("row", F.monotonically_increasing_id())
@@ -40,15 +39,15 @@ def judge_documents(
     measured = measured.withColumn("source", F.coalesce("source", F.lit("")))
     frequent = _boilerplate(measured, max_documents)
     lines = measured.select(
-        "doc_id", "source", F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("at", "x")
-    ).select("doc_id", "source", "at", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+        "row", "source", F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("at", "x")
+    ).select("row", "source", "at", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
     removed = (
-        lines.join(frequent, ["source", "line"]).select("doc_id", "at", "words").distinct()
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("words").alias("removed_words"))
+        lines.join(frequent, ["source", "line"]).select("row", "at", "words")
+        .groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("words").alias("removed_words"))
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    return measured.join(removed, "doc_id", "left").select(
+    return measured.join(removed, "row", "left").select(
         *(c for c in measured.columns if c not in ("line_hashes", "line_words", "sketch", "line_sketches", "row")),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         failed.alias("base_failed"),
@@ -77,8 +76,6 @@ def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
     own = own.groupBy("row").agg(F.xxhash64(*(F.min(F.col("parts")[k]) for k in range(2))).alias("own"))
     return (
         holders.join(own, "row", "left").select("source", F.coalesce("own", "sketch").alias("identity"), F.explode("common").alias("line"))
-        .groupBy("source", "line", "identity").agg(F.count("*").alias("n"))
-        .groupBy("source", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-        .where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n")))
+        .distinct().groupBy("source", "line").agg(F.count("*").alias("different")).where(F.col("different") > max_documents)
         .select("source", "line")
     )
