@@ -4,7 +4,8 @@ Each short run of lines points to the first document that holds it, so
 overlapping documents are found without listing all pairs, however many share a
 run. The later document is aligned with the earlier one by patience diff, and
 the blocks of lines that both have in the same order are deleted from the later
-one, as are shared runs that the alignment leaves out because they moved.
+one. What is left of both is aligned again, until no block is found, so blocks
+that moved are deleted too.
 """
 
 from __future__ import annotations
@@ -40,12 +41,12 @@ def common_blocks(docs: DataFrame, least_words: int = 20) -> DataFrame:
     measured = list_lines(docs.where("doc_id is not null"))
     lines = measured.groupBy("doc_id").agg(F.min(F.struct("line_hashes", "line_words")).alias("l")).select("doc_id", "l.*")
     lines = storage.write_table(lines, storage.fresh_dir(spark, "document-lines"))
-    runs = lines.mapInArrow(lambda batches: _runs(batches, least_words), "doc_id bigint, run bigint, start int, stop int")
+    runs = lines.mapInArrow(lambda batches: _runs(batches, least_words), "doc_id bigint, run bigint")
     runs = storage.write_table(runs, storage.fresh_dir(spark, "line-runs"))
     first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).where("n > 1").select("run", "earlier")
-    pairs = runs.join(first, "run").where("earlier < doc_id").groupBy("doc_id", "earlier").agg(F.collect_list(F.array("start", "stop")).alias("runs"))
+    pairs = runs.join(first, "run").where("earlier < doc_id").select("doc_id", "earlier").distinct()
     partners = lines.select(F.col("doc_id").alias("earlier"), F.col("line_hashes").alias("earlier_lines"))
-    found = pairs.join(partners, "earlier").join(lines, "doc_id").select("doc_id", "line_hashes", "line_words", "earlier_lines", "runs")
+    found = pairs.join(partners, "earlier").join(lines, "doc_id").select("doc_id", "line_hashes", "line_words", "earlier_lines")
     removed = found.mapInArrow(lambda batches: _aligned(batches, least_words), "doc_id bigint, removed array<int>")
     removed = removed.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed_lines"))
     return lines.select("doc_id", F.size("line_hashes").alias("n_lines")).join(removed, "doc_id", "left").select(
@@ -78,71 +79,86 @@ def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
         run = span_hashes(hashes, start, stop)
         new = ~seen_before(run, owner[start])
         start, stop, run = start[new], stop[new], run[new]
-        ids = batch.column("doc_id").to_numpy()[owner[start]]
-        columns = [ids, run.view(np.int64), place[start].astype(np.int32), (place[stop - 1] + 1).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "run", "start", "stop"])
+        ids = batch.column("doc_id").to_numpy()[owner[start[new]]]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(run[new].view(np.int64))], ["doc_id", "run"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, removed = [], []
-        for doc_id, lines, words, earlier, runs in zip(*(c.to_pylist() for c in batch.columns)):
-            found = set(shared_lines(lines, words, earlier, least_words))
-            found.update(i for start, stop in runs for i in range(start, stop) if lines[i])
+        for doc_id, lines, words, earlier in zip(*(c.to_pylist() for c in batch.columns)):
             ids.append(doc_id)
-            removed.append(sorted(found))
+            removed.append(shared_lines(lines, words, earlier, least_words))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "removed"])
 
 
 def shared_lines(later: list[int], words: list[int], earlier: list[int], least_words: int) -> list[int]:
-    """Lines of ``later`` in blocks that a patience diff aligns with ``earlier``."""
-    partner = dict(patience(later, earlier))
-    found: list[int] = []
-    block: list[int] = []
-    for i in range(len(later) + 1):
-        blank = i < len(later) and later[i] == 0
-        if i in partner and (not block or later[i] == 0 or _follows(partner, block, i, earlier)):
-            block.append(i)
-        elif not (blank and block):
-            if sum(words[k] for k in block) >= least_words:
-                found += block
-            block = [i] if i in partner else []
-    return found
-
-
-def _follows(partner: dict[int, int], block: list[int], i: int, earlier: list[int]) -> bool:
-    """Whether line i continues a block in the earlier text, blank lines aside."""
-    return not any(earlier[partner[block[-1]] + 1 : partner[i]])
+    """Lines of ``later``, blank ones aside, in blocks that a patience diff aligns with ``earlier``.
 
-
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    Both texts are aligned anew without the blocks found so far, until none of
+    ``least_words`` words is left. A line of ``earlier`` is matched only once.
+    """
+    at = [i for i, line in enumerate(later) if line]
+    a: list = [later[i] for i in at]
+    b: list = [line for line in earlier if line]
+    found: list[int] = []
+    while True:
+        blocks: list[list[tuple[int, int]]] = []
+        for i, j in patience(a, b):
+            if not blocks or blocks[-1][-1] != (i - 1, j - 1):
+                blocks.append([])
+            blocks[-1].append((i, j))
+        blocks = [block for block in blocks if sum(words[at[i]] for i, _ in block) >= least_words]
+        if not blocks:
+            return sorted(found)
+        for i, j in (pair for block in blocks for pair in block):
+            found.append(at[i])
+            a[i], b[j] = ("later", i), ("earlier", j)  # equal to nothing
+
+
+def patience(a: list, b: list) -> list[tuple[int, int]]:
     """Index pairs of equal items, in order in both lists.
 
     Items that both ranges hold once are lined up by their longest increasing
-    run; the gaps between them are aligned alike, and equal ends are matched.
+    run, and matches are extended both ways. The gaps between them are aligned
+    alike. In a gap without such items, equal items are lined up by the order
+    in which they recur.
     """
     pairs: list[tuple[int, int]] = []
     ranges = [(0, len(a), 0, len(b))]
     while ranges:
         a0, a1, b0, b1 = ranges.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            pairs.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            pairs.append((a1, b1))
         if a0 == a1 or b0 == b1:
             continue
         in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {x: j for j, x in enumerate(b[b0:b1], b0) if in_b[x] == 1}
         anchors = [(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if in_a[x] == 1 and x in place]
-        for (i, j), (k, m) in zip(chain := [(a0 - 1, b0 - 1), *_increasing(anchors), (a1, b1)], chain[1:]):
-            if len(chain) > 2:
-                ranges.append((i + 1, k, j + 1, m))
-                pairs += [(k, m)] if k < a1 else []
+        if not anchors:
+            place = {x: j for j, x in enumerate(_numbered(b[b0:b1]), b0)}
+            anchors = [(i, place[x]) for i, x in enumerate(_numbered(a[a0:a1]), a0) if x in place]
+        if not anchors:
+            continue
+        for i, j in _increasing(anchors):
+            if i < a0 or j < b0:  # the last match reached beyond it
+                continue
+            first, other = i, j
+            while first > a0 and other > b0 and a[first - 1] == b[other - 1]:
+                first, other = first - 1, other - 1
+            ranges.append((a0, first, b0, other))
+            while i < a1 and j < b1 and a[i] == b[j]:
+                i, j = i + 1, j + 1
+            pairs += zip(range(first, i), range(other, j))
+            a0, b0 = i, j
+        ranges.append((a0, a1, b0, b1))
     return sorted(pairs)
 
 
+def _numbered(items: list) -> list[tuple]:
+    """Every item with the number of times it came before."""
+    seen: Counter = Counter()
+    return [(x, (seen.update((x,)), seen[x])[1]) for x in items]
+
+
 def _increasing(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest run of pairs that rises in both places."""
     tops: list[int] = []
