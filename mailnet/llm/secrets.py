@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,23 +79,13 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     chosen = chosen.select(F.col("blob_id").alias("id"), "chosen", missing.alias("rules")).where(F.size("rules") > 0)
     same = (F.col("blob_id") == F.col("id")) & F.col("path").eqNullSafe(F.col("chosen"))
     unseen = texts.join(chosen.hint("shuffle_hash"), same)
-    found = F.flatten(F.array(*(
-        F.when(F.array_contains("rules", r.key) & F.col("text").rlike(r.pattern), _spans(F.col("text"), r))
-        .otherwise(F.array().cast(f"array<{_FINDING}>"))
-        for r in rules
-    )))
-    unseen.select("blob_id", "rules", found.alias("findings")).write.mode("append").parquet(ledger)
-
-    keys = [r.key for r in rules]
-    place = F.create_map(*(x for i, key in enumerate(keys) for x in (F.lit(key), F.lit(i))))
-    found = F.filter(F.flatten(F.collect_list("findings")), lambda f: f["rule"].isin(keys))
-    ordered = F.array_sort(F.array_distinct(F.transform(
-        found, lambda f: F.struct(f["start"].alias("start"), place[f["rule"]].alias("place"), f["rule"].alias("rule"), f["end"].alias("end"))
-    )))
-    findings = F.transform(ordered, lambda f: F.struct(
-        F.substring_index(f["rule"], "@", 1).alias("kind"), f["start"].alias("start"), f["end"].alias("end")
-    ))
-    known = spark.read.schema(_LEDGER).parquet(ledger).where(F.size("findings") > 0)
+    _found_in(unseen, rules).write.mode("append").parquet(ledger)
+
+    place = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.key), F.lit(i))))
+    known = spark.read.schema(_LEDGER).parquet(ledger).select("blob_id", F.inline("findings"))
+    known = known.where(F.col("rule").isin([r.key for r in rules])).distinct()
+    known = known.select("blob_id", F.struct("start", place[F.col("rule")].alias("place"), F.substring_index("rule", "@", 1).alias("kind"), "end").alias("f"))
+    findings = F.transform(F.sort_array(F.collect_list("f")), lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
     by_blob = known.groupBy("blob_id").agg(findings.alias("findings"))
     return texts.select("path", "blob_id").join(by_blob, "blob_id", "left").select(
         "path", "blob_id", F.coalesce("findings", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("findings")
@@ -107,21 +97,31 @@ def span_list(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def _spans(text: Column, rule: Rule) -> Column:
-    """Where a rule matches: the texts between matches give the distances."""
-    pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-    )
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FINDING}>").alias("found"))
-
-    def step(s: Column, part: Column) -> Column:
-        start = s["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(F.lit(rule.key).alias("rule"), start.alias("start"), end.alias("end"))
-        good = F.coalesce(F.length(part["value"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.array_append(s["found"], span)).otherwise(s["found"]).alias("found"))
+def _found_in(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Ledger rows of ``texts`` (``blob_id, rules, text``; each blob once).
 
-    return F.aggregate(parts, state, step, lambda s: s["found"])
+    A text is cut at the matches of a rule. Only the lengths of the pieces are
+    passed on, one row per match, and their running sum gives the positions.
+    """
+    sizes = F.array(*(
+        F.when(F.array_contains("rules", r.key) & F.col("text").rlike(r.pattern), F.struct(F.lit(r.key).alias("rule"), _lengths(F.col("text"), r).alias("parts")))
+        for r in rules
+    ))
+    rows = texts.select("blob_id", "rules", F.filter(sizes, lambda x: x.isNotNull()).alias("sizes"))
+    rows = rows.select("blob_id", "rules", F.explode_outer("sizes").alias("x")).select("blob_id", "rules", "x.rule", F.posexplode_outer("x.parts").alias("n", "part"))
+    so_far = Window.partitionBy("blob_id", "rule").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("part.gap") + F.col("part.match")).over(so_far).cast("int")
+    rows = rows.select("blob_id", "rules", F.struct("rule", (end - F.col("part.match")).alias("start"), end.alias("end")).alias("finding"), "part.good")
+    return rows.groupBy("blob_id").agg(
+        F.first("rules").alias("rules"), F.collect_list(F.when(F.col("good"), F.col("finding"))).cast(f"array<{_FINDING}>").alias("findings"))
+
+
+def _lengths(text: Column, rule: Rule) -> Column:
+    """Per match of a rule: the characters since the last match and in it, and whether its group is long enough."""
+    matches = lambda group: F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group))
+    size = lambda parts: F.transform(parts, lambda x: F.length(x))
+    parts = F.arrays_zip(size(F.split(text, rule.pattern, -1)).alias("gap"), size(matches(0)).alias("match"), size(matches(rule.group)).alias("value"))
+    return F.transform(
+        F.filter(parts, lambda p: p["match"].isNotNull()),  # the text after the last match follows
+        lambda p: F.struct(p["gap"].alias("gap"), p["match"].alias("match"), (p["value"] >= rule.least).alias("good")),
+    )

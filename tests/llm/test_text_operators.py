@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from mailnet.llm import decontamination, language_model, line_dedup, measures, passages, quality, secrets, similarity
+from mailnet.llm import decontamination, language_model, line_dedup, measures, passages, quality, queries, secrets, similarity
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -84,6 +87,32 @@ def test_boilerplate_is_removed_and_copies_are_kept(spark):
     assert not got[60]["kept"]
 
 
+def test_copies_of_a_page_do_not_protect_its_menu(spark):
+    letters = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
+    page = lambda i: "home news contact imprint of this made up site\n" + " ".join(f"own{letters(i)}{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    pages = [(i, page(i), "h") for i in range(150)]
+    for rows in (pages, pages + [(i, page(7), "h") for i in range(150, 550)]):
+        got = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        assert len(got) == len(rows) and all(r["removed_lines"] == [0] and r["kept"] for r in got)
+
+
+def test_line_limits_equal_a_count(spark):
+    # These made-up texts have one line of their own each; the others stand in many texts of one host, and in few of another.
+    rng, word = random.Random(12), lambda n: "".join("abcdefghij"[int(c)] for c in str(n))
+    shared = [" ".join(f"s{word(k)}{c}" for c in "abcd") for k in range(10)]
+    texts = [[*rng.sample(shared, rng.randint(0, 10)), " ".join(f"own{word(i)}{c}" for c in "abcdefgh")] for i in range(120)]
+    docs = [(None if i % 10 == 3 else i // 2, "\n".join(lines), "few" if i % 6 == 0 else "many", i) for i, lines in enumerate(texts)]
+    got = quality.judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string, row int"), max_documents=25).collect()
+    held = Counter((source, line) for _, text, source, _ in docs for line in text.split("\n"))
+    want = []
+    for doc_id, text, source, _ in docs:
+        lines = text.split("\n")
+        gone = [k for k, line in enumerate(lines) if held[source, line] > 25]
+        n = 4 * len(lines) + 4
+        want.append((doc_id, gone, n >= 10 and n - 4 * len(gone) >= 0.2 * n))
+    assert Counter(map(repr, want)) == Counter(repr((r["doc_id"], r["removed_lines"], r["kept"])) for r in got)
+
+
 def test_a_long_menu_does_not_make_its_pages_look_alike(spark):
     menu = [" ".join(f"menu{'abcdefghij'[k]}{'abcdefghijklmnopqrst'[j]}" for j in range(20)) for k in range(10)]
     letters = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
@@ -116,6 +145,14 @@ def test_blocks_are_found_whatever_holds_their_single_lines(spark):
     assert got == {k: [] for k in range(12)} | {12: [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12], 13: [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]}
 
 
+def test_only_aligned_blocks_are_deleted():
+    words = [10] * 9
+    assert line_dedup.shared_lines([1, 2, 3, 4, 5, 6], words, [9, 2, 3, 8, 5, 6], 20) == [1, 2, 4, 5]
+    assert line_dedup.shared_lines([1, 2, 3, 4, 5, 6], words, [5, 6, 7, 1, 2, 3], 20) == [0, 1, 2, 4, 5]  # moved
+    assert line_dedup.shared_lines([1, 2, 3, 4], words, [1, 9, 2, 9, 3, 9, 4], 20) == []  # in order, but no block
+    assert line_dedup.shared_lines([7, 0, 7, 7, 5], words, [7, 7, 0, 7, 4, 7], 20) == [0, 2, 3]
+
+
 def test_patience_aligns_in_order():
     assert line_dedup.patience([1, 2, 3, 4, 5], [9, 2, 8, 4, 5]) == [(1, 1), (3, 3), (4, 4)]
     assert line_dedup.patience([1, 2, 3], []) == []
@@ -190,6 +227,40 @@ def test_secrets_are_found_once_per_content_and_rule(spark, out_dir):
     assert ledger().where("rules = array('assign@2')").count() == 2
 
 
+def naive_secrets(text: str) -> list[tuple[str, int, int]]:
+    found = []
+    for place, rule in enumerate(secrets.RULES):
+        for m in re.finditer(rule.pattern, text, re.ASCII):
+            if len(m.group(rule.group)) >= rule.least:
+                found.append((m.start(), place, rule.kind, m.end()))
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_secrets_equal_a_search_in_every_text(spark, out_dir):
+    # All credentials below are made up for this test.
+    rng = random.Random(3)
+    parts = ["password", "API-KEY", "api_key", "token", "secret", "'", '"', " ", ":", "=", "AKIA", "0F" * 12, "0f" * 13, "ab12" * 7, "Zz9_", "😀", "\n", "x.y-", "ghp_" + "a1" * 20]
+    texts = {i: "".join(rng.choice(parts) for _ in range(rng.randrange(60))) for i in range(300)} | {300: None, 301: ""}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    listed = lambda found: ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+    kinds = [r.kind for r in secrets.BASE_RULES]
+    rows = queries.document_secrets(spark, out_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        found = naive_secrets(texts[r["doc_id"]] or "")
+        base = [f for f in found if f[0] in kinds]
+        assert [r[f"n_{k}"] for k in kinds] == [sum(f[0] == k for f in base) for k in kinds]
+        assert r["base_sha256"] == hashlib.sha256(listed(base).encode()).hexdigest() and r["spans"] == listed(found)
+
+
+def test_a_text_full_of_keys_takes_seconds(spark, out_dir):
+    text = "\n".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(50_000))  # a made-up checksum file
+    began = time.monotonic()
+    found = secrets.scan_versions(spark.createDataFrame([(1, text)], "path long, text string"), f"{out_dir}/ledger").first()["findings"]
+    assert len(found) == 50_000 and tuple(found[-1]) == ("hex", len(text) - 32, len(text))
+    assert time.monotonic() - began < 60
+
+
 OPERATORS = {
     "passages": passages.repeated_words, "similar": similarity.similar_documents, "quality": quality.judge_documents,
     "blocks": line_dedup.common_blocks, "model": lambda docs: language_model.score(docs, language_model.train(docs)),
