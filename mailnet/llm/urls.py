@@ -2,8 +2,8 @@
 
 URLs that a rule decides serve as labelled examples. The trees see only
 lexical features: lengths, path depth, share of digits, character entropy,
-number of parameters and how often labelled URLs with the same host ending
-were blocked.
+number of parameters and how often rules block other URLs with the same host
+ending.
 """
 
 from __future__ import annotations
@@ -71,21 +71,24 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], max_examples: int =
         only = "block" if classes == [1.0] else "allow"
         return urls.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit(only)).alias("verdict"), F.lit(None).cast("double").alias("block_score"))
 
-    # At most one row per example, so both tables may be broadcast.
+    ruled = urls.where("ruled is not null").select("host", (F.col("ruled") == "block").cast("long").alias("blocked"))
     rates = {}
     for name, labels in (("suffix", 1), ("domain", 2)):
-        ending = F.substring_index("host", ".", -labels)
-        rates[name] = examples.groupBy(ending.alias(name)).agg(
-            ((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{name}_rate")
-        )
-    with_rates = lambda df: VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        df.withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("domain", F.substring_index("host", ".", -2))
-        .join(F.broadcast(rates["suffix"]), "suffix", "left").join(F.broadcast(rates["domain"]), "domain", "left")
-        .fillna(0.5, ["suffix_rate", "domain_rate"])
-    )
-    training = storage.write_table(with_rates(examples).select("features", "label"), storage.fresh_dir(pages.sparkSession, "url-training"))
+        counts = ruled.groupBy(F.substring_index("host", ".", -labels).alias(name)).agg(F.sum("blocked").alias(f"{name}_blocked"), F.count("*").alias(f"{name}_n"))
+        rates[name] = storage.write_table(counts, storage.fresh_dir(pages.sparkSession, f"url-{name}-counts"))
+
+    def with_rates(df: DataFrame, blocked: Column, known: int) -> DataFrame:
+        """Add all features; a URL that a rule decides (``known``) is left out of its own rates."""
+        df = df.withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("domain", F.substring_index("host", ".", -2))
+        for name, counts in rates.items():
+            df = df.join(counts, name, "left").fillna(0, [f"{name}_blocked", f"{name}_n"])
+            df = df.withColumn(f"{name}_rate", (F.col(f"{name}_blocked") - blocked + 1) / (F.col(f"{name}_n") - known + 2))
+        return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(df)
+
+    training = with_rates(examples, F.col("label"), 1).select("features", "label")
+    training = storage.write_table(training, storage.fresh_dir(pages.sparkSession, "url-training"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(training.coalesce(1))
-    open_urls = with_rates(urls.where("ruled is null").select("page_id", "host", "path", "rule", *_lexical()))
+    open_urls = with_rates(urls.where("ruled is null").select("page_id", "host", "path", "rule", *_lexical()), F.lit(0), 0)
     score = vector_to_array("probability")[1]
     scored = model.transform(open_urls).select("page_id", "host", "path", "rule", F.when(score >= 0.5, "block").otherwise("allow").alias("verdict"), score.alias("block_score"))
     ruled = urls.where("ruled is not null").select("page_id", "host", "path", "rule", F.col("ruled").alias("verdict"), F.lit(None).cast("double").alias("block_score"))

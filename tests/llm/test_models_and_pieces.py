@@ -78,6 +78,17 @@ def test_url_rules_and_trees(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).collect() == []
 
 
+def test_trees_agree_with_rules_they_have_not_seen(spark):
+    # The hosts are made up. Blocked ones have long names with digits, on every ending.
+    rng = random.Random(5)
+    urls_of = lambda bad: f"https://{'promo-' + str(rng.randrange(10**6)) if bad else rng.choice(['blog', 'docs', 'news'])}.site{rng.randrange(40)}.{rng.choice(['org', 'net', 'info'])}/a"
+    rows = [(i, urls_of(i % 2)) for i in range(1200)]
+    hosts = {i: url.split("/")[2] for i, url in rows}
+    rules = tuple({hosts[i]: urls.UrlRule(f"{hosts[i]}/", "block" if i % 2 else "allow") for i in range(80)}.values())
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(got) > 500 and sum((r["verdict"] == "block") == bool(r["page_id"] % 2) for r in got) >= 0.95 * len(got)
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, sf01):
     scored = queries.document_quality_scores(spark, sf01)
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
@@ -99,3 +110,19 @@ def test_pipeline_keeps_one_copy_of_clean_documents(spark, sf001):
         before, docs = docs, corpus_pipeline.storage.write_table(kept, corpus_pipeline.storage.fresh_dir(spark, "test-stage"))
         assert 0.75 * before.count() <= docs.count() <= before.count(), name
     assert corpus_pipeline.piece_encoding(spark, docs, sf001).where("restored").count() == docs.count()
+
+
+def test_stages_decide_row_by_row(spark, sf001):
+    # The texts are made up. Ids are null or repeat, and rows recur.
+    text = lambda k: " ".join(f"word{'abcdefghij'[k]}{'abcdefghijklmnopqrst'[j]}" for j in range(20))
+    item = next(r["text"] for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect() if r["text"])
+    rows = [(1, text(1)), (1, "short"), (None, text(2)), (None, "short"), (None, text(2)), (3, text(3)), (4, text(3)), (None, f"{text(5)} {item}"), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "h", len(t or "")) for i, t in rows], spark.read.parquet(f"{sf001}/documents.parquet").schema)
+    left = lambda stage, docs: sorted((r["doc_id"] or 0, r["text"] or "") for r in stage(spark, docs, sf001).collect())
+    long = sorted((i or 0, t) for i, t in rows if t and t != "short")
+    assert left(corpus_pipeline.quality_rules, docs) == long
+    assert left(corpus_pipeline.line_deduplication, docs.where("doc_id = 3 or doc_id = 4")) == [(3, text(3))]
+    assert left(corpus_pipeline.near_duplicates, docs.where("text != 'short'")) == sorted({*long} - {(4, text(3))})
+    assert left(corpus_pipeline.benchmark_decontamination, docs) == sorted((i or 0, t or "") for i, t in rows if item not in (t or ""))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), sf001).count() == 0, name
