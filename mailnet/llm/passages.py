@@ -52,14 +52,14 @@ def repeated_words(docs: DataFrame, size: int = 20) -> DataFrame:
         F.collect_list(F.when(~F.col("common"), F.col("anchor"))).alias("rare"),
         F.collect_list(F.when(F.col("common"), F.col("anchor"))).alias("common"),
     )
-    stretches = docs.join(listed, "doc_id").select("doc_id", "text", "rare", "common").mapInArrow(
+    # Both joins keep all texts, so that Spark shuffles them once for the two.
+    stretches = docs.join(listed, "doc_id", "left").select("doc_id", "text", "rare", "common").mapInArrow(
         lambda b: _stretches(b, size), "shard bigint, doc_id bigint, start int, n int, words binary"
     )
     found = stretches.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         lambda b: _search(b, size), "doc_id bigint, start int, n int"
     )
     found = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths"))
-    found = storage.write_table(found, storage.fresh_dir(spark, "repeated-windows"))
     return docs.join(found, "doc_id", "left").select("doc_id", "text", "starts", "lengths").mapInArrow(
         lambda b: _kept(b, size), "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )
@@ -109,7 +109,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     are known to start later, and are sent on without words.
     """
     for batch in batches:
-        for part in slices(batch, limit=4 << 20):
+        for part in slices(batch.filter(batch.column("rare").is_valid()), limit=4 << 20):
             words = split_words(part.column("text"))
             anchor, start, n, hashes = _runs(words, size)
             text = words.text_of_word()[start]
