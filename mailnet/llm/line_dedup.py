@@ -65,10 +65,9 @@ def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
         lists = batch.column("line_hashes")
         counts = lists.value_lengths().to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes, words = lists.flatten().to_numpy(), batch.column("line_words").flatten().to_numpy()
         filled = hashes != 0
-        hashes, words, owner, place = hashes[filled].view(np.uint64), words[filled], owner[filled], place[filled]
+        hashes, words, owner = hashes[filled].view(np.uint64), words[filled], owner[filled]
         total, n = np.concatenate(([0], np.cumsum(words, dtype=np.int64))), len(owner)
         start = np.concatenate((np.arange(n), np.searchsorted(total, total[1:] - least_words, "right") - 1))
         stop = np.concatenate((np.searchsorted(total, total[:-1] + least_words), np.arange(1, n + 1)))
@@ -78,7 +77,6 @@ def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
         start, stop = np.divmod(np.unique(start[inside] * (n + 1) + stop[inside]), n + 1)
         run = span_hashes(hashes, start, stop)
         new = ~seen_before(run, owner[start])
-        start, stop, run = start[new], stop[new], run[new]
         ids = batch.column("doc_id").to_numpy()[owner[start[new]]]
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(run[new].view(np.int64))], ["doc_id", "run"])
 

@@ -135,6 +135,13 @@ def test_later_blocks_of_lines_are_deleted(spark):
     assert got == {1: [], 2: [1, 3], 3: [], 4: []}
 
 
+def test_a_block_repeated_in_a_document_goes_once(spark):
+    block = [" ".join(f"{c}{d}" for d in "uvwxyz") for c in "abcd"]
+    rows = [(1, "\n".join(block)), (2, "\n".join([*block, "between", *block])), (3, "\n".join([*"pqr"] * 30))]
+    got = {r["doc_id"]: r["removed_lines"] for r in line_dedup.common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: [0, 1, 2, 3], 3: []}
+
+
 def test_blocks_are_found_whatever_holds_their_single_lines(spark):
     line = lambda k: " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[k]}{c}" for c in "uvwxyz")
     block = [line(k) for k in range(10)]
