@@ -81,10 +81,11 @@ def _tracker(reply_us: int, lag_us: int):
         held = [set(x or ()) for x in state.get] if state.exists else [set() for _ in range(4)]
         waiting, recent = held[:2], held[2:]
         for batch in batches:
-            for way in (0, 1):
-                new = set(batch["sent_us"][batch["there"] == (way == 0)].tolist()) - recent[way]
-                recent[way] |= new
-                waiting[way] |= new
+            for there, sent in zip(batch["there"].array, batch["sent_us"].array):
+                way = 0 if there else 1
+                if sent not in recent[way]:
+                    recent[way].add(int(sent))
+                    waiting[way].add(int(sent))
         now, lost = state.getCurrentWatermarkMs(), []
         for way in (0, 1):
             replies = sorted(recent[1 - way])
@@ -100,7 +101,8 @@ def _tracker(reply_us: int, lag_us: int):
             state.setTimeoutTimestamp(min(timers))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(lost, columns=["src", "dst", "sent_us"])
+        if lost:
+            yield pd.DataFrame(lost, columns=["src", "dst", "sent_us"])
 
     return track
 
