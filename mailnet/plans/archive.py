@@ -259,7 +259,7 @@ def _write_report(net: ArchiveNetwork, start, end) -> DataFrame:
 # and the Date rule shared with the header-export SQL; instants are returned
 # as UTC timestamps without a zone.
 def _archive_sql_base() -> str:
-    from mailnet.plans.export import EXPORT_ADDRESS, EXPORT_DATE, EXPORT_WS
+    from mailnet.plans.sql_patterns import EXPORT_ADDRESS, EXPORT_DATE, EXPORT_WS
 
     block = r"^(?:(?:From |[!-9;-~]*:|[ \t])[^\r\n]*(?:\r\n|\r|\n|$))*"
 

@@ -16,6 +16,7 @@ from mailnet.functions.bounds import check_range
 from mailnet.operators import messages as M
 from mailnet.operators import network as N
 from mailnet.plans.archive import DOMAIN, REVIEW_END, REVIEW_START
+from mailnet.plans.sql_patterns import EXPORT_ADDRESS, EXPORT_DATE, EXPORT_WS
 from mailnet.sources import read_header_export
 
 
@@ -76,18 +77,7 @@ def export_edges_in_range(
 
 
 # DuckDB SQL over the header_export table that states what the export jobs
-# above return, used to test them. EXPORT_WS is white space as Unicode
-# defines it plus U+001C to U+001F, in RE2 syntax; EXPORT_DATE is the shape of
-# a Date value once its six-character zone label is cut.
-EXPORT_WS = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-EXPORT_DATE = (
-    r"^(?i:mon|tue|wed|thu|fri|sat|sun)," + EXPORT_WS + r"+(3[01]|[12][0-9]|0[1-9]|[1-9])"
-    + EXPORT_WS + r"+((?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))" + EXPORT_WS
-    + r"+([0-9]{4})" + EXPORT_WS + r"+(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])"
-    + EXPORT_WS + r"+(?:([+-])([0-9]{2}):?([0-5][0-9])|(Z))$"
-)
-EXPORT_ADDRESS = r"^[\p{L}\p{N}!#$%&''*+,\-./=?^_`{|}~]+@([\p{L}\p{N}_]*\.)?example\.com$"
-
+# above return, used to test them.
 _EXPORT_DATED = f"""
 WITH stripped AS (
   SELECT *, regexp_replace(date_raw, '^{EXPORT_WS}+', '') AS v FROM header_export
