@@ -1,57 +1,72 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
+"""Score texts with an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts word pairs, combined within each task before the shuffle. The
-model is a set of files in the shared folder: arrays of 64-bit hashes, sorted
-and split by hash range, with their counts. Workers map the files into memory
-and never load the model as a whole.
+Spark counts the longest runs of tokens first, combined within each task
+before the shuffle. Merged runs then give the counts of the runs one token
+shorter, down to single tokens. The model is a set of files in the shared
+folder: sorted arrays of hashes with their counts. Workers map the files into
+memory and never load the model as a whole.
 """
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailnet import storage
+from mailnet.llm import hash_files
 from mailnet.llm.words import mix, slices, sorted_order, split_words
 
+#: Tokens of each run that the model counts.
+ORDER = 3
 #: Hashes that stand for the start and the end of a text.
 START, END = np.uint64(2), np.uint64(1)
-#: Tokens whose pairs a task combines before the shuffle.
-COMBINED_TOKENS = 2_000_000
-_TOKEN_COUNTS = ("total", "once", "twice", "more", "before")
+#: Runs that a task combines at once.
+COMBINED_RUNS = 4_000_000
+_SCHEMA = "part int, n_runs int, n_tokens int, runs binary, length int, run_file string, context_file string, kinds array<bigint>"
+_NAMES = [field.split()[0] for field in _SCHEMA.split(", ")]
 
 
 @dataclass(frozen=True)
-class Model:
-    """Where the counts lie, and what holds for the corpus as a whole.
+class Level:
+    """Counts of all runs of one length: files by part, and what holds for the corpus as a whole.
 
-    ``pairs`` and ``tokens`` list files with the least hash each may hold.
-    Per token, the files have: its count as a left neighbour, how many
-    different tokens follow it once, twice and more often, and how many
-    different tokens precede it.
+    A context is a run without its last token. Its file has how often it occurs
+    and how many different tokens follow it once, twice and more often.
     """
 
-    pairs: tuple[tuple[int, str], ...]
-    tokens: tuple[tuple[int, str], ...]
+    runs: dict[int, str]
+    contexts: dict[int, str]
+    discounts: tuple[float, ...]
+
+
+@dataclass(frozen=True)
+class Model:
+    """``levels[n - 1]`` holds runs of n tokens; the other fields describe single tokens."""
+
+    levels: tuple[Level, ...]
+    parts: int
     train_tokens: int
     distinct_tokens: int
-    texts: int
-    pair_kinds: int
-    pair_discounts: tuple[float, ...]
-    token_discounts: tuple[float, ...]
+    token_kinds: int  # sum of the counts of single tokens: different tokens before each
     rest: float  # weight of the even distribution over all known tokens and one unknown
 
 
+@dataclass
+class Runs:
+    """Runs of tokens by column, their counts at their own length, and how often each occurs in the corpus."""
+
+    tokens: list[np.ndarray]
+    counts: np.ndarray
+    uses: np.ndarray
+
+    def take(self, rows) -> Runs:
+        return Runs([t[rows] for t in self.tokens], self.counts[rows], self.uses[rows])
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     """Chen and Goodman's discounts for counts 0, 1, 2 and above, from how many items have each count.
 
@@ -62,41 +77,33 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return (0.0, *(min(max(d, 0.01), k) for k, d in enumerate(found, 1)))
 
 
-def train(texts: DataFrame) -> Model:
-    """Count the pairs of ``texts`` (column ``text``; null counts as empty).
+def train(texts: DataFrame, order: int = ORDER) -> Model:
+    """Count the runs of up to ``order`` tokens of ``texts`` (column ``text``; null counts as empty).
 
-    Tokens are words with A-Z in lower case, and one end per text. Without any
-    text, the model knows no token and gives each the same probability.
+    Tokens are words with A-Z in lower case, and one end per text. Runs of full
+    length count as often as they occur, and shorter ones once per different
+    token before them; those at a text's start have none and keep their count.
+    Without any text, the model knows no token and gives each the same probability.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = texts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
     folder = storage.fresh_dir(spark, "language-model")
-    pairs = texts.select("text").mapInArrow(lambda b: _count_pairs(b, parts), "part int, lefts binary, rights binary, counts binary")
-    merged = pairs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
-        lambda b: _merge_pairs(b, folder),
-        "part int, file string, kinds array<bigint>, token bigint, " + ", ".join(f"{c} bigint" for c in _TOKEN_COUNTS),
-    )
-    merged = storage.write_table(merged, storage.fresh_dir(spark, "pair-counts"))
-    pair_files = merged.where("file is not null").select("part", "file", "kinds").collect()
-
-    place = F.shiftrightunsigned("token", 48) * parts
-    tokens = merged.where("token is not null").groupBy("token").agg(*(F.sum(c).alias(c) for c in _TOKEN_COUNTS))
-    tokens = tokens.withColumn("part", F.shiftright(place, 16).cast("int")).repartition(parts, "part").sortWithinPartitions("part")
-    token_files = storage.write_table(
-        tokens.mapInArrow(lambda b: _store_tokens(b, folder), "part int, file string, kinds array<bigint>"),
-        storage.fresh_dir(spark, "token-counts"),
-    ).collect()  # one row per file
-
-    sums = lambda files, n: np.sum([f["kinds"] for f in files], axis=0, dtype=object) if files else [0] * n
-    n1, n2, n3, n4, _ = map(int, sums(pair_files, 5))
-    k1, k2, k3, k4, k_all, total, starts, distinct = map(int, sums(token_files, 8))
-    low = discounts(k1, k2, k3, k4)
-    above = distinct - k1 - k2
-    listed = lambda files: tuple(sorted((-(-(f["part"] << 16) // parts) << 48, f["file"]) for f in files))
-    return Model(
-        listed(pair_files), listed(token_files), total, distinct, starts, k_all, discounts(n1, n2, n3, n4), low,
-        (low[1] * k1 + low[2] * k2 + low[3] * above) / k_all if k_all else 1.0,
-    )
+    runs = texts.select("text").mapInArrow(lambda b: _count(b, order, parts), _SCHEMA)
+    for length in range(order, 0, -1):
+        runs = runs.repartitionById(parts, "part").mapInArrow(lambda b, n=length: _merge(b, n, parts, folder), _SCHEMA)
+    stored = runs.select("part", "length", "run_file", "context_file", "kinds").collect()  # one row per part and length
+
+    levels, sums = [], []
+    for length in range(1, order + 1):
+        own = [r for r in stored if r["length"] == length]
+        sums.append([sum(r["kinds"][k] for r in own) for k in range(7)])
+        levels.append(Level({r["part"]: r["run_file"] for r in own}, {r["part"]: r["context_file"] for r in own}, discounts(*sums[-1][:4])))
+    once, twice, _, _, distinct, kinds, uses = sums[0]
+    less = levels[0].discounts
+    taken = less[1] * once + less[2] * twice + less[3] * (distinct - once - twice)
+    return Model(tuple(levels), parts, uses, distinct, kinds, taken / kinds if kinds else 1.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -111,165 +118,187 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's left neighbour and hash, and where each text's tokens begin."""
+def _tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Every token with the ``order - 1`` before it, by column, and where each text's tokens begin."""
     words = split_words(texts, lower=True)
-    hashes = words.hashes()
-    return np.insert(hashes, words.first[:-1], START), np.insert(hashes, words.first[1:], END), words.first[:-1] + np.arange(len(texts))
+    last = np.insert(words.hashes() >> np.uint64(16), words.first[1:], END)
+    first = words.first[:-1] + np.arange(len(texts))
+    place = np.arange(len(last)) - np.repeat(first, words.counts + 1)
+    before = [np.where(place >= k, np.roll(last, k), START) for k in range(order - 1, 0, -1)]
+    return [*before, last], first
 
 
-def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A hash per pair whose highest 16 bits are those of the left token."""
-    return (left & np.uint64(0xFFFF << 48)) | (mix(left * np.uint64(3) + mix(right)) >> np.uint64(16))
+def _keys(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each run's context, which decides its part, and of the whole run. A single token is its own context."""
+    context = mix(tokens[0])
+    for column in tokens[1:-1]:
+        context = mix(context * np.uint64(3) + mix(column))
+    return context, mix(context * np.uint64(3) + mix(tokens[-1]))
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)
+def _part(contexts: np.ndarray, parts: int) -> np.ndarray:
+    return ((contexts >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)
 
 
-def _combine(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sum the counts of equal pairs; the result is sorted by key."""
-    keys = pair_keys(left, right)
-    order = sorted_order(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    chosen = order[first]
-    return keys[first], left[chosen], right[chosen], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate((np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1])))
 
-    def combined() -> pa.RecordBatch:
-        left, right = (np.concatenate(x) for x in zip(*held))
-        _, left, right, counts = _combine(left, right, np.ones(len(left), np.int64))
-        part = _part(left, parts)
-        cuts = np.flatnonzero(np.diff(part)) + 1
-        packed = lambda values: pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary())
-        at = part[np.concatenate(([0], cuts))].astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(at), packed(left), packed(right), packed(counts)], ["part", "lefts", "rights", "counts"])
 
+def _combine(held: list[Runs]) -> Runs:
+    """Sum the counts of equal runs."""
+    runs = Runs(
+        [np.concatenate(c) for c in zip(*(r.tokens for r in held))],
+        np.concatenate([r.counts for r in held]), np.concatenate([r.uses for r in held]),
+    )
+    keys = _keys(runs.tokens)[1]
+    order = sorted_order(keys)
+    first = _starts(keys[order])
+    if not len(first):
+        return runs
+    return Runs([t[order[first]] for t in runs.tokens], np.add.reduceat(runs.counts[order], first), np.add.reduceat(runs.uses[order], first))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: high bytes are mostly 0 and compress well."""
+    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _pack(runs: Runs) -> tuple[int, int, bytes]:
+    """Runs as places in a sorted list of their different tokens, compressed; also how many runs and tokens."""
+    n, values = len(runs.counts), np.concatenate(runs.tokens)
+    order = sorted_order(values)
+    ordered = values[order]
+    first = _starts(ordered)
+    places = np.empty(len(values), np.uint64)
+    places[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(values))))
+    columns = places.reshape(len(runs.tokens), n)
+    by_first = sorted_order(columns[0])
+    columns = columns[:, by_first]
+    columns[0] = np.diff(columns[0], prepend=np.uint64(0))
+    listed = np.diff(ordered[first], prepend=np.uint64(0))
+    data = b"".join(map(_planes, (listed, *columns, runs.counts[by_first], runs.uses[by_first])))
+    return n, len(first), pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(n: int, n_tokens: int, packed: bytes, length: int) -> Runs:
+    data = np.frombuffer(pa.decompress(packed, 8 * (n_tokens + n * (length + 2)), "zstd"), np.uint8)
+    values = lambda part, size: np.ascontiguousarray(part.reshape(8, size).T).view(np.uint64).ravel()
+    listed = np.cumsum(values(data[: 8 * n_tokens], n_tokens), dtype=np.uint64)
+    columns = [values(part, n) for part in data[8 * n_tokens :].reshape(length + 2, 8 * n)]
+    columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+    return Runs([listed[c.astype(np.int64)] for c in columns[:length]], columns[-2].astype(np.int64), columns[-1].astype(np.int64))
+
+
+def _row(**values) -> pa.RecordBatch:
+    kinds = {"part": pa.int32(), "n_runs": pa.int32(), "n_tokens": pa.int32(), "runs": pa.binary(), "length": pa.int32(), "kinds": pa.list_(pa.int64())}
+    return pa.RecordBatch.from_arrays([pa.array([values.get(name)], kinds.get(name, pa.string())) for name in _NAMES], _NAMES)
+
+
+def _dealt(runs: Runs, parts: int) -> Iterator[pa.RecordBatch]:
+    """One row of packed runs per part."""
+    part = _part(_keys(runs.tokens)[0], parts)
+    order = sorted_order(part)
+    for rows in np.split(order, _starts(part[order])[1:]):
+        if len(rows):
+            n, n_tokens, packed = _pack(runs.take(rows))
+            yield _row(part=int(part[rows[0]]), n_runs=n, n_tokens=n_tokens, runs=packed)
+
+
+def _count(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
+    held: list[Runs] = []
     for batch in batches:
         for piece in slices(batch):
-            held.append(_tokens(piece.column("text"))[:2])
-            if sum(len(x) for x, _ in held) >= COMBINED_TOKENS:
-                yield combined()
+            tokens, _ = _tokens(piece.column("text"), order)
+            ones = np.ones(len(tokens[0]), np.int64)
+            held.append(Runs(tokens, ones, ones))
+            if sum(len(r.counts) for r in held) >= COMBINED_RUNS:
+                yield from _dealt(_combine(held), parts)
                 held.clear()
     if held:
-        yield combined()
-
-
-def _merge_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    names = ["part", "file", "kinds", "token", *_TOKEN_COUNTS]
-    for part, rows in _by_part(batches):
-        unpacked = [[np.frombuffer(x, t) for x, t in zip(row[1:], (np.uint64, np.uint64, np.int64))] for row in rows]
-        keys, left, right, counts = _combine(*(np.concatenate(x) for x in zip(*unpacked)))
-        file = _store(folder, keys, counts.astype(np.float32))
-        kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts)]
-
-        order = sorted_order(left)
-        first = np.flatnonzero(np.diff(left[order], prepend=left[order][:1] - np.uint64(1)))
-        sums = [np.add.reduceat(x[order], first, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        after, n_before = np.unique(right, return_counts=True)
-        n, m = len(first), len(after)
-        tokens = np.concatenate((left[order][first], after)).view(np.int64)
-        columns = [np.concatenate((x, np.zeros(m, np.int64))) for x in sums] + [np.concatenate((np.zeros(n, np.int64), n_before))]
-        empty = lambda size, kind: pa.nulls(size, kind)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([file]), pa.array([kinds], pa.list_(pa.int64())), *(empty(1, pa.int64()) for _ in range(6))], names
-        )
-        yield pa.RecordBatch.from_arrays(
-            [empty(n + m, pa.int32()), empty(n + m, pa.string()), empty(n + m, pa.list_(pa.int64())), pa.array(tokens), *map(pa.array, columns)], names
-        )
-
-
-def _store_tokens(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    tables: dict[int, list[pa.RecordBatch]] = {}
-    for batch in batches:  # sorted by part; a task holds its own parts only
-        parts = batch.column("part").to_numpy()
-        for run in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(parts)) + 1):
-            if len(run):
-                tables.setdefault(int(parts[run[0]]), []).append(batch.slice(run[0], len(run)))
-    for part, held in tables.items():
-        table = pa.Table.from_batches(held)
-        tokens = table.column("token").to_numpy().view(np.uint64)
-        order = sorted_order(tokens)
-        counts = np.stack([table.column(c).to_numpy() for c in _TOKEN_COUNTS], 1)[order]
-        before, real = counts[:, 4], tokens[order] != START
-        kinds = [int((before == k).sum()) for k in (1, 2, 3, 4)]
-        kinds += [int(before.sum()), int(counts[:, 0].sum()), int(counts[~real, 0].sum()), int(real.sum())]
-        file = _store(folder, tokens[order], counts.astype(np.float64))
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([file]), pa.array([kinds], pa.list_(pa.int64()))], ["part", "file", "kinds"])
-
-
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    return groupby(rows, key=lambda row: row[0])
-
-
-def _store(folder: str, hashes: np.ndarray, values: np.ndarray) -> str:
-    """Write a new file; a repeated task writes another, and only the one it reports is used."""
-    system, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-    system.create_dir(path, recursive=True)
-    name = f"{uuid.uuid4().hex}.counts"
-    with system.open_output_stream(f"{path}/{name}") as out:
-        for part in (np.array([len(hashes), values.size], np.int64), hashes, values):
-            out.write(part.tobytes())
-    return f"{folder}/{name}"
-
-
-@lru_cache(maxsize=4096)
-def _open(file: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Map a file's hashes and values into memory, from a private copy if its store allows no mapping."""
-    system, path = fs.FileSystem.from_uri(file if "://" in file or file.startswith("file:") else f"file://{file}")
-    source = path
-    if not isinstance(system, fs.LocalFileSystem):
-        source = tempfile.TemporaryFile()  # has no name, so it goes with the process
-        with system.open_input_stream(path) as stream:
-            while block := stream.read(1 << 24):
-                source.write(block)
-        source.flush()
-    n, size = np.memmap(source, np.int64, "r", 0, 2)
-    return np.memmap(source, np.uint64, "r", 16, int(n)), np.memmap(source, kind, "r", 16 + 8 * int(n), int(size)).reshape(int(n), -1)
-
-
-def _find(files: tuple[tuple[int, str], ...], keys: np.ndarray, kind: type, width: int) -> np.ndarray:
-    """The values stored for each key, or zeros."""
-    order = sorted_order(keys)
-    sought, found = keys[order], np.zeros((len(keys), width), np.float64)
-    edges = [*np.searchsorted(sought, np.array([start for start, _ in files], np.uint64)), len(keys)]
-    for (_, file), a, b in zip(files, edges, edges[1:]):
-        if b > a:
-            hashes, values = _open(file, kind)
-            at = np.minimum(np.searchsorted(hashes, sought[a:b]), len(hashes) - 1)
-            found[a:b] = np.where((hashes[at] == sought[a:b])[:, None], values[at], 0)
-    out = np.empty_like(found)
-    out[order] = found
-    return out
-
-
-def probabilities(left: np.ndarray, right: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and Kneser-Ney probability of each token after its left neighbour."""
-    distinct, place = np.unique(np.concatenate((left, right)), return_inverse=True)
-    known = _find(model.tokens, distinct, np.float64, 5)
-    context, own = known[place[: len(left)]], known[place[len(left) :]]
-    pairs = _find(model.pairs, pair_keys(left, right), np.float32, 1)[:, 0]
-    less = lambda counts, table: np.maximum(counts - np.array(table)[np.minimum(counts, 3).astype(int)], 0)
-    even = model.rest / (model.distinct_tokens + 1)
-    single = less(own[:, 4], model.token_discounts) / max(model.pair_kinds, 1) + even
-    total = np.maximum(context[:, 0], 1)
-    spare = np.where(context[:, 0] > 0, context[:, 1:4] @ np.array(model.pair_discounts[1:]) / total, 1.0)
-    return np.where(right == END, model.texts, own[:, 0]), less(pairs, model.pair_discounts) / total + spare * single
+        yield from _dealt(_combine(held), parts)
+
+
+def _merge(batches: Iterator[pa.RecordBatch], length: int, parts: int, folder: str) -> Iterator[pa.RecordBatch]:
+    """Store all runs of one part, and pass on the runs without their first token.
+
+    Rows about files stored earlier pass through. Runs are combined whenever
+    they have doubled, so memory holds few more than the different ones.
+    """
+    held: list[Runs] = []
+    limit = COMBINED_RUNS
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1)
+            part, n, n_tokens, packed = (row.column(name)[0].as_py() for name in _NAMES[:4])
+            if packed is None:
+                yield row
+                continue
+            own = part
+            held.append(_unpack(n, n_tokens, packed, length))
+            if sum(len(r.counts) for r in held) >= limit:
+                held = [_combine(held)]
+                limit = max(COMBINED_RUNS, 2 * len(held[0].counts))
+    if not held:
+        return
+    runs = _combine(held)
+    held.clear()
+    counts = runs.counts
+    contexts, keys = _keys(runs.tokens)
+    short = np.uint64(64 - hash_files.KEY_BITS)
+    values = counts[:, None].astype(np.float32) if length > 1 else np.stack((counts, runs.uses), 1).astype(np.float64)
+    stored = {"run_file": hash_files.store(folder, keys >> short, values)}
+    if length > 1:
+        order = sorted_order(contexts)
+        first = _starts(contexts[order])
+        kinds = [np.add.reduceat(x[order], first, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        stored["context_file"] = hash_files.store(folder, _context_keys(contexts[order][first]), _context_values(kinds))
+    sums = [int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts), int(counts.sum()), int(runs.uses.sum())]
+    yield _row(part=own, length=length, kinds=sums, **stored)
+    if length > 1:
+        shorter = Runs(runs.tokens[1:], np.where(runs.tokens[1] == START, counts, 1), runs.uses)
+        yield from _dealt(_combine([shorter]), parts)
+
+
+def _context_keys(contexts: np.ndarray) -> np.ndarray:
+    return contexts & np.uint64((1 << hash_files.KEY_BITS) - 1)
+
+
+def _context_values(kinds: list[np.ndarray]) -> np.ndarray:
+    """Occurrences and the numbers of tokens that follow once, twice and more often, each plus 1 but the first two.
+
+    A context seen once has only ones, which take no room in the file.
+    """
+    return np.stack(kinds, 1).astype(np.float32) + np.array([0, 0, 1, 1], np.float32)
+
+
+def probabilities(tokens: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """How often training saw each last token, and its Kneser-Ney probability after the tokens before it."""
+    short = np.uint64(64 - hash_files.KEY_BITS)
+    less = lambda counts, level: np.maximum(counts - np.array(level.discounts)[np.minimum(counts, 3).astype(int)], 0)
+    for length, level in enumerate(model.levels, 1):
+        contexts, keys = _keys(tokens[-length:])
+        parts = _part(contexts, model.parts)
+        counts = hash_files.find(level.runs, parts, keys >> short, 2 if length == 1 else 1)
+        if length == 1:
+            uses = counts[:, 1]
+            chance = less(counts[:, 0], level) / max(model.token_kinds, 1) + model.rest / (model.distinct_tokens + 1)
+            continue
+        known = hash_files.find(level.contexts, parts, _context_keys(contexts), 4)
+        total = np.maximum(known[:, 0], 1)
+        spare = (known[:, 1:] - [0, 1, 1]) @ np.array(level.discounts[1:]) / total
+        chance = np.where(known[:, 0] > 0, less(counts[:, 0], level) / total + spare * chance, chance)
+    return uses, chance
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, limit=4 << 20):
-            left, right, first = _tokens(part.column("text"))
-            counts, chance = probabilities(left, right, model)
+            tokens, first = _tokens(part.column("text"), len(model.levels))
+            counts, chance = probabilities(tokens, model)
             base = (counts + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1))
             sums = [np.add.reduceat(x, first) if len(first) else x for x in ((counts > 0).astype(np.int64), np.log10(base), np.log10(chance))]
-            sizes = np.diff(np.append(first, len(right)))
+            sizes = np.diff(np.append(first, len(counts)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes.astype(np.int64)), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"]
             )

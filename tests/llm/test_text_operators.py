@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from mailnet.llm import decontamination, language_model, line_dedup, measures, passages, quality, queries, secrets, similarity
@@ -185,35 +186,57 @@ def test_short_questions_are_found_at_every_place(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [*range(8)]
 
 
-def test_language_model_equals_its_formula(spark, odd_docs, odd_texts):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_its_formula(spark, odd_docs, odd_texts, order):
     tokens = {i: [*words(t, lower=True), None] for i, t in odd_texts.items()}
+    padded = {i: [0] * (order - 1) + t for i, t in tokens.items()}
     train = [i for i in tokens if i % 4]
     count = Counter(w for i in train for w in tokens[i])
-    pairs = Counter(p for i in train for p in zip([0, *tokens[i]], tokens[i]))
-    context, follow, before = Counter(), defaultdict(lambda: [0, 0, 0, 0]), Counter()
-    for (a, b), n in pairs.items():
-        context[a] += n
-        follow[a][min(n, 3)] += 1
-        before[b] += 1
+    levels = {order: Counter(tuple(padded[i][k : k + order]) for i in train for k in range(len(tokens[i])))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter()
+        for run, k in levels[n + 1].items():
+            levels[n][run[1:]] += k if run[1] == 0 else 1
+    context, follow = Counter(), defaultdict(lambda: [0, 0, 0, 0])
+    for n in range(2, order + 1):
+        for run, k in levels[n].items():
+            context[run[:-1]] += k
+            follow[run[:-1]][min(k, 3)] += 1
     total, known = sum(count.values()), len(count)
-    table = lambda counts: language_model.discounts(*(sum(c == k for c in counts) for k in (1, 2, 3, 4)))
-    high, low, kinds = table(pairs.values()), table(before.values()), len(pairs)
-    rest = sum(low[min(n, 3)] for n in before.values()) / kinds
-
-    def chance(a, b) -> float:
-        single = max(before[b] - low[min(before[b], 3)], 0) / kinds + rest / (known + 1)
-        if not context[a]:
-            return single
-        return (max(pairs[a, b] - high[min(pairs[a, b], 3)], 0) + sum(x * y for x, y in zip(follow[a], high)) * single) / context[a]
-
-    assert sum(chance(b"the", w) for w in [*count, "unknown"]) == pytest.approx(1)
-    model = language_model.train(odd_docs.where("doc_id % 4 != 0"))
+    less = {n: language_model.discounts(*(sum(c == k for c in runs.values()) for k in (1, 2, 3, 4))) for n, runs in levels.items()}
+    kinds = sum(levels[1].values())
+    rest = sum(less[1][min(k, 3)] for k in levels[1].values()) / kinds
+
+    def chance(run: tuple) -> float:
+        k, table = levels[len(run)][run], less[len(run)]
+        own = max(k - table[min(k, 3)], 0)
+        if len(run) == 1:
+            return own / kinds + rest / (known + 1)
+        if not context[run[:-1]]:
+            return chance(run[1:])
+        return (own + sum(x * y for x, y in zip(follow[run[:-1]], table)) * chance(run[1:])) / context[run[:-1]]
+
+    start = next(run for run in levels[order] if 0 not in run)[:-1]
+    assert sum(chance((*start, w)) for w in [*count, "unknown"]) == pytest.approx(1)
+    model = language_model.train(odd_docs.where("doc_id % 4 != 0"), order)
     assert (model.train_tokens, model.distinct_tokens) == (total, known)
     for r in language_model.score(odd_docs, model).collect():
-        own = tokens[r["doc_id"]]
+        own, runs = tokens[r["doc_id"]], padded[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(count[w] > 0 for w in own))
         assert r["base_score"] == pytest.approx(sum(math.log10((count[w] + 0.5) / (total + 0.5 * (known + 1))) for w in own))
-        assert r["score"] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([0, *own], own)))
+        assert r["score"] == pytest.approx(sum(math.log10(chance(tuple(runs[k : k + order]))) for k in range(len(own))))
+
+
+def test_runs_merged_in_several_steps_have_the_same_counts(tmp_path, monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"text": [f"a b c{i % 7} a b" for i in range(60)]})
+    kinds = []
+    for limit in (10, 1_000_000):
+        monkeypatch.setattr(language_model, "COMBINED_RUNS", limit)
+        rows = language_model._count(iter([texts.slice(i, 5) for i in range(0, 60, 5)]), 3, 1)
+        for length in (3, 2, 1):
+            rows = list(language_model._merge(iter(rows), length, 1, str(tmp_path)))
+        kinds.append([r["kinds"] for b in rows for r in b.to_pylist()])
+    assert kinds[0] == kinds[1] and kinds[0][-1][4:] == [10, 17, 360]
 
 
 def test_secrets_are_found_once_per_content_and_rule(spark, out_dir):
