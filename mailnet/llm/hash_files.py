@@ -1,9 +1,10 @@
 """Values by 48-bit key, in files that workers search without loading them.
 
 A file holds sorted keys in buckets of equal highest bits and keeps 32 further
-bits per key. Keys whose values are all 1, mostly the majority, are kept apart and
-store no values. An absent key is taken for a stored one with a probability of
-about 16 in 2**32; from half a million keys per file on, it rises with their number.
+bits per key. It has three sections: keys whose values are all 1, mostly the
+majority, store no values; those up to 255 take a byte each, and others eight.
+An absent key is taken for a stored one with a probability of about 128 in 2**32;
+from eight million keys per file on, it rises with their number.
 """
 
 from __future__ import annotations
@@ -33,21 +34,23 @@ def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     system, path = _locate(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}.counts"
+    most = values.max(axis=1, initial=0)
     plain = (values == 1).all(axis=1)
     sections = []
-    for chosen in (plain, ~plain):
+    for chosen in (plain, ~plain & (most < 256), most > 255):
         found = keys[chosen]
         order = sorted_order(found)
-        bits = min(max(len(found).bit_length() - 4, 0), _MOST_BUCKET_BITS)
+        bits = min(max(len(found).bit_length() - 7, 0), _MOST_BUCKET_BITS)
         bucket, low = _split(found[order], bits)
         starts = np.searchsorted(bucket, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.uint32)
         sections.append((bits, starts, low, values[chosen][order]))
     with system.open_output_stream(f"{path}/{name}") as out:
-        out.write(np.array([[bits, len(low)] for bits, _, low, _ in sections] + [[values.shape[1], values.itemsize]], np.int64).tobytes())
-        out.write(sections[1][3].tobytes())
+        out.write(np.array([(bits, len(low)) for bits, _, low, _ in sections], np.int64).tobytes())
+        out.write(sections[2][3].astype(np.float64).tobytes())
         for _, starts, low, _ in sections:
             out.write(starts.tobytes())
             out.write(low.tobytes())
+        out.write(sections[1][3].astype(np.uint8).tobytes())
     return f"{folder}/{name}"
 
 
@@ -60,10 +63,9 @@ def find(files: dict[int, str], parts: np.ndarray, keys: np.ndarray, width: int)
         file = files.get(int(at[run[0]])) if len(run) else None
         if file:
             rows = slice(run[0], run[-1] + 1)
-            (plain, _), (other, values) = _open(file)
-            found[rows][_search(plain, sought[rows])[0]] = 1
-            hit, place = _search(other, sought[rows])
-            found[rows][hit] = values[place[hit]]
+            for section, values in _open(file, width):
+                hit, place = _search(section, sought[rows])
+                found[rows][hit] = 1 if values is None else values[place[hit]]
     out = np.empty_like(found)
     out[order] = found
     return out
@@ -91,7 +93,7 @@ def _search(section: tuple[int, np.ndarray, np.ndarray], keys: np.ndarray) -> tu
 
 
 @lru_cache(maxsize=1 << 14)
-def _open(file: str) -> tuple[tuple, tuple]:
+def _open(file: str, width: int) -> list[tuple]:
     """Map a file into memory, from a private copy if its store allows no mapping."""
     system, path = _locate(file)
     source = path
@@ -102,13 +104,12 @@ def _open(file: str) -> tuple[tuple, tuple]:
                 source.write(block)
         source.flush()
     data = np.memmap(source, np.uint8, "r")
-    head = data[:48].view(np.int64).reshape(3, 2)
-    width, size = map(int, head[2])
-    at = 48 + int(head[1, 1]) * width * size
-    values = data[48:at].view(f"f{size}").reshape(-1, width)
+    head = data[:48].view(np.int64).reshape(3, 2).tolist()
+    at = 48 + head[2][1] * width * 8
+    large = data[48:at].view(np.float64).reshape(-1, width)
     sections = []
-    for bits, n in head[:2].tolist():
+    for bits, n in head:
         middle = at + 4 * ((1 << bits) + 1)
         sections.append((bits, data[at:middle].view(np.uint32), data[middle : middle + 4 * n].view(np.uint32)))
         at = middle + 4 * n
-    return (sections[0], None), (sections[1], values)
+    return list(zip(sections, (None, data[at:].reshape(-1, width), large)))

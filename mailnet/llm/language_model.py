@@ -177,7 +177,7 @@ def _pack(runs: Runs) -> tuple[int, int, bytes]:
     columns = columns[:, by_first]
     columns[0] = np.diff(columns[0], prepend=np.uint64(0))
     listed = np.diff(ordered[first], prepend=np.uint64(0))
-    data = b"".join(map(_planes, (listed, *columns, runs.counts[by_first], runs.uses[by_first])))
+    data = b"".join(map(_planes, (listed, *columns, runs.counts[by_first], (runs.uses - runs.counts)[by_first])))
     return n, len(first), pa.compress(data, "zstd", asbytes=True)
 
 
@@ -187,7 +187,8 @@ def _unpack(n: int, n_tokens: int, packed: bytes, length: int) -> Runs:
     listed = np.cumsum(values(data[: 8 * n_tokens], n_tokens), dtype=np.uint64)
     columns = [values(part, n) for part in data[8 * n_tokens :].reshape(length + 2, 8 * n)]
     columns[0] = np.cumsum(columns[0], dtype=np.uint64)
-    return Runs([listed[c.astype(np.int64)] for c in columns[:length]], columns[-2].astype(np.int64), columns[-1].astype(np.int64))
+    counts = columns[-2].astype(np.int64)
+    return Runs([listed[c.astype(np.int64)] for c in columns[:length]], counts, counts + columns[-1].astype(np.int64))
 
 
 def _row(**values) -> pa.RecordBatch:
@@ -246,7 +247,7 @@ def _merge(batches: Iterator[pa.RecordBatch], length: int, parts: int, folder: s
     counts = runs.counts
     contexts, keys = _keys(runs.tokens)
     short = np.uint64(64 - hash_files.KEY_BITS)
-    values = counts[:, None].astype(np.float32) if length > 1 else np.stack((counts, runs.uses), 1).astype(np.float64)
+    values = counts[:, None] if length > 1 else np.stack((counts, runs.uses), 1)
     stored = {"run_file": hash_files.store(folder, keys >> short, values)}
     if length > 1:
         order = sorted_order(contexts)
@@ -265,11 +266,11 @@ def _context_keys(contexts: np.ndarray) -> np.ndarray:
 
 
 def _context_values(kinds: list[np.ndarray]) -> np.ndarray:
-    """Occurrences and the numbers of tokens that follow once, twice and more often, each plus 1 but the first two.
+    """Occurrences and the numbers of tokens that follow once, twice and more often, the last two plus 1.
 
     A context seen once has only ones, which take no room in the file.
     """
-    return np.stack(kinds, 1).astype(np.float32) + np.array([0, 0, 1, 1], np.float32)
+    return np.stack(kinds, 1) + [0, 0, 1, 1]
 
 
 def probabilities(tokens: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray]:
