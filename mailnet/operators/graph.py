@@ -399,27 +399,23 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``node, triangles``: triangles of the simple undirected graph at each node.
 
-    Edges are oriented from the lower to the higher (degree, address) end,
-    which bounds every node's out-neighbours by the square root of twice the
-    number of edges. Each triangle is then found once, as two out-edges
-    ``a -> b`` and ``a -> c`` closed by ``b -> c``.
+    Nodes are numbered in order of degree, and edges run from the lower to the
+    higher number, which bounds every node's out-neighbours by the square root
+    of twice the number of edges. Each triangle is then found once, as two
+    out-edges ``a -> b`` and ``a -> c`` with ``b < c`` closed by ``b -> c``.
     """
-    pairs = undirected_pairs(edges)
-    ends = pairs.select(F.explode(F.array("hi", "lo")).alias("node"))
-    degree = ends.groupBy("node").agg(F.count(F.lit(1)).alias("d"))
-    ranked = pairs.join(degree.select(F.col("node").alias("hi"), F.col("d").alias("dh")), "hi").join(
-        degree.select(F.col("node").alias("lo"), F.col("d").alias("dl")), "lo")
-    lo_first = (F.col("dl") < F.col("dh")) | ((F.col("dl") == F.col("dh")) & (F.col("lo") < F.col("hi")))
-    oriented = checkpoint(ranked.select(
-        F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("a"),
-        F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("b"),
-    ))
-    pairs_of_a = oriented.join(oriented.select("a", F.col("b").alias("c")), "a").where(F.col("b") != F.col("c"))
+    pairs = checkpoint(undirected_pairs(edges))
+    degree = pairs.select(F.explode(F.array("hi", "lo")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("d"))
+    numbers = checkpoint(degree.orderBy("d", "node").select("node", F.monotonically_increasing_id().alias("id")))
+    numbered = pairs.join(numbers.select(F.col("node").alias("hi"), F.col("id").alias("h")), "hi").join(
+        numbers.select(F.col("node").alias("lo"), F.col("id").alias("l")), "lo")
+    oriented = checkpoint(numbered.select(F.least("h", "l").alias("a"), F.greatest("h", "l").alias("b")))
+    pairs_of_a = oriented.join(oriented.select("a", F.col("b").alias("c")), "a").where(F.col("b") < F.col("c"))
     closing = oriented.select(F.col("a").alias("b"), F.col("b").alias("c"))
     triangles = pairs_of_a.join(closing, ["b", "c"], "left_semi")
-    per_node = triangles.select(F.explode(F.array("a", "b", "c")).alias("node")).groupBy("node").agg(
+    per_node = triangles.select(F.explode(F.array("a", "b", "c")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("triangles"))
-    return nodes_of(edges).join(per_node, "node", "left").select(
+    return nodes_of(edges).join(numbers.join(per_node, "id"), "node", "left").select(
         "node", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles"))
 
 

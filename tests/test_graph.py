@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import deque
 
 import numpy as np
@@ -191,6 +192,12 @@ def test_communities_of_close_contacts_need_few_rounds(spark, monkeypatch):
     assert len(kept) < 20
 
 
+def test_triangles_shuffle_numbers_not_addresses(graph):
+    plan = G.triangle_counts(graph[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftSemi, \(\(b#\d+L = b#\d+L\) AND \(c#\d+L = c#\d+L\)\)", plan)
+    assert re.search(r"\(b#\d+L < c#\d+L\)", plan)
+
+
 def test_hits_tells_nearly_equal_parts_apart(spark):
     got = {r.node: (r.hub, r.authority) for r in G.hits_scores(_edges(spark, [("a", "b", 1000), ("c", "d", 999)])).collect()}
     assert got == {"a": (1.0, 0.0), "b": (0.0, 1.0), "c": (0.0, 0.0), "d": (0.0, 0.0)}
