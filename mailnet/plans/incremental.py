@@ -145,7 +145,9 @@ class NetworkStore:
                 *keys,
                 *[(F.coalesce(f"_old_{v}", zero) + F.coalesce(v, zero)).alias(v) for v in values],
             ).withColumn("bucket", self._bucket(*keys))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"version={seq}"))
+            # Rows of one bucket come together first, else every task writes a file to every bucket.
+            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                self._path(table, f"version={seq}"))
             return touched
         finally:
             delta.unpersist()
@@ -167,7 +169,7 @@ class NetworkStore:
         keys = ["month", "src", "dst", "sent_at"]
         same = [batch[k].eqNullSafe(known[k]) for k in keys]
         new = batch.join(known, same, "left_anti")
-        added = storage.write_table(new, self._path("transmissions", f"batch={batch_id}"), ["month"])
+        added = storage.write_table(new.hint("rebalance", "month"), self._path("transmissions", f"batch={batch_id}"), ["month"])
         delta = N.weighted_network(added)
         edge_buckets = self._upsert("edges", "edge_buckets", schemas.EDGES, delta, ["src", "dst"], seq)
         degree_buckets = []
@@ -194,7 +196,8 @@ class NetworkStore:
             return
         seq = commits[-1][0] + 1
         base = f"{BASE_PREFIX}{seq}"
-        storage.write_table(self._committed_transmissions(), self._path("transmissions", f"batch={base}"), ["month"])
+        storage.write_table(
+            self._committed_transmissions().hint("rebalance", "month"), self._path("transmissions", f"batch={base}"), ["month"])
         self._commit(seq, base, [], [])
 
 

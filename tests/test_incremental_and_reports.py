@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,21 @@ def test_small_batch_rewrites_one_bucket(spark, out_dir):
     assert degrees["u1@example.com"] == (2, 0) and degrees["w@example.com"] == (0, 1)
 
 
+def test_merge_writes_one_file_per_folder(spark, out_dir):
+    # Made-up mail from a thousand addresses, merged by several tasks.
+    sent = spark.range(0, 1000, 1, 8).select(
+        F.concat(F.lit("n"), "id").alias("src"), F.lit("hub").alias("dst"), F.lit(datetime(2001, 5, 1)).alias("sent_at"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = I.NetworkStore(spark, out_dir, buckets=4)
+        store.merge(sent, "b1")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [sorted(Path(out_dir, name).rglob("*.parquet")) for name in ("edges", "transmissions")]
+    assert [len(found) for found in files] == [4, 1]
+    assert store.edges().count() == 1000
+
+
 def test_report_laws(spark, sf01, full):
     tx, edges = full
     n_tx = tx.count()
