@@ -14,7 +14,7 @@ Nodes are addresses and compare by code point, as Spark compares strings.
 from __future__ import annotations
 
 from itertools import count
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -491,17 +491,24 @@ def contact_backbone(edges: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- betweenness
 
 def approx_betweenness(
-    edges: DataFrame, tolerance: float = 0.01, failure: float = 1e-3, batch_sources: int = 1_000, seed: int = 7
+    edges: DataFrame, tolerance: float = 0.01, failure: float = 1e-3, batch_sources: int = 1_000, seed: int = 7,
+    few_nodes: int = 2_000,
 ) -> DataFrame:
     """``node, score_est``: the share of shortest paths that run through each node, between 0 and 1.
 
-    For random sources, shortest paths are counted outwards hop by hop, and the
-    share of them that each node carries is added up on the way back (Brandes,
-    "A Faster Algorithm for Betweenness Centrality", 2001). Sources are taken in
-    random batches of about ``batch_sources`` until every score is within
-    ``tolerance`` of the exact one, but for a chance of ``failure`` (an empirical
-    Bernstein bound), or until all are done and the scores are exact. A score
-    that is 0 is estimated as 0.
+    In a network of up to ``few_nodes`` nodes, shortest paths are counted
+    outwards from random sources, and the share of them that each node carries
+    is added up on the way back (Brandes, "A Faster Algorithm for Betweenness
+    Centrality", 2001). Sources are taken in random batches of about
+    ``batch_sources`` until every score is within ``tolerance`` of the exact one,
+    but for a chance of ``failure`` (an empirical Bernstein bound), or until all
+    are done and the scores are exact.
+
+    In a larger network, one shortest path is drawn for each of many random
+    pairs of nodes (Riondato and Kornaropoulos, "Fast Approximation of
+    Betweenness Centrality through Sampling", 2016). Hoeffding's inequality gives
+    the number of pairs for the same ``tolerance`` and ``failure``; it hardly
+    grows with the network. A score that is 0 is estimated as 0.
     """
     spark = edges.sparkSession
     nodes = checkpoint(nodes_of(edges))
@@ -509,6 +516,12 @@ def approx_betweenness(
     if n < 3:
         return nodes.select("node", F.lit(0.0).alias("score_est"))
     arcs = checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    if n > few_nodes:
+        pairs = ceil(log(2 * n / failure) / 2 / tolerance**2)
+        numbers = checkpoint(numbered(nodes))
+        drawn = _drawn_paths(_links(arcs, numbers), n, pairs, seed)
+        score = F.coalesce("drawn", F.lit(0)) / pairs * n / (n - 2)
+        return numbers.join(drawn, "id", "left").select("node", score.alias("score_est"))
     batches = -(-n // batch_sources)
     dealt = nodes.select("node", F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(batches)).alias("batch"))
     rounds, done, sums = _Rounds(spark, "betweenness"), 0, None
@@ -525,6 +538,84 @@ def approx_betweenness(
     return nodes.join(sums, "node", "left").select("node", score.alias("score_est"))
 
 
+def numbered(nodes: DataFrame) -> DataFrame:
+    """``node, id``: nodes numbered from 0 without gaps, in order."""
+    placed = checkpoint(nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("at")))
+    part = F.shiftright("at", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size")).select(  # one row per task
+        "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    return placed.withColumn("part", part).join(starts, "part").select(
+        "node", (F.col("start") + F.col("at").bitwiseAND(2**33 - 1)).alias("id"))
+
+
+def _links(arcs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``onward, id, next, ahead``: arcs both ways, with the number of arcs that lead on from ``next``."""
+    ends = arcs.join(numbers.select(F.col("node").alias("src"), F.col("id").alias("a")), "src").join(
+        numbers.select(F.col("node").alias("dst"), F.col("id").alias("b")), "dst")
+    both = checkpoint(ends.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("onward"), F.col("a").alias("id"), F.col("b").alias("next")),
+        F.struct(F.lit(False).alias("onward"), F.col("b").alias("id"), F.col("a").alias("next"))))))
+    ahead = both.groupBy("onward", F.col("id").alias("next")).agg(F.count(F.lit(1)).alias("ahead"))
+    return checkpoint(both.join(ahead, ["onward", "next"], "left").select(
+        "onward", "id", "next", F.coalesce("ahead", F.lit(0)).alias("ahead")))
+
+
+def _drawn_paths(links: DataFrame, n: int, pairs: int, seed: int) -> DataFrame:
+    """``id, drawn``: how many of ``pairs`` random shortest paths run through each node.
+
+    Each pair is searched from both ends, hop by hop, always from the end with
+    fewer arcs to follow, until the searches meet. Every node found keeps the
+    number of shortest paths to it and, drawn by these numbers, the node before
+    it, so each shortest path is equally likely.
+    """
+    spark, folders = links.sparkSession, []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folders.append(storage.fresh_dir(spark, "graph-paths"))
+        return storage.write_table(df, folders[-1])
+
+    def draw(weight: Column, *by: str) -> Column:
+        """Least for each row with a chance in proportion to its weight."""
+        return -F.log((F.pmod(F.xxhash64(*by, F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52) / weight
+
+    dice = lambda salt, sides: F.pmod(F.xxhash64("pair", F.lit(seed), F.lit(salt)), F.lit(sides))
+    drawn = spark.range(pairs).select(F.col("id").alias("pair"), dice(1, n).alias("s"), (dice(2, n - 1) + 1).alias("step"))
+    ends = keep(drawn.select("pair", F.inline(F.array(
+        F.struct(F.lit(True).alias("onward"), F.col("s").alias("id")),
+        F.struct(F.lit(False).alias("onward"), ((F.col("s") + F.col("step")) % n).alias("id"))))))
+    ahead = links.groupBy("onward", "id").agg(F.count(F.lit(1)).alias("ahead"))
+    front = keep(ends.join(ahead, ["onward", "id"]).select(
+        "pair", "onward", "id", F.lit(1.0).alias("paths"), F.lit(None).cast("long").alias("before"), "ahead"))
+    seen, met = front, ends.select("pair", "id").limit(0)
+    while True:
+        load = lambda side: F.sum(F.when(F.col("onward") == side, F.col("ahead")))
+        turns = front.groupBy("pair").agg(load(True).alias("on"), load(False).alias("back")).where("on > 0 and back > 0")
+        front = keep(front.join(turns.select("pair", (F.col("on") <= F.col("back")).alias("turn")), "pair"))
+        if front.isEmpty():
+            break
+        moving, waiting = front.where("onward = turn"), front.where("onward != turn").drop("turn")
+        step = moving.drop("ahead").join(links, ["onward", "id"]).groupBy("pair", "onward", "next").agg(
+            F.sum("paths").alias("paths"), F.min_by("id", draw(F.col("paths"), "pair", "id", "next")).alias("before"),
+            F.first("ahead").alias("ahead")).withColumnRenamed("next", "id")
+        grown = keep(step.join(seen.select("pair", "onward", "id"), ["pair", "onward", "id"], "left_anti"))
+        seen = seen.unionByName(grown)
+        here = grown.join(waiting.select("pair", "id", F.col("paths").alias("others")), ["pair", "id"])
+        middle = keep(here.groupBy("pair").agg(F.min_by("id", draw(F.col("paths") * F.col("others"), "pair", "id")).alias("id")))
+        met = met.unionByName(middle)
+        front = waiting.unionByName(grown).join(middle.select("pair"), "pair", "left_anti")
+    trail = keep(met.select("pair", "id", F.explode(F.array(F.lit(True), F.lit(False))).alias("onward")))
+    on_path = trail.select("pair", "id")
+    while not trail.isEmpty():
+        trail = keep(seen.join(trail, ["pair", "onward", "id"]).where("before is not null").select("pair", F.col("before").alias("id"), "onward"))
+        on_path = on_path.unionByName(trail.select("pair", "id"))
+    inner = on_path.distinct().join(ends, ["pair", "id"], "left_anti")
+    result = checkpoint(inner.groupBy("id").agg(F.count(F.lit(1)).alias("drawn")))
+    for folder in folders:
+        storage.remove_own(spark, folder)
+    return result
+
+
 def _bernstein(samples: int, failure: float) -> Column:
     """How far the mean of values between 0 and 1 may be off, from their ``total`` and ``squares``."""
     spread = F.greatest(F.lit(0.0), F.col("squares") / samples - F.pow(F.col("total") / samples, 2))

@@ -76,6 +76,16 @@ def test_betweenness(graph):
     assert early != pytest.approx(want) and all(early[v] == 0 for v in want if want[v] == 0)
 
 
+def test_betweenness_from_drawn_paths(spark):
+    near = [(f"a{i}", "left", 1) for i in range(9)] + [("left", "right", 1), ("left", "other", 1), ("other", "b0", 1), ("b0", "left", 1)]
+    rows = near + [("right", f"b{i}", 1) for i in range(6)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight long")
+    want = exact_betweenness(rows)
+    got = {r["node"]: r["score_est"] for r in G.approx_betweenness(edges, few_nodes=10).collect()}
+    assert got.keys() == want.keys() and got != pytest.approx(want)
+    assert all(abs(got[v] - want[v]) <= 0.01 and (want[v] or not got[v]) for v in want)
+
+
 def test_slips_make_aliases(spark):
     # The addresses are made up for this test.
     names = ["anna.lund", "Anna.Lund", "ana.lund", "anna.lnud", "anna.lumd", "anna.lund1", "anna.l", "anna.", "bo", "BO", "ob", "team01",
