@@ -13,8 +13,10 @@ Nodes are addresses and compare by code point, as Spark compares strings.
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
 from itertools import count
-from math import ceil, log
+from math import ceil, log, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -316,30 +318,68 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
         reached = rounds.keep(reached.unionByName(frontier))
 
 
-def hop_distribution(edges: DataFrame, registers: int = 13) -> DataFrame:
+# Targets that share a row of the search below: 64 bits in each of its words.
+_WORDS = 16
+
+
+def hop_distribution(edges: DataFrame, tolerance: float = 0.05, targets: int = 4_096) -> DataFrame:
     """``hops, n_pairs_est``: ordered pairs of nodes at most that many edges apart.
 
-    Each node keeps a HyperLogLog sketch (of ``2 ** registers`` registers) of
-    the nodes it reaches, and each round merges in the sketches of the nodes it
-    writes to (Boldi, Rosa and Vigna, "HyperANF", 2011). Rounds end when no
-    sketch grows, so there is one row per hop up to the greatest distance. With
-    13, the standard error is about 1.2%, and small numbers are all but exact.
+    All sources that lead to a random set of target nodes are found by exact
+    search, and stand for those that lead to any node. Direct pairs are counted. A
+    network of up to ``targets`` nodes is searched in full, so its result is
+    exact. In a larger one, targets are added until ``tolerance``, relative, is
+    five standard errors for every number of hops. How many that takes depends
+    on how unevenly nodes are reached, not on the size of the network.
     """
     spark = edges.sparkSession
-    rounds = _Rounds(spark, "reach")
-    nodes = nodes_of(edges)
-    arcs = checkpoint(edges.select("src", "dst").unionByName(
-        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).distinct())
-    reach = rounds.keep(nodes.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(registers)).alias("reach")))
-    size = lambda df: df.agg(F.coalesce(F.sum(F.hll_sketch_estimate("reach")), F.lit(0))).first()[0]
-    alone, sizes = size(reach), []
+    numbers = checkpoint(numbered(nodes_of(edges), F.xxhash64("node"), "node"))
+    n, done = numbers.count(), 0
+    arcs = checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().join(
+        numbers.select(F.col("node").alias("src"), "id"), "src").join(
+        numbers.select(F.col("node").alias("dst"), F.col("id").alias("next")), "dst").select("id", "next"))
+    direct, found = arcs.count(), []
+    pairs, errors = [float(direct)] if direct else [], []
+    while direct and done < n and (not done or any(5 * e > tolerance * p for e, p in zip(errors, pairs[1:]))):
+        upto = min(n, max(-(-targets // 64) * 64, 2 * done))
+        found.append(_sources_by_hop(arcs, numbers.where(F.col("id").between(done, upto - 1)).select("id")))
+        done = upto
+        pairs, errors, reached = pairs[:1], [], Counter()
+        for hop in range(1, max(map(len, found))):
+            for search in found:
+                reached.update(search[hop] if hop < len(search) else {})
+            total, words = sum(reached.values()), -(-done // 64)
+            spread = sum(r * r for r in reached.values()) - total**2 / words
+            pairs.append(direct + total * n / done)
+            errors.append(n / done * sqrt(max(spread, 0) * words / max(words - 1, 1) * (1 - done / n)))
+    return spark.createDataFrame(list(enumerate(pairs, 1)), "hops long, n_pairs_est double")
+
+
+def _sources_by_hop(arcs: DataFrame, targets: DataFrame) -> list[dict[tuple[int, int], int]]:
+    """For 1, 2, ... hops, how many pairs of a source and a target are that far apart, by word of 64 targets.
+
+    ``arcs`` lead from ``id`` to ``next``. Each node keeps one bit per target that it
+    leads to, and passes on to the nodes before it only the bits that are new.
+    """
+    rounds, words = _Rounds(arcs.sparkSession, "reach"), range(_WORDS)
+    own = F.expr("shiftleft(1L, cast(id % 64 as int))")
+    bits = [F.when(F.floor(F.col("id") / 64) % _WORDS == k, own).otherwise(F.lit(0).cast("long")) for k in words]
+    part = F.floor(F.col("id") / (64 * _WORDS)).alias("part")
+    reach = rounds.keep(targets.select("id", part, *[b.alias(f"new{k}") for k, b in enumerate(bits)], *[b.alias(f"all{k}") for k, b in enumerate(bits)]))
+    found = []
     while True:
-        met = arcs.join(reach.select(F.col("node").alias("dst"), "reach"), "dst")
-        reach = rounds.keep(met.groupBy(F.col("src").alias("node")).agg(F.hll_union_agg("reach").alias("reach")))
-        pairs = size(reach) - alone
-        if pairs <= (sizes[-1] if sizes else 0):
-            return spark.createDataFrame([(h, float(n)) for h, n in enumerate(sizes, 1)], "hops long, n_pairs_est double")
-        sizes.append(pairs)
+        news = reach.where(reduce(Column.__or__, [F.col(f"new{k}") != 0 for k in words]))
+        met = arcs.join(news.select(F.col("id").alias("next"), "part", *[f"new{k}" for k in words]), "next").groupBy("id", "part").agg(
+            *[F.bit_or(f"new{k}").alias(f"met{k}") for k in words])
+        bit = lambda name: F.coalesce(name, F.lit(0))
+        reach = rounds.keep(met.join(reach, ["id", "part"], "full").select(
+            "id", "part",
+            *[bit(f"met{k}").bitwiseAND(F.bitwise_not(bit(f"all{k}"))).alias(f"new{k}") for k in words],
+            *[bit(f"met{k}").bitwiseOR(bit(f"all{k}")).alias(f"all{k}") for k in words]))
+        sums = reach.groupBy("part").agg(*[F.sum(F.bit_count(f"new{k}")).alias(f"n{k}") for k in words]).collect()  # a row per 1,024 targets
+        found.append({(r["part"], k): r[f"n{k}"] for r in sums for k in words if r[f"n{k}"]})
+        if not found[-1]:
+            return found[:-1]
 
 
 def earliest_arrivals(transmissions: DataFrame, source: str, start: Column, end: Column) -> DataFrame:
@@ -538,9 +578,9 @@ def approx_betweenness(
     return nodes.join(sums, "node", "left").select("node", score.alias("score_est"))
 
 
-def numbered(nodes: DataFrame) -> DataFrame:
-    """``node, id``: nodes numbered from 0 without gaps, in order."""
-    placed = checkpoint(nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("at")))
+def numbered(nodes: DataFrame, *by: Column | str) -> DataFrame:
+    """``node, id``: nodes numbered from 0 without gaps, in order of ``by`` or else of themselves."""
+    placed = checkpoint(nodes.orderBy(*by or ["node"]).select("node", F.monotonically_increasing_id().alias("at")))
     part = F.shiftright("at", 33)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size")).select(  # one row per task

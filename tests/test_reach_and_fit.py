@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, deque
 from datetime import timedelta
 
@@ -53,6 +54,17 @@ def test_hop_distribution(spark, sf001, case):
     assert not exact or exact[len(got) - 1] >= 0.99 * exact[-1]
 
 
+def test_hop_distribution_of_many_nodes(spark):
+    """All targets give exact numbers, and some of them give numbers within the tolerance."""
+    draw = random.Random(5)
+    rows = sorted({(f"n{i}", f"n{int(1_500 * draw.random() ** 2)}") for i in range(1_500) for _ in range(6)} - {(f"n{i}", f"n{i}") for i in range(1_500)})
+    edges, exact = spark.createDataFrame(rows, "src string, dst string"), _pairs_within(rows)
+    assert [r.n_pairs_est for r in G.hop_distribution(edges).orderBy("hops").collect()] == exact
+    got = [r.n_pairs_est for r in G.hop_distribution(edges, targets=1_024).orderBy("hops").collect()]
+    assert got == sorted(got) and exact[len(got) - 1] >= 0.99 * exact[-1]
+    assert all(abs(n - e) <= 0.05 * e for n, e in zip(got, exact))
+
+
 def _arrivals(rows, source, start, end):
     """Follow the mail in the order it was sent; one second's arrivals count from the next on."""
     rows = sorted((r for r in rows if start <= r[2] <= end), key=lambda r: r[2])
