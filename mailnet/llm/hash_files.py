@@ -55,19 +55,22 @@ def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
 
 
 def find(files: dict[int, str], parts: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-    """The values of each key in the file of its part, or zeros."""
-    order = sorted_order((parts << np.uint64(KEY_BITS)) | keys)
-    sought, at = keys[order], parts[order]
-    found = np.zeros((len(keys), width))
+    """The values of each key in the file of its part, or zeros. Equal keys are searched once."""
+    wanted = (parts << np.uint64(KEY_BITS)) | keys
+    order = sorted_order(wanted)
+    wanted = wanted[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(wanted), 1), bool), wanted[1:] != wanted[:-1])))
+    at, sought = wanted[first] >> np.uint64(KEY_BITS), wanted[first] & np.uint64((1 << KEY_BITS) - 1)
+    found = np.zeros((len(first), width))
     for run in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at)) + 1):
         file = files.get(int(at[run[0]])) if len(run) else None
         if file:
-            rows = slice(run[0], run[-1] + 1)
-            for section, values in _open(file, width):
-                hit, place = _search(section, sought[rows])
-                found[rows][hit] = 1 if values is None else values[place[hit]]
-    out = np.empty_like(found)
-    out[order] = found
+            for section, values in reversed(_open(file, width)):  # the largest comes last, for the keys still sought
+                hit, place = _search(section, sought[run])
+                found[run[hit]] = 1 if values is None else values[place[hit]]
+                run = run[~hit]
+    out = np.empty((len(keys), width))
+    out[order] = np.repeat(found, np.diff(np.append(first, len(keys))), axis=0)
     return out
 
 
@@ -85,7 +88,7 @@ def _search(section: tuple[int, np.ndarray, np.ndarray], keys: np.ndarray) -> tu
     bucket = bucket.astype(np.int64)
     begin, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
     stop = end
-    for _ in range(int((end - begin).max()).bit_length()):
+    for _ in range(int((end - begin).max(initial=0)).bit_length()):
         middle = (begin + end) >> 1
         less = (begin < end) & (lows[np.minimum(middle, len(lows) - 1)] < low)
         begin, end = np.where(less, middle + 1, begin), np.where(less, end, middle)
@@ -103,7 +106,7 @@ def _open(file: str, width: int) -> list[tuple]:
             while block := stream.read(1 << 24):
                 source.write(block)
         source.flush()
-    data = np.memmap(source, np.uint8, "r")
+    data = np.asarray(np.memmap(source, np.uint8, "r"))  # plain arrays are faster to index
     head = data[:48].view(np.int64).reshape(3, 2).tolist()
     at = 48 + head[2][1] * width * 8
     large = data[48:at].view(np.float64).reshape(-1, width)

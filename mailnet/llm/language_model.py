@@ -22,8 +22,8 @@ from mailnet.llm.words import mix, slices, sorted_order, split_words
 
 #: Tokens of each run that the model counts.
 ORDER = 3
-#: Hashes that stand for the start and the end of a text.
-START, END = np.uint64(2), np.uint64(1)
+#: Hashes that stand for the start and the end of a text. They differ in high bits, which sort fast.
+START, END = np.uint64(2 << 40), np.uint64(1 << 40)
 #: Runs that a task combines at once.
 COMBINED_RUNS = 4_000_000
 _SCHEMA = "part int, n_runs int, n_tokens int, runs binary, length int, run_file string, context_file string, kinds array<bigint>"

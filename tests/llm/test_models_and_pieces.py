@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mailnet.llm import classifier, decontamination, pieces, queries, urls
+from mailnet.llm import classifier, decontamination, hash_files, pieces, queries, urls
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +126,14 @@ def test_stages_decide_row_by_row(spark, sf001):
     assert left(corpus_pipeline.benchmark_decontamination, docs) == sorted((i or 0, t or "") for i, t in rows if item not in (t or ""))
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), sf001).count() == 0, name
+
+
+def test_stored_values_are_found_with_one_search_per_key(tmp_path, monkeypatch):
+    search, sizes = hash_files._search, []
+    monkeypatch.setattr(hash_files, "_search", lambda section, keys: sizes.append(len(keys)) or search(section, keys))
+    keys = np.array([5, 7, 9, 11], np.uint64) << np.uint64(40)
+    file = hash_files.store(str(tmp_path), keys[:3], np.array([[1], [2], [300]]))
+    for sought, expected in ((keys, [1, 2, 300, 0]), (keys[2:3], [300]), (keys[:0], [])):
+        sizes.clear()
+        found = hash_files.find({3: file}, np.full(50 * len(sought), 3, np.uint64), np.tile(sought, 50), 1)
+        assert found[:, 0].tolist() == expected * 50 and max(sizes, default=0) <= len(sought)
