@@ -32,23 +32,24 @@ def decode_utf8(payload: Column | str) -> Column:
 def header_block(text: Column | str) -> Column:
     """The header block of a message, with every line ending turned into LF."""
     block = F.regexp_extract(_col(text), patterns.HEADER_BLOCK, 0)
-    return F.regexp_replace(block, patterns.LINE_ENDING, "\n")
+    lf = F.lit("\n")
+    return F.replace(F.replace(block, F.lit("\r\n"), lf), F.lit("\r"), lf)
 
 
 def header_field(block: Column | str, name: str) -> Column:
     """Value of the first header ``name`` (any case) in an LF block, else null."""
     matches = F.regexp_extract_all(
-        _col(block), F.lit(patterns.header_field_pattern(name)), F.lit(1)
+        F.concat(F.lit("\n"), _col(block)), F.lit(patterns.header_field_pattern(name)), F.lit(1)
     )
     return F.get(matches, 0)
 
 
 def strip_leading_whitespace(value: Column | str) -> Column:
-    return F.regexp_replace(_col(value), patterns.LEADING_WHITESPACE, "")
+    return F.ltrim(_col(value), F.lit(patterns.WHITESPACE))
 
 
 def strip_whitespace(value: Column | str) -> Column:
-    return F.regexp_replace(_col(value), patterns.TRIM_WHITESPACE, "")
+    return F.btrim(_col(value), F.lit(patterns.WHITESPACE))
 
 
 def mail_date_parts(date_raw: Column | str) -> Column:
@@ -124,15 +125,13 @@ def recipient_tokens(*values: Column | str) -> Column:
     quotes or brackets surround it. Each token loses its surrounding white
     space; empty tokens are dropped. Repeats and case are kept.
     """
-    joined = F.concat_ws(",", *[_col(v) for v in values])
-    tokens = F.split(strip_whitespace(joined), patterns.RECIPIENT_SEPARATOR, -1)
-    return F.filter(tokens, lambda t: t != F.lit(""))
+    return F.filter(split_recipient_tokens(*values), lambda t: t != F.lit(""))
 
 
 def split_recipient_tokens(*values: Column | str) -> Column:
     """Like :func:`recipient_tokens` but keeps empty tokens, for exploding."""
     joined = F.concat_ws(",", *[_col(v) for v in values])
-    return F.split(strip_whitespace(joined), patterns.RECIPIENT_SEPARATOR, -1)
+    return F.transform(F.split(joined, ",", -1), strip_whitespace)
 
 
 def is_valid_address(address: Column | str, domain: str) -> Column:

@@ -9,7 +9,13 @@ in a loop instead of by recursion.
 from __future__ import annotations
 
 # White space as Python's ``str.isspace`` defines it: the Unicode White_Space
-# characters plus the information separators U+001C to U+001F.
+# characters plus the information separators U+001C to U+001F. Once as the
+# characters themselves, for trimming, and once as a character class.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITESPACE_CLASS = (
     r"[\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a"
     r"\u2028\u2029\u202f\u205f\u3000]"
@@ -24,16 +30,6 @@ HEADER_BLOCK = (
     r"\A(?:(?:From |[!-9;-~]*+:|[ \t])[^\r\n]*+(?:\r\n|\r|\n|\z))*+"
 )
 
-# Any line ending, used to normalise the header block to LF.
-LINE_ENDING = r"\r\n?"
-
-# Leading and trailing white space of a whole string.
-TRIM_WHITESPACE = rf"\A{WHITESPACE_CLASS}++|{WHITESPACE_CLASS}++\z"
-LEADING_WHITESPACE = rf"\A{WHITESPACE_CLASS}++"
-
-# A comma with the white space around it: the separator of recipient tokens.
-RECIPIENT_SEPARATOR = rf"{WHITESPACE_CLASS}*+,{WHITESPACE_CLASS}*+"
-
 # Weekday and month abbreviations of the Date header, as written in English.
 WEEKDAYS = "mon|tue|wed|thu|fri|sat|sun"
 MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
@@ -81,6 +77,8 @@ def address_pattern(domain: str) -> str:
 def header_field_pattern(name: str) -> str:
     """Pattern whose group 1 is the value of header ``name`` in an LF block.
 
+    The block must be preceded by a line feed: a pattern that starts with one
+    fixed character is found much faster than one that starts with a choice.
     The name matches ignoring case. The value is the rest of the line after
     the colon with leading spaces and tabs removed, followed by each
     continuation line after a line feed.
@@ -88,6 +86,6 @@ def header_field_pattern(name: str) -> str:
     if not name or not all(33 <= ord(c) <= 126 and c != ":" for c in name):
         raise ValueError(f"not a header name: {name!r}")
     return (
-        rf"(?:\A|\n)(?i:{_java_literal(name)}):[ \t]*+"
+        rf"\n(?i:{_java_literal(name)}):[ \t]*+"
         r"([^\n]*+(?:\n[ \t][^\n]*+)*+)"
     )

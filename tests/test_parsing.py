@@ -135,6 +135,14 @@ def test_recipient_tokens(spark):
     assert got == [['"Doe', 'C" <c@x>', "a@x; b@x"], [], ["a", "b", "c"]]
 
 
+def test_line_endings_and_unicode_space_around_recipients(spark):
+    # A made-up message that mixes CRLF, CR and LF and pads its recipients with Unicode white space.
+    text = f"To: \u3000a{D}\x85,\r\n\t\u2003b{D}\u00a0,\u2028,c d{D}\r{DATE}\r\nFrom: e{D}\n\nTo: x{D}"
+    env = M.message_envelopes(archive(spark, [("k", text)])).first()
+    assert (env.reason, env.src) == (None, f"e{D}")
+    assert env.recipients == [f"a{D}", f"b{D}", f"c d{D}"]
+
+
 def test_header_values(spark):
     text = f"From: a{D} \nTo: b{D},\n\tc{D}\n{DATE}\nCc:\n\nBcc: z{D}"
     msgs = spark.createDataFrame([("k", text)], "record_key string, text string")
