temporal_motif_counts: move rows between tasks once

Symptom: counting how mail follows on mail shuffled six times as many bytes as the archive holds.
Evidence: 0.05 GB of mail wrote 303 MB of shuffle files; 290 MB came from three exchanges in a row (by instant, by event, by block), two of them after each transmission had become several events.
Fix: deal out the transmissions by address or pair and block first, and make and add up their events within each block, where the counters run anyway. A counter reads what changed before an instant, so a transmission needs three events instead of four.
Effect: at 1 GB of input CPU 644 -> 518 s, shuffle 3.51 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 638 -> 973 MB; at 6 GB of input CPU 2874 -> 1933 s, shuffle 19.85 -> 5.84 GB, spill 4.20 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 1309 -> 772 MB; with hot keys, at 1 GB of input CPU 515 -> 540 s, shuffle 3.51 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 638 -> 973 MB.

@@ -28,31 +28,27 @@ def follow_up_counts(transmissions: DataFrame, window: timedelta = timedelta(hou
     an instant do not count.
     """
     width = round(window.total_seconds() * 1_000_000)
-    at = F.unix_micros("sent_at")
+    t, block = F.col("t"), F.col("block")
     # An address sees mail leave (way 0) and arrive (way 1), a pair sees it go either way.
     view = lambda a, b, way: F.struct(a.alias("a"), b.alias("b"), way.alias("way"))
     src, dst, no_one = F.col("src"), F.col("dst"), F.lit(None).cast("string")
     views = F.array(
         view(src, no_one, F.lit(0)), view(dst, no_one, F.lit(1)), view(F.least(src, dst), F.greatest(src, dst), (src > dst).cast("int")))
-    seen = transmissions.where("sent_at is not null").select(at.alias("t"), F.inline(views))
-    seen = seen.groupBy("a", "b", "way", "t").agg(F.count(F.lit(1)).alias("n"))
-
-    block_of = lambda t: t - F.pmod(t, F.lit(width))
-    start, end = F.col("t") + 1, F.col("t") + width  # the first and last microsecond in which it is recent
-    none, following = F.lit(0).cast("long"), block_of(start) + width
-    event = lambda block, t, change, asked: F.struct(block.alias("block"), t.alias("at"), change.alias("change"), asked.alias("asked"))
-    events = F.array(
-        event(block_of(F.col("t")), F.col("t"), none, F.col("n")),
-        event(block_of(start), start, F.col("n"), none),
-        event(following, F.when(following <= end, following), F.col("n"), none),
-        event(following, F.when(following <= end, end + 1), -F.col("n"), none),
-    )
-    events = seen.select("a", "b", "way", F.inline(events)).where("at is not null")
+    own_block = t - F.pmod(t, F.lit(width))
+    seen = transmissions.where("sent_at is not null").select("src", "dst", F.unix_micros("sent_at").alias("t"))
+    seen = seen.select("src", "dst", "t", F.explode(F.array(own_block, own_block + width)).alias("block"))
+    # Everything below happens within a block of an address or pair, so rows are dealt out once, before they multiply.
+    seen = seen.select("t", "block", F.inline(views)).repartition("a", "b", "block")
+
+    # A counter tells what changed before an instant: mail of the last block is there from the start and leaves later.
+    event = lambda at, change, asked: F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(asked).alias("asked"))
+    events = F.when(t >= block, F.array(event(t, 1, 1))).otherwise(F.array(event(block - 1, 1, 0), event(t + width, -1, 0)))
+    events = seen.select("a", "b", "way", "block", F.inline(events))
     of = lambda column, way: F.sum(F.when(F.col("way") == way, F.col(column)).otherwise(0))
     events = events.groupBy(_SPOT).agg(*(of(c, way).alias(f"{c}{way}") for c in ("change", "asked") for way in (0, 1)))
 
-    so_far = Window.partitionBy("a", "b", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    events = events.select("b", "asked0", "asked1", *(F.sum(f"change{way}").over(so_far).alias(f"recent{way}") for way in (0, 1)))
+    before = Window.partitionBy("a", "b", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    events = events.select("b", "asked0", "asked1", *(F.sum(f"change{way}").over(before).alias(f"recent{way}") for way in (0, 1)))
     found = lambda is_pair, later, earlier: F.coalesce(F.sum(
         F.when(F.col("b").isNotNull() == is_pair, F.col(f"asked{later}") * F.col(f"recent{earlier}"))), F.lit(0))
     repeat, back = found(True, 0, 0) + found(True, 1, 1), found(True, 0, 1) + found(True, 1, 0)
