benchmark_leaks: search each document once, without shuffling texts

Symptom: finding benchmark questions shuffled more bytes than the documents hold.
Evidence: 0.10 GB of documents wrote 113 MB of shuffle files, nearly all of it whole texts, sent to a join with the few documents that share a run of words with a question.
Fix: keep the places and slot values of shared runs when a document is first searched, so the second reading and its join are gone. Only the benchmark's hashes are broadcast, which do not grow with the documents. Words and placeholder runs are now tested with cheaper expressions, as original words are needed for every document.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 502 -> 487 s, shuffle 0.68 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 139 -> 38 MB; at 6 GB of input CPU 3902 -> 3000 s, shuffle 6.83 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.07 GB, longest task 80 -> 74 s, peak JVM execution memory of a task 176 -> 50 MB; with hot keys, at 0.6 GB of input CPU 291 -> 227 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 138 -> 38 MB.

@@ -8,6 +8,9 @@ slots consistently, as a whole or in any one place. Only built-in Spark expressi
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +51,20 @@ def contaminated_documents(
     ignored.
     """
     spark = docs.sparkSession
-    documents = docs.where("doc_id is not null").select("doc_id", _words(template(F.col("text"))).alias("words"))
     items = benchmark.where("item_id is not null").select("item_id", *_aligned("text"))
     items = items.select("item_id", F.posexplode(_runs("words", size)).alias("at", "hash"), "words", "raw")
     items = items.where("hash is not null").select("item_id", "hash", "at", F.size("words").alias("length"), _slots("at", size).alias("item_slots"))
     items = storage.write_table(items, storage.fresh_dir(spark, "benchmark-runs"))
 
-    heads = documents.select("doc_id", F.explode(_runs("words", size)).alias("hash"))
-    pairs = heads.join(items.select("hash", "item_id").distinct(), "hash").select("doc_id", "item_id").distinct()
-    pairs = storage.write_table(pairs, storage.fresh_dir(spark, "benchmark-pairs"))
+    # A benchmark does not grow with the documents, so its hashes go to every task and no text is shuffled.
+    known = F.broadcast(items.select("hash").distinct())
+    documents = docs.where("doc_id is not null").select("doc_id", *_aligned("text")).withColumn("runs", _runs("words", size))
+    # An inner explode would add a filter on the runs, which cuts every text again for each of them.
+    runs = documents.select("doc_id", F.posexplode_outer("runs").alias("at", "hash"), "words", "raw").join(known, "hash", "left_semi")
+    runs = runs.select("doc_id", "hash", F.col("at").alias("doc_at"), _slots("at", size).alias("doc_slots")).distinct()
+    runs = storage.write_table(runs, storage.fresh_dir(spark, "benchmark-matches"))
 
-    near = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
-    runs = near.select("doc_id", *_aligned("text")).select("doc_id", F.posexplode(_runs("words", size)).alias("at", "hash"), "words", "raw")
-    runs = runs.join(items.select("hash").distinct(), "hash", "left_semi").select("doc_id", "hash", F.col("at").alias("doc_at"), _slots("at", size).alias("doc_slots")).distinct()
-    matched = runs.join(items, "hash").join(pairs, ["doc_id", "item_id"], "left_semi")
+    matched = runs.join(items, "hash")
     slots = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda s: s["item_slots"].isNotNull())
     found = matched.withColumn("place", F.explode(_places())).groupBy("doc_id", "item_id", "place").agg(
         F.count_distinct("at").alias("runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("filled")
@@ -96,19 +99,17 @@ def template(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Words of a template in lower case, without ASCII punctuation."""
+    """Words of a text or template in lower case, without ASCII punctuation."""
     plain = F.translate(F.lower(text), ".,;:!?\"'()[]{}*_", "")
-    return F.filter(F.split(plain, _SPACES), lambda w: w != "")
+    return F.array_remove(F.split(plain, _SPACES), "")
 
 
 def _aligned(text: str) -> list[Column]:
-    """Template words, and the words they stand for at the same places."""
-    raw = F.split(F.lower(text), _SPACES)
-    both = F.arrays_zip(
-        F.transform(F.split(F.lower(template(F.col(text))), _SPACES), lambda w: F.translate(w, ".,;:!?\"'()[]{}*_", "")).alias("word"), raw.alias("raw")
-    )
-    both = F.filter(both, lambda b: b["word"] != "")
-    return [both["word"].alias("words"), both["raw"].alias("raw")]
+    """Template words, and the words they stand for at the same places.
+
+    No placeholder stands for punctuation alone, so both lists are equally long.
+    """
+    return [_words(template(F.col(text))).alias("words"), _words(F.col(text)).alias("raw")]
 
 
 def _runs(words: str, size: int) -> Column:
@@ -118,13 +119,13 @@ def _runs(words: str, size: int) -> Column:
 
     def run(i: Column) -> Column:
         part = [F.get(words, i + k) for k in range(size)]
-        open_words = sum((F.when(p.startswith("\x01"), 1).otherwise(0) for p in part), F.lit(0))
-        return F.when(open_words < size, F.xxhash64(*part))
+        only_placeholders = reduce(and_, (p.startswith("\x01") for p in part))  # mostly settled by the first word
+        return F.when(~only_placeholders, F.xxhash64(*part))
 
     return F.transform(starts, run)
 
 
 def _slots(at: str, size: int) -> Column:
     """What stands at the placeholders of a run; null at its other words."""
-    parts = F.arrays_zip(F.slice("words", F.col(at) + 1, size).alias("word"), F.slice("raw", F.col(at) + 1, size).alias("raw"))
-    return F.transform(parts, lambda p: F.when(p["word"].startswith("\x01"), F.translate(p["raw"], ".,;:!?\"'()[]{}*_", "")))
+    places = [F.col(at) + k for k in range(size)]
+    return F.array(*(F.when(F.get("words", i).startswith("\x01"), F.get("raw", i)) for i in places))

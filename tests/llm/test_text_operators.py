@@ -186,6 +186,19 @@ def test_short_questions_are_found_at_every_place(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [*range(8)]
 
 
+def test_benchmark_search_reads_texts_once_and_keeps_slots_in_place(spark):
+    # The question is made up for this test.
+    question = "how many apples does Tom have - after 12 days with (3) friends?"
+    benchmark = spark.createDataFrame([(1, question), (1, question), (None, question), (2, None)], "item_id long, text string")
+    rows = [
+        (1, f"... !\n{question}"), (1, "nothing else"), (None, question), (2, None), (3, ""), (4, "... ?"),
+        (5, question.replace("Tom", "Ann-Li").replace("12", "[7]")), (5, None),
+    ]
+    found = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0, 4, 1.0), (5, 1, 5 / 9, 2, 1.0)]
+    assert "text#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_equals_its_formula(spark, odd_docs, odd_texts, order):
     tokens = {i: [*words(t, lower=True), None] for i, t in odd_texts.items()}
