@@ -37,12 +37,9 @@ def judge_documents(
     measured = measure_texts(docs, line_sketches=True).withColumn("row", F.monotonically_increasing_id())
     measured = storage.write_table(measured, storage.fresh_dir(spark, "text-measures"))
     measured = measured.withColumn("source", F.coalesce("source", F.lit("")))
-    frequent = _boilerplate(measured, max_documents)
-    lines = measured.select(
-        "row", "source", F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("at", "x")
-    ).select("row", "source", "at", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+    common = _common_lines(measured, max_documents)
     removed = (
-        lines.join(frequent, ["source", "line"]).select("row", "at", "words")
+        common.join(_boilerplate(measured, common, max_documents), ["source", "line"]).select("row", "at", "words")
         .groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("words").alias("removed_words"))
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -55,13 +52,26 @@ def judge_documents(
     )
 
 
-def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
-    """``source, line`` of the lines that more than ``max_documents`` different documents of a host hold."""
+def _common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+    """``row, source, at, line, words`` of the lines that more than ``max_documents`` documents of a host hold, copies included."""
     spark = measured.sparkSession
-    held = measured.select("row", "source", F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
+    held = measured.select("source", F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
     common = held.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     common = storage.write_table(common, storage.fresh_dir(spark, "common-lines"))
-    holders = held.join(common.select("source", "line"), ["source", "line"]).groupBy("row").agg(F.collect_list("line").alias("common"))
+    lines = measured.select(
+        "row", "source", F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("at", "x")
+    ).select("row", "source", "at", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+    return storage.write_table(lines.join(common.select("source", "line"), ["source", "line"]), storage.fresh_dir(spark, "common-line-places"))
+
+
+def _boilerplate(measured: DataFrame, common: DataFrame, max_documents: int) -> DataFrame:
+    """``source, line`` of the ``common`` lines that more than ``max_documents`` different documents of a host hold.
+
+    Few lines resemble common ones. They are stored before they are joined, so
+    that Spark knows their size and need not shuffle all other lines.
+    """
+    spark = measured.sparkSession
+    holders = common.groupBy("row").agg(F.collect_set("line").alias("common"))
     both = F.arrays_zip(F.col("line_hashes").alias("line"), F.col("line_sketches").alias("parts"))
     holders = measured.select("row", "source", "sketch", both.alias("lines")).join(holders, "row")
     holders = storage.write_table(holders, storage.fresh_dir(spark, "common-line-holders"))
@@ -69,10 +79,12 @@ def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
     # A common line with a few changed words tells near-copies apart no more than the line itself.
     is_common = lambda x: F.array_contains("common", x["line"])
     parts = holders.select("source", F.explode(F.flatten(F.filter("lines", is_common)["parts"])).alias("part")).distinct()
+    parts = storage.write_table(parts, storage.fresh_dir(spark, "common-line-parts"))
     own = holders.select("row", "source", F.explode(F.filter("lines", lambda x: (x["line"] != 0) & ~is_common(x))).alias("x"))
     own = own.select("row", "source", "x.*")
     changed = own.select("source", "line", F.explode("parts").alias("part")).join(parts, ["source", "part"], "left_semi")
-    own = own.join(changed.select("source", "line").distinct(), ["source", "line"], "left_anti")
+    changed = storage.write_table(changed.select("source", "line").distinct(), storage.fresh_dir(spark, "changed-lines"))
+    own = own.join(changed, ["source", "line"], "left_anti")
     own = own.groupBy("row").agg(F.xxhash64(*(F.min(F.col("parts")[k]) for k in range(2))).alias("own"))
     return (
         holders.join(own, "row", "left").select("source", F.coalesce("own", "sketch").alias("identity"), F.explode("common").alias("line"))

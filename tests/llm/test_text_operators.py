@@ -199,6 +199,19 @@ def test_benchmark_search_reads_texts_once_and_keeps_slots_in_place(spark):
     assert "text#" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_boilerplate_is_sought_among_common_lines_only(spark):
+    # The pages are made up for this test.
+    menu, own = "home  news 12 about us", lambda i: " ".join(chr(97 + i % 26) * 3 + chr(97 + k) + chr(97 + i // 26) for k in range(12))
+    rows = [(i, "a", f"{menu}\n\n{own(i)}\n{menu.upper()}") for i in range(6)]
+    rows += [(None, "a", rows[0][2]), (1, "a", f"{own(77)}\n{menu}"), (8, "b", f"{menu}\n{own(8)}"), (9, "a", None), (10, "a", ""), (11, "a", menu)]
+    rows += [(20 + i, None, f"{own(20 + i)}\n{menu} today") for i in range(5)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_documents=4)
+    got = Counter((r["doc_id"], r["kept"], *r["removed_lines"]) for r in judged.collect())
+    twice, plain = [(i, True, 0, 3) for i in range(6)], [(1, True, 1), (8, True), (9, False), (10, False), (11, False, 0)]
+    assert got == Counter([*twice, (None, True, 0, 3), *plain, *((20 + i, True, 1) for i in range(5))])
+    assert "line_words" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_equals_its_formula(spark, odd_docs, odd_texts, order):
     tokens = {i: [*words(t, lower=True), None] for i, t in odd_texts.items()}
